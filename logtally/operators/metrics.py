@@ -118,7 +118,8 @@ def plan_metrics(logs: DataFrame, users: DataFrame, user_col: str = "user_id", p
     dim = users.select(user_col, plan_col)
     joined = totals.join(dim, user_col, "left")
     agg = joined.groupBy(plan_col).agg(
-        F.sum("_rows").alias("total_logs"),
+        # Every group holds at least one row; coalesce keeps the column NOT NULL like a count.
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_logs"),
         F.try_divide(F.sum("_latency_sum").cast("double"), F.sum("_latency_n")).alias("avg_response_time_ms"),
         F.sum("_errors").alias("error_count"),
     )
