@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtally.functions.logtime import is_valid_log_time, log_day, valid_log_time_text
 from logtally.schemas import MAX_LATENCY_MS, MIN_LATENCY_MS, NULL_RATE_LIMIT, QUALITY_REPORT_COLUMNS, VALID_LEVELS
@@ -38,10 +39,18 @@ def _has(df: DataFrame, c: str) -> bool:
     return c in df.columns
 
 
-def _count_if(df: DataFrame, c: str, cond) -> Column:
+def _numeric(df: DataFrame, c: str) -> Column:
+    """The column as a number; text that drifted into it (e.g. ``"12ms"``) reads as NULL
+    instead of failing the check, and the schema check reports the drift."""
+    if isinstance(df.schema[c].dataType, T.NumericType):
+        return F.col(c)
+    return F.col(c).try_cast("bigint")
+
+
+def _count_if(df: DataFrame, c: str, cond, numeric: bool = False) -> Column:
     if not _has(df, c):
         return F.lit(None).cast("long")
-    return F.count_if(cond(F.col(c)))
+    return F.count_if(cond(_numeric(df, c) if numeric else F.col(c)))
 
 
 def rule_counts(
@@ -56,8 +65,8 @@ def rule_counts(
         F.count(F.lit(1)).alias("total_rows"),
         _count_if(df, "service", lambda c: c.isNull()).alias("service_nulls"),
         _count_if(df, "response_time_ms", lambda c: c.isNull()).alias("response_time_ms_nulls"),
-        _count_if(df, "response_time_ms", lambda c: c < F.lit(min_latency)).alias("negative_response_time_count"),
-        _count_if(df, "response_time_ms", lambda c: c > F.lit(max_latency)).alias("response_time_over_10s_count"),
+        _count_if(df, "response_time_ms", lambda c: c < F.lit(min_latency), True).alias("negative_response_time_count"),
+        _count_if(df, "response_time_ms", lambda c: c > F.lit(max_latency), True).alias("response_time_over_10s_count"),
         _count_if(df, "level", lambda c: c.isNotNull() & ~c.isin(*levels)).alias("invalid_level_count"),
     ]
 
@@ -153,7 +162,7 @@ def with_reasons(df: DataFrame, time_col: str = "timestamp", **limits) -> DataFr
     min_latency = limits.get("min_latency", MIN_LATENCY_MS)
     max_latency = limits.get("max_latency", MAX_LATENCY_MS)
     levels = [F.lit(v) for v in limits.get("valid_levels", VALID_LEVELS)]
-    lat = F.col("response_time_ms")
+    lat = _numeric(df, "response_time_ms")
     level = F.col("level")
     reasons = F.array_compact(
         F.array(
