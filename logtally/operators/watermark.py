@@ -62,6 +62,27 @@ def watermark_progress(logs: DataFrame, job_name: str, previous: str, time_col:
     )
 
 
+def record_progress(run_state: DataFrame, progress: DataFrame, state_path: str) -> None:
+    """Append a succeeded run-state row carrying ``next_watermark`` when the batch had rows.
+
+    Called after every other output of the run is written: the state row is the commit
+    marker, so a run that stops earlier leaves the watermark where it was.
+    """
+    from logtally.sources.sinks import append_rows
+
+    next_id = run_state.agg(F.max("run_id").alias("m"))
+    now = F.current_timestamp()
+    row = progress.where(F.col("batch_rows") > 0).join(F.broadcast(next_id), how="inner").select(
+        (F.coalesce(F.col("m"), F.lit(0)) + 1).cast("long").alias("run_id"),
+        "job_name",
+        now.alias("started_at"),
+        now.alias("finished_at"),
+        F.lit("succeeded").alias("status"),
+        F.col("next_watermark").alias("last_processed_timestamp"),
+    )
+    append_rows(row.coalesce(1), state_path)
+
+
 def max_before(keyed: DataFrame, order_col: str, value_col: str, buckets: int = 256) -> DataFrame:
     """For each row (one per distinct ``order_col``): the max of ``value_col`` over rows
     with a strictly smaller ``order_col``, as ``max_before``.

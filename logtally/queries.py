@@ -213,8 +213,16 @@ def current_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
-    previous = watermark.job_watermark(read_table(spark, root, "run_history"), DAILY_JOB)
-    return watermark.watermark_progress(_logs(spark, root), DAILY_JOB, previous)
+    """The next watermark of the daily job; its state row is written after the progress
+    row, and only when the batch has rows."""
+    history_df = read_table(spark, root, "run_history")
+    previous = watermark.job_watermark(history_df, DAILY_JOB)
+    out = fresh_output_dir(spark, "watermark_progress")
+    progress = watermark.watermark_progress(_logs(spark, root), DAILY_JOB, previous)
+    overwrite_table(progress.coalesce(1), f"{out}/progress")
+    written = spark.read.parquet(f"{out}/progress").select(*progress.columns)
+    watermark.record_progress(history_df, written, f"{out}/run_state")
+    return written
 
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -268,8 +276,13 @@ def column_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- landed JSON lines ---------------------------------------------------------------------
+def _standard_schema(lines: DataFrame):
+    return jsonl.with_standard_fields(jsonl.infer_log_schema(lines))
+
+
 def jsonl_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return jsonl.parse_log_lines(_lines(spark, root))
+    lines = _lines(spark, root)
+    return jsonl.parse_log_lines(lines, _standard_schema(lines))
 
 
 def jsonl_ingest_declared(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +328,8 @@ def file_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    parsed = jsonl.parse_log_lines(_lines(spark, root), keep=()).drop("corrupt_line")
+    lines = _lines(spark, root)
+    parsed = jsonl.parse_log_lines(lines, _standard_schema(lines), keep=()).drop("corrupt_line")
     return quality.null_counts(parsed)
 
 

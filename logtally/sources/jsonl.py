@@ -102,6 +102,15 @@ def infer_log_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     )
 
 
+def with_standard_fields(schema: T.StructType) -> T.StructType:
+    """The schema plus any standard log field it lacks (as a nullable string), so every
+    report over parsed lines has the same columns whatever keys the lines happened to hold."""
+    present = set(schema.fieldNames())
+    extra = [T.StructField(n, T.StringType(), True) for n in LOG_FIELD_ORDER if n not in present]
+    fields = {f.name: f for f in list(schema.fields) + extra}
+    return T.StructType([fields[n] for n in order_fields(list(fields))])
+
+
 def _field_value(obj: Column, field: T.StructField, strict: bool) -> Column:
     value = obj[field.name]
     dtype = field.dataType
