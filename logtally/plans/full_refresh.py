@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.functions.aggregates import P95_ACCURACY
@@ -30,11 +31,15 @@ def full_refresh(
     Unparseable lines count as rows whose fields are all NULL; blank lines give no row.
     Running twice leaves one copy of each output.
     """
-    parsed = parse_log_lines(lines, keep=()).drop("corrupt_line")
+    # Parsed once and kept for the two outputs; a lost block is recomputed from the scan.
+    parsed = parse_log_lines(lines, keep=()).drop("corrupt_line").persist(StorageLevel.MEMORY_AND_DISK)
     profile_path = f"{output_root.rstrip('/')}/raw_profile"
     metrics_path = f"{output_root.rstrip('/')}/service_metrics"
-    overwrite_table(null_counts(parsed).coalesce(1), profile_path, fmt)
-    overwrite_table(service_metrics(parsed, accuracy=accuracy), metrics_path, fmt)
+    try:
+        overwrite_table(null_counts(parsed).coalesce(1), profile_path, fmt)
+        overwrite_table(service_metrics(parsed, accuracy=accuracy), metrics_path, fmt)
+    finally:
+        parsed.unpersist()
     profile = spark.read.format(fmt).load(profile_path).first().asDict()
     return FullRefreshResult(profile, metrics_path, profile_path)
 
