@@ -116,29 +116,31 @@ def late_rows_report(lines: DataFrame, time_key: str = "timestamp") -> DataFrame
 
     Files are taken in arrival order, and every earlier run is taken to have passed.  The
     watermark in force for a file is then the latest valid time among lines that arrived
-    strictly earlier (the epoch if none).  Lines are reduced to one row per arrival
-    before the prefix scan.
-    """
-    from logtally.sources.jsonl import json_object, non_blank_lines
+    strictly earlier (the epoch if none).
 
-    t = valid_log_time_text(F.try_variant_get(json_object("line")[time_key], "$", "string"))
-    rows = non_blank_lines(lines).select("file_name", "arrived_at", t.alias("_t"))
-    per_arrival = rows.groupBy("arrived_at").agg(F.max("_t").alias("_latest"))
+    Lines are parsed once into narrow ``(file, arrival, time)`` rows, which are
+    checkpointed to the shared checkpoint folder: both the per-arrival maximum and the
+    final count read them without parsing JSON again.  The prefix scan runs over one row
+    per arrival.
+    """
+    from logtally.plans.workspace import shared_dir
+    from logtally.sources.jsonl import json_object
+
+    shared_dir(lines.sparkSession)
+    line = F.col("line")
+    blank = line.isNull() | line.rlike(r"^\s*$")
+    t = valid_log_time_text(F.try_variant_get(json_object(line)[time_key], "$", "string"))
+    rows = lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t")).checkpoint()
+    per_arrival = rows.groupBy("arrived_at").agg(F.max("_t").alias("_latest")).checkpoint()
     in_force = max_before(per_arrival, "arrived_at", "_latest").select(
         "arrived_at", F.coalesce(F.col("max_before"), F.lit(EPOCH_WATERMARK)).alias("_wm")
     )
-    files = lines.select("file_name", "arrived_at").distinct()
-    counted = (
+    return (
         rows.join(in_force, "arrived_at", "left")
         .groupBy("file_name", "arrived_at")
         .agg(
             F.count("_t").alias("rows"),
             F.count_if(F.col("_t").isNotNull() & (F.col("_t") <= F.col("_wm"))).alias("late_rows"),
         )
-    )
-    return files.join(counted, ["file_name", "arrived_at"], "left").select(
-        "file_name",
-        "arrived_at",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
+        .select("file_name", "arrived_at", "rows", "late_rows")
     )
