@@ -51,7 +51,7 @@ from logtally.schemas import (
     SERVICE_METRICS_SCHEMA,
 )
 from logtally.sources.contracts import select_contract
-from logtally.sources.jsonl import infer_log_schema, parse_log_lines
+from logtally.sources.jsonl import FILE_SUMMARY_SCHEMA, parse_log_lines, schema_from_summaries, summarize_files
 from logtally.sources.sinks import append_rows, read_output, write_batch
 
 STEPS = ["stage", "report", "service_metrics", "plan_metrics", "catalog", "commit"]
@@ -164,6 +164,10 @@ class JobOutputs:
     def run_state(self) -> str:
         return self.path("run_state")
 
+    @property
+    def file_summaries(self) -> str:
+        return self.path("file_summaries")
+
 
 @dataclass
 class RunResult:
@@ -251,10 +255,35 @@ class IncrementalLogJob:
         append_rows(self.spark.createDataFrame([row], RUN_STATE_SCHEMA).coalesce(1), self.outputs.run_state)
 
     # -- steps -------------------------------------------------------------------------
+    def file_summaries(self, lines: DataFrame) -> DataFrame:
+        """Summaries of every file in ``lines``, computing them only for files not seen before.
+
+        Landed files are immutable (a resend lands under a new name), so a file is parsed
+        for its summary once, by the first run that sees it; later runs only read the
+        summary table.  Summaries are restricted to the files present in ``lines``.
+        """
+        path = self.outputs.file_summaries
+        known = read_output(self.spark, path, FILE_SUMMARY_SCHEMA, fmt=self.outputs.fmt).select("file_name").distinct()
+        new_lines = lines.join(known, "file_name", "left_anti")
+        append_rows(summarize_files(new_lines), path, fmt=self.outputs.fmt)
+        files = lines.select("file_name").distinct()
+        return read_output(self.spark, path, FILE_SUMMARY_SCHEMA, fmt=self.outputs.fmt).join(files, "file_name", "left_semi")
+
     def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, T.StructType]:
-        """Parse, select the batch and write it to the staging table; return the staged rows."""
-        schema = infer_log_schema(lines)
-        parsed = parse_log_lines(lines, schema, keep=("file_name", "line_no", "arrived_at"))
+        """Select the batch, parse it and write it to the staging table; return the staged rows.
+
+        The schema is the one all lines imply (from the file summaries).  Only files whose
+        latest valid time is after the watermark are parsed, since no other file holds a
+        row of the batch.
+        """
+        summaries = self.file_summaries(lines)
+        schema = schema_from_summaries(summaries)
+        candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
+        batch_lines = lines.join(candidates.select("file_name"), "file_name", "left_semi")
+        parsed = parse_log_lines(batch_lines, schema, keep=("file_name", "line_no", "arrived_at"))
+        if "timestamp" not in schema.fieldNames():
+            # No line holds a time, so the batch filter below keeps no row.
+            parsed = parsed.withColumn("timestamp", F.lit(None).cast("string"))
         batch = logs_since(parsed, watermark).withColumn("batch_id", F.lit(watermark))
         write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt)
         staged_schema = _with_batch(T.StructType(batch.drop("batch_id").schema.fields))

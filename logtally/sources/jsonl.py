@@ -84,6 +84,64 @@ def infer_schema_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+FILE_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("present_lines", T.LongType(), True),
+        T.StructField("non_null", T.LongType(), True),
+        T.StructField("non_integer", T.LongType(), True),
+        T.StructField("latest_time", T.StringType(), True),
+    ]
+)
+
+
+def summarize_files(lines: DataFrame, line_col: str = "line", time_key: str = "timestamp") -> DataFrame:
+    """Per landed file, what schema inference and batch selection need to know.
+
+    One row per (file, key) with the lines holding the key, its non-null values and its
+    non-integer values, plus one row per file with key NULL holding the parsed lines and
+    the file's latest valid log time.  Summaries of different files add up, so the schema
+    of any set of files is an aggregate of their summaries, and a file whose latest time
+    is not after a watermark holds no row of that batch.
+    """
+    from logtally.functions.logtime import valid_log_time_text
+
+    obj = json_object(line_col)
+    parsed = (
+        non_blank_lines(lines, line_col)
+        .select("file_name", obj.alias("obj"))
+        .where(F.col("obj").isNotNull())
+    )
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("obj")[time_key].alias("value")))
+    entries = parsed.select("file_name", F.inline(F.concat(marker, F.map_entries("obj"))))
+    non_null = ~F.is_variant_null("value")
+    is_marker = F.col("key").isNull()
+    return entries.groupBy("file_name", "key").agg(
+        F.count(F.lit(1)).alias("present_lines"),
+        F.count_if(~is_marker & non_null).alias("non_null"),
+        F.count_if(~is_marker & non_null & (F.schema_of_variant("value") != F.lit("BIGINT"))).alias("non_integer"),
+        F.max(F.when(is_marker, valid_log_time_text(F.try_variant_get("value", "$", "string")))).alias("latest_time"),
+    )
+
+
+def schema_from_summaries(summaries: DataFrame) -> T.StructType:
+    """The schema all summarized files imply, by the same rules as :func:`infer_log_schema`."""
+    rows = (
+        summaries.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.sum("non_null").alias("non_null"), F.sum("non_integer").alias("non_integer"))
+        .collect()
+    )
+    types = {r["key"]: "bigint" if r["non_null"] > 0 and r["non_integer"] == 0 else "string" for r in rows}
+    return T.StructType(
+        [
+            T.StructField(name, T.LongType() if types[name] == "bigint" else T.StringType(), True)
+            for name in order_fields(list(types))
+        ]
+    )
+
+
 def order_fields(names: list[str]) -> list[str]:
     """Known log fields in their usual order, then any other keys ascending."""
     known = [n for n in LOG_FIELD_ORDER if n in names]

@@ -138,3 +138,16 @@ def test_replay_once_per_arrival_partitions_valid_rows(spark, env):
     results = replay_arrivals(job, lines_df(spark, files))
     assert [(r.status, r.total_rows) for r in results] == [("succeeded", 3), ("succeeded", 2), ("succeeded", 4)]
     assert sum(r["total_logs"] for r in job.read_service_metrics().collect()) == 9
+
+
+def test_each_file_is_summarized_once(spark, env):
+    job = make_job(spark, env)
+    files = [("a.jsonl", T0, day(1, 3)), ("b.jsonl", T0 + dt.timedelta(hours=1), day(2, 2))]
+    job.run(lines_df(spark, files[:1]))
+    job.run(lines_df(spark, files))
+    job.run(lines_df(spark, files))
+    markers = spark.read.parquet(job.outputs.file_summaries).where("key IS NULL").collect()
+    assert sorted((m["file_name"], m["present_lines"], m["latest_time"]) for m in markers) == [
+        ("a.jsonl", 3, "2024-01-01T00:00:02"),
+        ("b.jsonl", 2, "2024-01-02T00:00:01"),
+    ]

@@ -154,3 +154,9 @@ def test_landed_lines_match_brute_force(spark, folder):
                 assert row[k] == (v if t == "bigint" else as_text(v)), (file_name, r["line_no"], k)
             checked += 1
     assert checked == len(got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_summaries_add_up_to_the_inferred_schema(spark, folder):
+    lines = read_table(spark, data_dir(folder), "raw_log_lines")
+    assert jsonl.schema_from_summaries(jsonl.summarize_files(lines)) == jsonl.infer_log_schema(lines)
