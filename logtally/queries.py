@@ -118,6 +118,14 @@ def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return quality.unparseable_timestamps(_logs(spark, root))
 
 
+def inject_defects(spark: SparkSession, root: str) -> DataFrame:
+    """The log table with NULL latencies, NULL services and 5000 ms outliers injected at
+    the generator's rates, for rehearsing the quality gate on real rows."""
+    from logtally.sources.synthetic import inject_defects as inject
+
+    return inject(_logs(spark, root))
+
+
 # -- users ---------------------------------------------------------------------------------
 def enrich_with_users(spark: SparkSession, root: str) -> DataFrame:
     return users.enrich_with_users(_logs(spark, root), _users(spark, root))
