@@ -168,6 +168,27 @@ class JobOutputs:
     def file_summaries(self) -> str:
         return self.path("file_summaries")
 
+    def read_service_metrics(self, spark: SparkSession) -> DataFrame:
+        cols = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
+        return read_output(spark, self.service_metrics, _with_batch(SERVICE_METRICS_SCHEMA), cols, self.fmt)
+
+    def read_plan_metrics(self, spark: SparkSession) -> DataFrame:
+        cols = ["batch_id"] + PLAN_METRICS_SCHEMA.fieldNames()
+        return read_output(spark, self.plan_metrics, _with_batch(PLAN_METRICS_SCHEMA), cols, self.fmt)
+
+    def read_quality_report(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.quality_report, REPORT_SCHEMA, None, self.fmt)
+
+    def read_lineage(self, spark: SparkSession) -> DataFrame:
+        cols = ["batch_id", "input_name", "output_name", "input_rows", "output_rows", "schema_version"]
+        return read_output(spark, self.lineage, LINEAGE_SCHEMA, cols, self.fmt)
+
+    def read_catalog(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.column_catalog, CATALOG_SCHEMA, None, self.fmt)
+
+    def read_state(self, spark: SparkSession) -> DataFrame:
+        return read_output(spark, self.run_state, RUN_STATE_SCHEMA, None, self.fmt)
+
 
 @dataclass
 class RunResult:
@@ -369,29 +390,24 @@ class IncrementalLogJob:
         self._commit(started, new_w)
         return RunResult(w, total, "succeeded", True, [], n_service, n_plan, new_w)
 
-    # -- outputs -----------------------------------------------------------------------
+    # -- outputs -------------------------------------------------------------------------
     def read_service_metrics(self) -> DataFrame:
-        schema = _with_batch(SERVICE_METRICS_SCHEMA)
-        cols = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
-        return read_output(self.spark, self.outputs.service_metrics, schema, cols, self.outputs.fmt)
+        return self.outputs.read_service_metrics(self.spark)
 
     def read_plan_metrics(self) -> DataFrame:
-        schema = _with_batch(PLAN_METRICS_SCHEMA)
-        cols = ["batch_id"] + PLAN_METRICS_SCHEMA.fieldNames()
-        return read_output(self.spark, self.outputs.plan_metrics, schema, cols, self.outputs.fmt)
+        return self.outputs.read_plan_metrics(self.spark)
 
     def read_quality_report(self) -> DataFrame:
-        return read_output(self.spark, self.outputs.quality_report, REPORT_SCHEMA, None, self.outputs.fmt)
+        return self.outputs.read_quality_report(self.spark)
 
     def read_lineage(self) -> DataFrame:
-        cols = ["batch_id", "input_name", "output_name", "input_rows", "output_rows", "schema_version"]
-        return read_output(self.spark, self.outputs.lineage, LINEAGE_SCHEMA, cols, self.outputs.fmt)
+        return self.outputs.read_lineage(self.spark)
 
     def read_catalog(self) -> DataFrame:
-        return read_output(self.spark, self.outputs.column_catalog, CATALOG_SCHEMA, None, self.outputs.fmt)
+        return self.outputs.read_catalog(self.spark)
 
     def read_state(self) -> DataFrame:
-        return read_output(self.spark, self.outputs.run_state, RUN_STATE_SCHEMA, None, self.outputs.fmt)
+        return self.outputs.read_state(self.spark)
 
 
 def replay_arrivals(job: IncrementalLogJob, lines: DataFrame) -> list[RunResult]:

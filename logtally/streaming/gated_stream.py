@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +86,28 @@ class GatedLogStream:
             return
         batch_id = dt.datetime.fromtimestamp(first["arrival"], dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
         parsed = parse_log_lines(lines, self.schema, keep=(), strict=True, corrupt_col=None)
-        rows = parsed.where(is_valid_log_time("timestamp"))
-        counts = ["total_rows", *PROFILE_COUNTS]
-        report = with_gate(quality_profile(rows).select(*counts), self.limit, schema_ok=F.lit(True))
-        report = report.withColumn("batch_id", F.lit(batch_id))
-        write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt)
-        verdict = report.select("quality_passed", "failed_checks").first()
-        if not verdict["quality_passed"]:
-            raise GateFailed(f"{GATE_FAILURE} batch {batch_id}: {list(verdict['failed_checks'])}")
-        tag = F.lit(batch_id)
-        write_batch(service_metrics(rows, accuracy=self.accuracy).withColumn("batch_id", tag), self.outputs.service_metrics, fmt=self.outputs.fmt)
-        write_batch(plan_metrics(rows, self.users).withColumn("batch_id", tag), self.outputs.plan_metrics, fmt=self.outputs.fmt)
+        # The micro-batch is parsed once and read by the gate and both metrics; a lost
+        # block is recomputed from the micro-batch's files.
+        rows = parsed.where(is_valid_log_time("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = ["total_rows", *PROFILE_COUNTS]
+            profile = quality_profile(rows).select(*counts).first()
+            report = with_gate(
+                self.spark.createDataFrame([tuple(profile)], ", ".join(f"{c} bigint" for c in counts)),
+                self.limit,
+                schema_ok=F.lit(True),
+            ).withColumn("batch_id", F.lit(batch_id))
+            write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt)
+            verdict = report.select("quality_passed", "failed_checks").first()
+            if not verdict["quality_passed"]:
+                raise GateFailed(f"{GATE_FAILURE} batch {batch_id}: {list(verdict['failed_checks'])}")
+            tag = F.lit(batch_id)
+            sm = service_metrics(rows, accuracy=self.accuracy).withColumn("batch_id", tag)
+            write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt)
+            pm = plan_metrics(rows, self.users).withColumn("batch_id", tag)
+            write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt)
+        finally:
+            rows.unpersist()
 
     def run_available(self) -> StreamOutcome:
         """Process every file landed so far, one micro-batch at a time, then stop.

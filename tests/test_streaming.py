@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from logtally.plans.incremental import IncrementalLogJob, JobOutputs
+from logtally.plans.incremental import JobOutputs
 from logtally.streaming.gated_stream import GatedLogStream
 
 V1 = T.StructType(
@@ -42,8 +42,7 @@ def make(spark, base):
     users = spark.createDataFrame([(1, "free")], "user_id bigint, plan string")
     outputs = JobOutputs(f"{base}/out")
     stream = GatedLogStream(spark, f"{base}/landing", outputs, users, V1, f"{base}/ckpt")
-    reader = IncrementalLogJob(spark, outputs, None, users)
-    return stream, reader
+    return stream, outputs
 
 
 def test_stream_stops_on_failed_gate_and_restarts(spark):
@@ -53,7 +52,7 @@ def test_stream_stops_on_failed_gate_and_restarts(spark):
     land(landing, "a.jsonl", dt.datetime(2026, 3, 3, 1), rows(2, 3, extra=["not json", "", '{"timestamp":"bad"}']))
     land(landing, "b.jsonl", dt.datetime(2026, 3, 3, 2), rows(1, 2))
     assert not stream.run_available().stopped_by_gate
-    got = sorted((r["batch_id"], r["total_logs"]) for r in reader.read_service_metrics().collect())
+    got = sorted((r["batch_id"], r["total_logs"]) for r in reader.read_service_metrics(spark).collect())
     # Late rows (day 1 after day 2) are accepted; each landed file is its own batch.
     assert got == [("2026-03-03T01:00:00", 3), ("2026-03-03T02:00:00", 2)]
 
@@ -63,7 +62,7 @@ def test_stream_stops_on_failed_gate_and_restarts(spark):
     assert outcome.stopped_by_gate and "negative_response_time_count" in outcome.message
     # The failing batch is retried after a restart, fails again, and d is never reached.
     assert stream.run_available().stopped_by_gate
-    assert sorted(r["batch_id"] for r in reader.read_service_metrics().collect()) == ["2026-03-03T01:00:00", "2026-03-03T02:00:00"]
-    reports = {r["batch_id"]: r["quality_passed"] for r in reader.read_quality_report().collect()}
+    assert sorted(r["batch_id"] for r in reader.read_service_metrics(spark).collect()) == ["2026-03-03T01:00:00", "2026-03-03T02:00:00"]
+    reports = {r["batch_id"]: r["quality_passed"] for r in reader.read_quality_report(spark).collect()}
     assert reports == {"2026-03-03T01:00:00": True, "2026-03-03T02:00:00": True, "2026-03-03T03:00:00": False}
-    assert {r["batch_id"] for r in reader.read_plan_metrics().collect()} == {"2026-03-03T01:00:00", "2026-03-03T02:00:00"}
+    assert {r["batch_id"] for r in reader.read_plan_metrics(spark).collect()} == {"2026-03-03T01:00:00", "2026-03-03T02:00:00"}
