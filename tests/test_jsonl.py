@@ -160,3 +160,15 @@ def test_landed_lines_match_brute_force(spark, folder):
 def test_file_summaries_add_up_to_the_inferred_schema(spark, folder):
     lines = read_table(spark, data_dir(folder), "raw_log_lines")
     assert jsonl.schema_from_summaries(jsonl.summarize_files(lines)) == jsonl.infer_log_schema(lines)
+
+
+def test_file_reader_keeps_malformed_lines(spark, tmp_path):
+    path = tmp_path / "landed.jsonl"
+    path.write_text("\n".join(ODD_LINES[:8]) + "\n", encoding="utf-8")
+    inferred = jsonl.scan_jsonl_files(spark, str(path))
+    assert "corrupt_line" in inferred.columns
+    bad = {r["corrupt_line"] for r in inferred.where("corrupt_line IS NOT NULL").collect()}
+    assert ODD_LINES[6] in bad and ODD_LINES[7] in bad
+    declared = T.StructType([T.StructField("timestamp", T.StringType()), T.StructField("response_time_ms", T.LongType())])
+    rows = jsonl.scan_jsonl_files(spark, str(path), declared).collect()
+    assert len(rows) == 8 and rows[0]["response_time_ms"] == 12
