@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.aggregates import P95_ACCURACY, error_count, p95_latency
-from logtally.functions.logtime import log_day
+from logtally.functions.logtime import is_valid_log_time, log_day, parse_log_time
 from logtally.operators.filters import drop_incomplete
 
 LATENCY = "response_time_ms"
@@ -54,6 +54,17 @@ def daily_service_metrics(df: DataFrame, time_col: str = "timestamp", accuracy:
     return keyed_latency_metrics(dated, ["day", "service"], accuracy)
 
 
+def hourly_service_metrics(df: DataFrame, time_col: str = "timestamp", accuracy: int = P95_ACCURACY) -> DataFrame:
+    """Service metrics per UTC hour; rows with an unparseable time are left out.
+
+    The hour is cut from the valid time text and parsed as UTC, so a session time zone
+    with a half-hour offset cannot shift hour boundaries.
+    """
+    hour = parse_log_time(F.concat(F.substring(time_col, 1, 13), F.lit(":00:00")))
+    stamped = df.withColumn("hour", F.when(is_valid_log_time(time_col), hour)).where(F.col("hour").isNotNull())
+    return keyed_latency_metrics(stamped, ["hour", "service"], accuracy)
+
+
 def latency_p95(df: DataFrame, key: str = "service", accuracy: int = P95_ACCURACY) -> DataFrame:
     """p95 over each key's non-NULL latencies; a NULL key is its own group."""
     return df.groupBy(key).agg(

@@ -78,6 +78,10 @@ def daily_service_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_service_metrics(_logs(spark, root))
 
 
+def hourly_service_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.hourly_service_metrics(_logs(spark, root))
+
+
 def level_stats(spark: SparkSession, root: str) -> DataFrame:
     return metrics.level_stats(_logs(spark, root))
 

@@ -44,6 +44,13 @@ WHERE service IS NOT NULL AND response_time_ms IS NOT NULL AND {_VALID}
 GROUP BY 1, 2
 """
 
+HOURLY_SERVICE_METRICS_SQL = f"""
+SELECT strptime(substr(timestamp, 1, 13), '%Y-%m-%dT%H') AS hour, service, {_METRICS}
+FROM app_logs
+WHERE service IS NOT NULL AND response_time_ms IS NOT NULL AND {_VALID}
+GROUP BY 1, 2
+"""
+
 PLAN_METRICS_SQL = """
 SELECT u.plan,
        count(*) AS total_logs,

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows
 
 LOG_SCHEMA = "timestamp string, service string, level string, response_time_ms bigint, user_id bigint, request_id string"
 
+# Log rows made up for the test: one of each NULL, case variant, boundary latency and bad time.
 EDGE_LOGS = [
     ("2024-01-01T00:00:00", "auth", "INFO", 100, 1, "r1"),
     ("2024-01-01T00:00:01", "auth", "ERROR", 300, 1, "r2"),

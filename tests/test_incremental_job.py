@@ -18,6 +18,7 @@ CONTRACT_FIELDS = [
 
 
 def line(ts, service="auth", level="INFO", ms=100, user=1, rid="r"):
+    """A JSON log line made up for the test."""
     return json.dumps({"timestamp": ts, "service": service, "level": level, "response_time_ms": ms, "user_id": user, "request_id": rid})
 
 

@@ -12,6 +12,7 @@ CASES = {
     "latency_p95": (queries.latency_p95, sql.LATENCY_P95_SQL, False),
     "endpoint_stats": (queries.endpoint_stats, sql.ENDPOINT_STATS_SQL, False),
     "daily_service_metrics": (queries.daily_service_metrics, sql.DAILY_SERVICE_METRICS_SQL, False),
+    "hourly_service_metrics": (queries.hourly_service_metrics, sql.HOURLY_SERVICE_METRICS_SQL, False),
     "service_volume": (queries.service_volume, sql.SERVICE_VOLUME_SQL, False),
     "level_stats": (queries.level_stats, sql.LEVEL_STATS_SQL, False),
     "status_stats": (queries.status_stats, sql.STATUS_STATS_SQL, False),

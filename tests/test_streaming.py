@@ -34,6 +34,7 @@ def land(folder, name, arrived, lines):
 
 
 def rows(day, n, ms=100, level="INFO", extra=()):
+    """JSON log lines made up for the test."""
     out = [json.dumps({"timestamp": f"2026-03-0{day}T00:00:{i:02d}", "service": "auth", "level": level, "response_time_ms": ms, "user_id": 1, "request_id": f"{day}-{i}"}) for i in range(n)]
     return out + list(extra)
 
