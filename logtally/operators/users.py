@@ -24,23 +24,23 @@ def enrich_with_users(logs: DataFrame, users: DataFrame, user_col: str = "user_i
 def orphan_user_logs(logs: DataFrame, users: DataFrame, user_col: str = "user_id") -> DataFrame:
     """Log rows that get no plan: NULL user ids, and ids with no account row.
 
-    Logs are reduced to one row per user before the anti join with the account ids.
+    Logs are reduced to one row per user, each is tagged by a left join with the distinct
+    account ids, and the tags are counted: one pass over the logs.
     """
     totals = per_user_totals(logs, user_col).select(user_col, "_rows")
-    null_users = totals.where(F.col(user_col).isNull()).select(
-        F.lit("null_user_id").alias("reason"), F.col("_rows").alias("log_rows"), F.lit(0).cast("long").alias("distinct_users")
+    known = users.select(user_col).where(F.col(user_col).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    user = F.col(user_col)
+    reason = F.when(user.isNull(), F.lit("null_user_id")).when(F.col("_known").isNull(), F.lit("unknown_user"))
+    counted = (
+        totals.join(known, user_col, "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(F.sum("_rows").alias("log_rows"), F.count_if(user.isNotNull()).alias("distinct_users"))
     )
-    known = users.select(user_col).where(F.col(user_col).isNotNull()).distinct()
-    unknown = (
-        totals.where(F.col(user_col).isNotNull())
-        .join(known, user_col, "left_anti")
-        .agg(F.sum("_rows").alias("log_rows"), F.count(F.lit(1)).alias("distinct_users"))
-        .select(F.lit("unknown_user").alias("reason"), "log_rows", "distinct_users")
-    )
-    # Both parts are one-row aggregates; coalesce gives 0 when a part has no rows.
-    reasons = null_users.unionByName(unknown)
-    base = logs.sparkSession.createDataFrame([("null_user_id",), ("unknown_user",)], "reason string")
-    return base.join(reasons, "reason", "left").select(
+    # Both reasons are always reported, with 0 when no row has them.
+    labels = logs.sparkSession.createDataFrame([("null_user_id",), ("unknown_user",)], "reason string")
+    return labels.join(counted, "reason", "left").select(
         "reason",
         F.coalesce(F.col("log_rows"), F.lit(0)).cast("long").alias("log_rows"),
         F.coalesce(F.col("distinct_users"), F.lit(0)).cast("long").alias("distinct_users"),

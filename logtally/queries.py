@@ -326,9 +326,7 @@ def file_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     base = select_contract(_contracts(spark, root), version=BASE_CONTRACT_VERSION).select(
         F.transform("fields", lambda f: f["name"]).alias("contract_fields")
     )
-    keys = jsonl.file_key_sets(lines)
-    arrivals = lines.select("file_name", "arrived_at").distinct()
-    joined = keys.join(arrivals, "file_name").join(F.broadcast(base), how="inner")
+    joined = jsonl.file_key_sets(lines).join(F.broadcast(base), how="inner")
     cf = F.col("contract_fields")
     k = F.col("keys")
     return joined.select(

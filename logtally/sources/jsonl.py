@@ -218,19 +218,23 @@ def corrupt_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return non_blank_lines(lines, line_col).where(json_object(line_col).isNull())
 
 
-def file_key_sets(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
+def file_key_sets(
+    lines: DataFrame, file_cols: tuple[str, ...] = ("file_name", "arrived_at"), line_col: str = "line"
+) -> DataFrame:
     """Per file, the distinct keys present (even as null) in its parsed lines.
 
-    Keys are made distinct per file before they are collected, so the collected set is
-    bounded by the schema width, however many lines a file has.
+    ``file_cols`` identify a file (every line of a file shares them).  Keys are made
+    distinct per file before they are collected, so the collected set is bounded by the
+    schema width however many lines a file has.
     """
+    cols = [c for c in file_cols if c in lines.columns]
     keyed = (
         non_blank_lines(lines, line_col)
-        .select(file_col, F.map_keys(json_object(line_col)).alias("keys"))
+        .select(*cols, F.map_keys(json_object(line_col)).alias("keys"))
         .where(F.col("keys").isNotNull())
     )
-    per_file = keyed.select(file_col, F.explode_outer("keys").alias("key")).distinct()
-    return per_file.groupBy(file_col).agg(F.collect_set("key").alias("keys"))
+    per_file = keyed.select(*cols, F.explode_outer("keys").alias("key")).distinct()
+    return per_file.groupBy(*cols).agg(F.collect_set("key").alias("keys"))
 
 
 def scan_jsonl_files(
