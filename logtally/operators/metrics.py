@@ -83,11 +83,12 @@ def service_volume(df: DataFrame, key: str = "service") -> DataFrame:
 def value_distribution(df: DataFrame, key: str) -> DataFrame:
     """Rows per distinct value of ``key`` (NULL its own value) and their share of all rows.
 
-    The total comes from a one-row aggregate joined by broadcast, so the per-value counts
-    stay distributed.
+    The total is the sum of the per-value counts, a one-row aggregate joined back by
+    broadcast; both sides come from the same shuffle, so the table is read once and the
+    per-value counts stay distributed.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("log_count"))
-    total = df.agg(F.count(F.lit(1)).alias("_all_rows"))
+    total = counts.agg(F.sum("log_count").alias("_all_rows"))
     return counts.join(F.broadcast(total), how="inner").select(
         key, "log_count", F.try_divide(F.col("log_count").cast("double"), F.col("_all_rows")).alias("share")
     )
