@@ -55,7 +55,7 @@ def valid_log_time_text(c: str | Column) -> Column:
 def log_day(c: str | Column) -> Column:
     """UTC calendar day of a valid log time, else NULL."""
     c = _col(c)
-    return F.when(is_valid_log_time(c), F.to_date(F.substring(c, 1, 10)))
+    return F.when(is_valid_log_time(c), F.substring(c, 1, 10).try_cast("date"))
 
 
 def is_valid_watermark(value: str | None) -> bool:
