@@ -254,7 +254,7 @@ class IncrementalLogJob:
 
     # -- state -------------------------------------------------------------------------
     def state(self) -> DataFrame:
-        own = read_output(self.spark, self.outputs.run_state, RUN_STATE_SCHEMA)
+        own = read_output(self.spark, self.outputs.run_state, RUN_STATE_SCHEMA, fmt=self.outputs.fmt)
         if self.seed_state is None:
             return own
         seed = self.seed_state.select(*[F.col(f.name).cast(f.dataType) for f in RUN_STATE_SCHEMA.fields])
@@ -273,7 +273,8 @@ class IncrementalLogJob:
             "succeeded",
             watermark,
         )
-        append_rows(self.spark.createDataFrame([row], RUN_STATE_SCHEMA).coalesce(1), self.outputs.run_state)
+        state_row = self.spark.createDataFrame([row], RUN_STATE_SCHEMA).coalesce(1)
+        append_rows(state_row, self.outputs.run_state, fmt=self.outputs.fmt)
 
     # -- steps -------------------------------------------------------------------------
     def file_summaries(self, lines: DataFrame) -> DataFrame:
