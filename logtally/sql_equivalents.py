@@ -297,3 +297,48 @@ FROM c JOIN s ON c.name = s.name WHERE c.nullable IS DISTINCT FROM s.nullable
 """
 
 METRICS_SINK_OVERWRITE_SQL = SERVICE_METRICS_SQL
+
+# The gated daily run over the landed lines: start watermark from run state, schema
+# inferred from all lines and checked against contract 1, the gate on the batch, and the
+# batch's service metrics only when the gate passes.
+DAILY_RUN_SERVICE_METRICS_SQL = f"""
+WITH objects AS (
+  SELECT line FROM raw_log_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+), keyed AS (
+  SELECT unnest(json_keys(line)) AS k, line FROM objects
+), inferred AS (
+  SELECT k,
+         CASE WHEN count_if(json_type(line, '$."' || k || '"') <> 'NULL') > 0
+               AND count_if(json_type(line, '$."' || k || '"') NOT IN ('NULL', 'BIGINT', 'UBIGINT')) = 0
+              THEN 'bigint' ELSE 'string' END AS t
+  FROM keyed GROUP BY k
+), contract AS (
+  SELECT unnest(fields) AS f FROM schema_contracts WHERE contract_id = 1
+), schema_check AS (
+  SELECT coalesce(bool_and(coalesce(i.t = c.f.type AND c.f.nullable, false)), true) AS ok
+  FROM contract c LEFT JOIN inferred i ON i.k = c.f.name
+), w AS (
+  SELECT coalesce(max_by(last_processed_timestamp, run_id), '1970-01-01T00:00:00') AS w FROM run_history
+  WHERE job_name = 'log_metrics_daily' AND status = 'succeeded' AND last_processed_timestamp IS NOT NULL
+), parsed AS (
+  SELECT json_extract_string(line, '$.timestamp') AS timestamp, json_extract_string(line, '$.service') AS service,
+         json_extract_string(line, '$.level') AS level,
+         TRY_CAST(json_extract(line, '$.response_time_ms') AS BIGINT) AS response_time_ms
+  FROM objects
+), batch AS (
+  SELECT parsed.* FROM parsed, w WHERE {_VALID} AND timestamp > w.w
+), verdict AS (
+  SELECT (SELECT ok FROM schema_check)
+         AND count(*) > 0
+         AND count_if(service IS NULL) / count(*) <= 0.005
+         AND count_if(response_time_ms IS NULL) / count(*) <= 0.005
+         AND count_if(response_time_ms < 0) = 0
+         AND count_if(response_time_ms > 10000) = 0
+         AND count_if(level IS NOT NULL AND level NOT IN ('INFO', 'WARN', 'ERROR')) = 0 AS passed
+  FROM batch
+)
+SELECT (SELECT w FROM w) AS batch_id, service, {_METRICS}
+FROM batch, verdict
+WHERE verdict.passed AND service IS NOT NULL AND response_time_ms IS NOT NULL
+GROUP BY service
+"""

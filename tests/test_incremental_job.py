@@ -154,41 +154,33 @@ def test_each_file_is_summarized_once(spark, env):
     ]
 
 
-# The daily job's batch stated in SQL over the raw lines: DuckDB's own JSON functions,
-# the saved watermark of the last succeeded run, and the service-metrics rules.
-BATCH_SERVICE_METRICS_SQL = """
-WITH w AS (
-  SELECT coalesce(max_by(last_processed_timestamp, run_id), '1970-01-01T00:00:00') AS w FROM run_history
-  WHERE job_name = 'log_metrics_daily' AND status = 'succeeded' AND last_processed_timestamp IS NOT NULL
-), parsed AS (
-  SELECT json_extract_string(line, '$.timestamp') AS timestamp, json_extract_string(line, '$.service') AS service,
-         json_extract_string(line, '$.level') AS level,
-         TRY_CAST(json_extract(line, '$.response_time_ms') AS BIGINT) AS response_time_ms
-  FROM raw_log_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
-), batch AS (
-  SELECT parsed.* FROM parsed, w
-  WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
-    AND try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S') IS NOT NULL AND timestamp > w.w
-)
-SELECT (SELECT w FROM w) AS batch_id, service, count(*) AS total_logs, avg(response_time_ms) AS avg_response_time_ms,
-       quantile_disc(response_time_ms, 0.95) AS p95_response_time_ms,
-       CAST(sum(CAST(level = 'ERROR' AS INTEGER)) AS BIGINT) AS error_count,
-       CAST(sum(CAST(level = 'ERROR' AS INTEGER)) AS DOUBLE) / count(*) AS error_rate
-FROM batch WHERE service IS NOT NULL AND response_time_ms IS NOT NULL GROUP BY service
-"""
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_daily_run_matches_sql_over_raw_lines(spark, folder):
     from logtally import queries
+    from logtally.sql_equivalents import DAILY_RUN_SERVICE_METRICS_SQL
     from tests.conftest import assert_same_rows, data_dir, duck_for
 
     root = data_dir(folder)
-    status = queries.incremental_run_status(spark, root).first()
     got = queries.incremental_run(spark, root).collect()
-    if status["status"] != "succeeded":
-        assert got == []
-        return
-    expected = duck_for(root).execute(BATCH_SERVICE_METRICS_SQL).fetchall()
+    expected = duck_for(root).execute(DAILY_RUN_SERVICE_METRICS_SQL).fetchall()
     assert_same_rows(got, expected, ["batch_id", "service", "total_logs", "avg", "p95", "errors", "rate"])
-    assert status["total_rows"] > 0 and status["next_watermark"] > status["batch_id"]
+    retried = queries.incremental_run_retry(spark, root).collect()
+    assert_same_rows(retried, expected, ["batch_id", "service", "total_logs", "avg", "p95", "errors", "rate"])
+
+
+def test_failed_gate_matches_sql_over_raw_lines(spark):
+    from logtally.plans.incremental import IncrementalLogJob, JobOutputs
+    from logtally.plans.workspace import fresh_output_dir
+    from logtally.sources.tables import read_table
+    from logtally.sql_equivalents import DAILY_RUN_SERVICE_METRICS_SQL
+    from tests.conftest import data_dir, duck_for
+
+    root = data_dir("sf0.01")
+    con = duck_for(root)
+    con.execute(f"CREATE OR REPLACE VIEW run_history AS SELECT * FROM read_parquet('{root}/run_history.parquet') WHERE false")
+    assert con.execute(DAILY_RUN_SERVICE_METRICS_SQL).fetchall() == []
+    job = IncrementalLogJob(
+        spark, JobOutputs(fresh_output_dir(spark, "fresh")), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts")
+    )
+    result = job.run(read_table(spark, root, "raw_log_lines"))
+    assert result.status == "failed_gate" and job.read_service_metrics().count() == 0
