@@ -342,3 +342,117 @@ FROM batch, verdict
 WHERE verdict.passed AND service IS NOT NULL AND response_time_ms IS NOT NULL
 GROUP BY service
 """
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT request_id, timestamp, CASE WHEN {_VALID} THEN strptime(timestamp, '%Y-%m-%dT%H:%M:%S') END AS event_time
+FROM app_logs
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH s AS ({_APP_LOGS_SCHEMA}),
+cf AS (SELECT unnest(fields, recursive := false) AS f, generate_subscripts(fields, 1) AS pos, version
+       FROM schema_contracts WHERE contract_id = 1),
+c AS (SELECT f.name AS name, f.type AS type, f.nullable AS nullable, pos, version FROM cf),
+lists AS (
+  SELECT
+    coalesce((SELECT list(name ORDER BY pos) FROM c WHERE name NOT IN (SELECT name FROM s)), []) AS missing_fields,
+    coalesce((SELECT list(name ORDER BY pos) FROM s WHERE name NOT IN (SELECT name FROM c)), []) AS extra_fields,
+    coalesce((SELECT list(c.name ORDER BY c.pos) FROM c JOIN s ON c.name = s.name WHERE c.type IS DISTINCT FROM s.type), []) AS type_mismatch_fields,
+    coalesce((SELECT list(c.name ORDER BY c.pos) FROM c JOIN s ON c.name = s.name WHERE c.nullable IS DISTINCT FROM s.nullable), []) AS nullable_mismatch_fields
+), counts AS (SELECT {_GATE_COUNTS} FROM app_logs),
+g AS (
+  SELECT *, len(missing_fields) + len(type_mismatch_fields) + len(nullable_mismatch_fields) = 0 AS schema_ok FROM lists, counts
+), f AS (
+  SELECT *, list_filter([
+    CASE WHEN NOT schema_ok THEN 'schema_ok' END,
+    CASE WHEN service_nulls / greatest(total_rows, 1) > 0.005 THEN 'service_nulls_rate' END,
+    CASE WHEN response_time_ms_nulls / greatest(total_rows, 1) > 0.005 THEN 'response_time_ms_nulls_rate' END,
+    CASE WHEN negative_response_time_count > 0 THEN 'negative_response_time_count' END,
+    CASE WHEN response_time_over_10s_count > 0 THEN 'response_time_over_10s_count' END,
+    CASE WHEN invalid_level_count > 0 THEN 'invalid_level_count' END], lambda x: x IS NOT NULL) AS failed_checks
+  FROM g
+)
+SELECT coalesce((SELECT any_value(version) FROM schema_contracts WHERE contract_id = 1), 'unknown') AS schema_version,
+       schema_ok, missing_fields, extra_fields, type_mismatch_fields, nullable_mismatch_fields,
+       total_rows, service_nulls, response_time_ms_nulls, negative_response_time_count,
+       response_time_over_10s_count, invalid_level_count,
+       round(service_nulls / greatest(total_rows, 1), 6) AS service_null_rate,
+       round(response_time_ms_nulls / greatest(total_rows, 1), 6) AS response_time_ms_null_rate,
+       len(failed_checks) = 0 AS quality_passed, failed_checks
+FROM f
+"""
+
+# Landed lines: blank lines give no row; a line that is not one JSON object has NULL fields.
+_LINES = """
+  SELECT file_name, line_no, arrived_at, line,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+  FROM raw_log_lines WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\\s*')
+"""
+
+JSONL_INGEST_DECLARED_SQL = f"""
+WITH l AS ({_LINES})
+SELECT file_name, line_no,
+  CASE WHEN is_object AND json_type(line, '$.timestamp') = 'VARCHAR' THEN json_extract_string(line, '$.timestamp') END AS timestamp,
+  CASE WHEN is_object AND json_type(line, '$.service') = 'VARCHAR' THEN json_extract_string(line, '$.service') END AS service,
+  CASE WHEN is_object AND json_type(line, '$.level') = 'VARCHAR' THEN json_extract_string(line, '$.level') END AS level,
+  CASE WHEN is_object AND json_type(line, '$.response_time_ms') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(line, '$.response_time_ms') AS BIGINT) END AS response_time_ms,
+  CASE WHEN is_object AND json_type(line, '$.user_id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(line, '$.user_id') AS BIGINT) END AS user_id,
+  CASE WHEN is_object AND json_type(line, '$.request_id') = 'VARCHAR' THEN json_extract_string(line, '$.request_id') END AS request_id
+FROM l
+"""
+
+CORRUPT_LINE_QUARANTINE_SQL = f"""
+WITH l AS ({_LINES}) SELECT file_name, line_no, arrived_at, line FROM l WHERE NOT is_object
+"""
+
+RAW_SCHEMA_INFERENCE_SQL = f"""
+WITH l AS ({_LINES}), o AS (SELECT line FROM l WHERE is_object),
+keyed AS (SELECT unnest(json_keys(line)) AS k, line FROM o)
+SELECT k AS field,
+       CASE WHEN count_if(json_type(line, '$."' || k || '"') <> 'NULL') > 0
+             AND count_if(json_type(line, '$."' || k || '"') NOT IN ('NULL', 'BIGINT', 'UBIGINT')) = 0
+            THEN 'bigint' ELSE 'string' END AS data_type,
+       true AS nullable,
+       count(*) AS present_lines,
+       (SELECT count(*) FROM o) - count_if(json_type(line, '$."' || k || '"') <> 'NULL') AS null_values
+FROM keyed GROUP BY k
+"""
+
+FILE_SCHEMA_DRIFT_SQL = f"""
+WITH l AS ({_LINES}),
+keys AS (SELECT file_name, arrived_at, unnest(json_keys(line)) AS k FROM l WHERE is_object),
+files AS (SELECT DISTINCT file_name, arrived_at FROM l WHERE is_object),
+per_file AS (
+  SELECT f.file_name, f.arrived_at, coalesce((SELECT list(DISTINCT k) FROM keys WHERE keys.file_name = f.file_name), []) AS ks
+  FROM files f
+),
+v1 AS (
+  SELECT list(f.name ORDER BY pos) AS names FROM (
+    SELECT unnest(fields) AS f, generate_subscripts(fields, 1) AS pos
+    FROM schema_contracts WHERE contract_id = (SELECT min(contract_id) FROM schema_contracts WHERE version = 'v1'))
+)
+SELECT file_name, arrived_at,
+       list_filter(v1.names, lambda n: NOT list_contains(ks, n)) AS missing_fields,
+       list_sort(list_filter(ks, lambda k: NOT list_contains(v1.names, k))) AS extra_fields
+FROM per_file, v1
+"""
+
+LATE_ROWS_REPORT_SQL = f"""
+WITH l AS (
+  SELECT file_name, arrived_at,
+         CASE WHEN regexp_full_match(coalesce(line, ''), '\\s*') OR NOT json_valid(line) THEN NULL
+              WHEN json_type(line) = 'OBJECT' THEN json_extract_string(line, '$.timestamp') END AS timestamp
+  FROM raw_log_lines
+), v AS (SELECT file_name, arrived_at, CASE WHEN {_VALID} THEN timestamp END AS t FROM l),
+per_arrival AS (SELECT arrived_at, max(t) AS latest FROM v GROUP BY arrived_at),
+in_force AS (
+  SELECT arrived_at,
+         coalesce(max(latest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  '1970-01-01T00:00:00') AS wm
+  FROM per_arrival
+)
+SELECT v.file_name, v.arrived_at, count(t) AS rows, count_if(t <= wm) AS late_rows
+FROM v JOIN in_force USING (arrived_at) GROUP BY v.file_name, v.arrived_at
+"""

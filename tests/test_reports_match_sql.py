@@ -42,6 +42,13 @@ CASES = {
     "daily_quality_gate": (queries.daily_quality_gate, sql.DAILY_QUALITY_GATE_SQL, False),
     "invalid_row_quarantine": (queries.invalid_row_quarantine, sql.INVALID_ROW_QUARANTINE_SQL, False),
     "schema_contract_diff": (queries.schema_contract_diff, sql.SCHEMA_CONTRACT_DIFF_SQL, False),
+    "parse_timestamps": (queries.parse_timestamps, sql.PARSE_TIMESTAMPS_SQL, False),
+    "quality_report": (queries.quality_report, sql.QUALITY_REPORT_SQL, False),
+    "jsonl_ingest_declared": (queries.jsonl_ingest_declared, sql.JSONL_INGEST_DECLARED_SQL, False),
+    "corrupt_line_quarantine": (queries.corrupt_line_quarantine, sql.CORRUPT_LINE_QUARANTINE_SQL, False),
+    "raw_schema_inference": (queries.raw_schema_inference, sql.RAW_SCHEMA_INFERENCE_SQL, False),
+    "file_schema_drift": (queries.file_schema_drift, sql.FILE_SCHEMA_DRIFT_SQL, False),
+    "late_rows_report": (queries.late_rows_report, sql.LATE_ROWS_REPORT_SQL, False),
 }
 
 
