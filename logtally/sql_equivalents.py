@@ -298,10 +298,13 @@ FROM c JOIN s ON c.name = s.name WHERE c.nullable IS DISTINCT FROM s.nullable
 
 METRICS_SINK_OVERWRITE_SQL = SERVICE_METRICS_SQL
 
-# The gated daily run over the landed lines: start watermark from run state, schema
-# inferred from all lines and checked against contract 1, the gate on the batch, and the
-# batch's service metrics only when the gate passes.
-DAILY_RUN_SERVICE_METRICS_SQL = f"""
+
+
+def _run_ctes(job_name: str) -> str:
+    """CTEs of one gated run over the landed lines: objects, the schema inferred from all
+    lines checked against contract 1, the start watermark of ``job_name``, the batch and
+    the gate's verdict on it."""
+    return f"""
 WITH objects AS (
   SELECT line FROM raw_log_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 ), keyed AS (
@@ -319,30 +322,85 @@ WITH objects AS (
   FROM contract c LEFT JOIN inferred i ON i.k = c.f.name
 ), w AS (
   SELECT coalesce(max_by(last_processed_timestamp, run_id), '1970-01-01T00:00:00') AS w FROM run_history
-  WHERE job_name = 'log_metrics_daily' AND status = 'succeeded' AND last_processed_timestamp IS NOT NULL
+  WHERE job_name = '{job_name}' AND status = 'succeeded' AND last_processed_timestamp IS NOT NULL
 ), parsed AS (
   SELECT json_extract_string(line, '$.timestamp') AS timestamp, json_extract_string(line, '$.service') AS service,
          json_extract_string(line, '$.level') AS level,
-         TRY_CAST(json_extract(line, '$.response_time_ms') AS BIGINT) AS response_time_ms
+         TRY_CAST(json_extract(line, '$.response_time_ms') AS BIGINT) AS response_time_ms,
+         TRY_CAST(json_extract(line, '$.user_id') AS BIGINT) AS user_id
   FROM objects
 ), batch AS (
   SELECT parsed.* FROM parsed, w WHERE {_VALID} AND timestamp > w.w
-), verdict AS (
-  SELECT (SELECT ok FROM schema_check)
-         AND count(*) > 0
-         AND count_if(service IS NULL) / count(*) <= 0.005
-         AND count_if(response_time_ms IS NULL) / count(*) <= 0.005
-         AND count_if(response_time_ms < 0) = 0
-         AND count_if(response_time_ms > 10000) = 0
-         AND count_if(level IS NOT NULL AND level NOT IN ('INFO', 'WARN', 'ERROR')) = 0 AS passed
+), profile AS (
+  SELECT count(*) AS total_rows,
+         count_if(service IS NULL) AS service_nulls,
+         count_if(response_time_ms IS NULL) AS response_time_ms_nulls,
+         count_if(response_time_ms < 0) AS negative_response_time_count,
+         count_if(response_time_ms > 10000) AS response_time_over_10s_count,
+         count_if(level IS NOT NULL AND level NOT IN ('INFO', 'WARN', 'ERROR')) AS invalid_level_count,
+         max(timestamp) AS latest
   FROM batch
+), verdict AS (
+  SELECT *, list_filter([
+    CASE WHEN NOT (SELECT ok FROM schema_check) THEN 'schema_ok' END,
+    CASE WHEN service_nulls / greatest(total_rows, 1) > 0.005 THEN 'service_nulls_rate' END,
+    CASE WHEN response_time_ms_nulls / greatest(total_rows, 1) > 0.005 THEN 'response_time_ms_nulls_rate' END,
+    CASE WHEN negative_response_time_count > 0 THEN 'negative_response_time_count' END,
+    CASE WHEN response_time_over_10s_count > 0 THEN 'response_time_over_10s_count' END,
+    CASE WHEN invalid_level_count > 0 THEN 'invalid_level_count' END], lambda x: x IS NOT NULL) AS failed_checks
+  FROM profile
+), outcome AS (
+  SELECT *, total_rows > 0 AND len(failed_checks) = 0 AS passed FROM verdict
+), service_out AS (
+  SELECT (SELECT w FROM w) AS batch_id, service, {_METRICS}
+  FROM batch, outcome
+  WHERE outcome.passed AND service IS NOT NULL AND response_time_ms IS NOT NULL
+  GROUP BY service
+), plan_out AS (
+  SELECT (SELECT w FROM w) AS batch_id, u.plan,
+         count(*) AS total_logs,
+         avg(b.response_time_ms) AS avg_response_time_ms,
+         CAST(sum(CAST(b.level = 'ERROR' AS INTEGER)) AS BIGINT) AS error_count,
+         CAST(sum(CAST(b.level = 'ERROR' AS INTEGER)) AS DOUBLE) / count(*) AS error_rate
+  FROM batch b LEFT JOIN user_accounts u ON b.user_id = u.user_id, outcome
+  WHERE outcome.passed
+  GROUP BY u.plan
+)"""
+
+
+def _run_status(job_name: str) -> str:
+    return _run_ctes(job_name) + """
+SELECT (SELECT w FROM w) AS batch_id, total_rows,
+       CASE WHEN total_rows = 0 THEN 'no_data' WHEN passed THEN 'succeeded' ELSE 'failed_gate' END AS status,
+       total_rows = 0 OR passed AS quality_passed,
+       CASE WHEN total_rows = 0 THEN [] ELSE failed_checks END AS failed_checks,
+       (SELECT count(*) FROM service_out) AS service_rows_written,
+       (SELECT count(*) FROM plan_out) AS plan_rows_written,
+       CASE WHEN passed THEN latest ELSE (SELECT w FROM w) END AS next_watermark
+FROM outcome
+"""
+
+
+# The gated daily run: its service metrics, plan metrics and status, and the status of a
+# first run of a job with no saved state.
+DAILY_RUN_SERVICE_METRICS_SQL = _run_ctes("log_metrics_daily") + "\nSELECT * FROM service_out\n"
+DAILY_RUN_PLAN_METRICS_SQL = _run_ctes("log_metrics_daily") + "\nSELECT * FROM plan_out\n"
+DAILY_RUN_STATUS_SQL = _run_status("log_metrics_daily")
+FRESH_RUN_STATUS_SQL = _run_status("log_metrics_fresh")
+
+FULL_REFRESH_SQL = f"""
+WITH parsed AS (
+  SELECT json_extract_string(line, '$.service') AS service, json_extract_string(line, '$.level') AS level,
+         TRY_CAST(json_extract(line, '$.response_time_ms') AS BIGINT) AS response_time_ms
+  FROM raw_log_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 )
-SELECT (SELECT w FROM w) AS batch_id, service, {_METRICS}
-FROM batch, verdict
-WHERE verdict.passed AND service IS NOT NULL AND response_time_ms IS NOT NULL
-GROUP BY service
+SELECT service, {_METRICS}
+FROM parsed WHERE service IS NOT NULL AND response_time_ms IS NOT NULL
+GROUP BY service ORDER BY total_logs DESC, service
 """
 
+USERS_JDBC_LOAD_SQL = "SELECT user_id, plan FROM user_accounts"
+
 PARSE_TIMESTAMPS_SQL = f"""
 SELECT request_id, timestamp, CASE WHEN {_VALID} THEN strptime(timestamp, '%Y-%m-%dT%H:%M:%S') END AS event_time
 FROM app_logs
@@ -456,3 +514,29 @@ in_force AS (
 SELECT v.file_name, v.arrived_at, count(t) AS rows, count_if(t <= wm) AS late_rows
 FROM v JOIN in_force USING (arrived_at) GROUP BY v.file_name, v.arrived_at
 """
+
+RAW_NULL_PROFILE_SQL = f"""
+WITH l AS ({_LINES})
+SELECT count(*) AS total_rows,
+""" + ",\n".join(
+    f"  count_if(CASE WHEN is_object THEN coalesce(json_type(line, '$.{n}'), 'NULL') = 'NULL' ELSE true END) AS {n}"
+    for n in ["timestamp", "service", "level", "response_time_ms", "user_id", "request_id", "endpoint", "status_code", "trace_id", "message"]
+) + "\nFROM l\n"
+
+RAW_SCHEMA_CONTRACT_DIFF_SQL = f"""
+WITH s AS (SELECT field AS name, data_type AS type, nullable FROM ({RAW_SCHEMA_INFERENCE_SQL})),
+cf AS (SELECT contract_id, coalesce(version, 'unknown') AS version, unnest(fields) AS f FROM schema_contracts),
+c AS (SELECT contract_id, version, f.name AS name, f.type AS type, f.nullable AS nullable FROM cf),
+k AS (SELECT contract_id, coalesce(version, 'unknown') AS version FROM schema_contracts)
+SELECT c.contract_id, c.version, c.name AS field, 'missing' AS issue, c.type AS expected, NULL AS actual
+FROM c WHERE c.name NOT IN (SELECT name FROM s)
+UNION ALL
+SELECT k.contract_id, k.version, s.name, 'extra', NULL, s.type
+FROM k, s WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.contract_id = k.contract_id AND c.name = s.name)
+UNION ALL
+SELECT c.contract_id, c.version, c.name, 'type_mismatch', c.type, s.type
+FROM c JOIN s ON c.name = s.name WHERE c.type IS DISTINCT FROM s.type
+UNION ALL
+SELECT c.contract_id, c.version, c.name, 'nullable_mismatch', CAST(c.nullable AS VARCHAR), CAST(s.nullable AS VARCHAR)
+FROM c JOIN s ON c.name = s.name WHERE c.nullable IS DISTINCT FROM s.nullable
+"""

@@ -49,6 +49,13 @@ CASES = {
     "raw_schema_inference": (queries.raw_schema_inference, sql.RAW_SCHEMA_INFERENCE_SQL, False),
     "file_schema_drift": (queries.file_schema_drift, sql.FILE_SCHEMA_DRIFT_SQL, False),
     "late_rows_report": (queries.late_rows_report, sql.LATE_ROWS_REPORT_SQL, False),
+    "raw_null_profile": (queries.raw_null_profile, sql.RAW_NULL_PROFILE_SQL, False),
+    "raw_schema_contract_diff": (queries.raw_schema_contract_diff, sql.RAW_SCHEMA_CONTRACT_DIFF_SQL, False),
+    "full_refresh": (queries.full_refresh, sql.FULL_REFRESH_SQL, True),
+    "incremental_run": (queries.incremental_run, sql.DAILY_RUN_SERVICE_METRICS_SQL, False),
+    "batch_plan_metrics": (queries.batch_plan_metrics, sql.DAILY_RUN_PLAN_METRICS_SQL, False),
+    "incremental_run_status": (queries.incremental_run_status, sql.DAILY_RUN_STATUS_SQL, False),
+    "incremental_first_run": (queries.incremental_first_run, sql.FRESH_RUN_STATUS_SQL, False),
 }
 
 
