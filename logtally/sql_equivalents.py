@@ -316,7 +316,7 @@ WITH objects AS (
               THEN 'bigint' ELSE 'string' END AS t
   FROM keyed GROUP BY k
 ), contract AS (
-  SELECT unnest(fields) AS f FROM schema_contracts WHERE contract_id = 1
+  SELECT unnest(fields) AS f, generate_subscripts(fields, 1) AS pos FROM schema_contracts WHERE contract_id = 1
 ), schema_check AS (
   SELECT coalesce(bool_and(coalesce(i.t = c.f.type AND c.f.nullable, false)), true) AS ok
   FROM contract c LEFT JOIN inferred i ON i.k = c.f.name
@@ -381,11 +381,57 @@ FROM outcome
 """
 
 
-# The gated daily run: its service metrics, plan metrics and status, and the status of a
-# first run of a job with no saved state.
+# Known log fields in their usual order; other keys follow by name (the column order of
+# the schema inferred from landed lines).
+_FIELD_ORDER = "['timestamp', 'service', 'level', 'response_time_ms', 'user_id', 'request_id', 'endpoint', 'status_code', 'trace_id', 'message']"
+
+_VERSION = "(SELECT coalesce(any_value(version), 'unknown') FROM schema_contracts WHERE contract_id = 1)"
+
+
+def _run_report(job_name: str) -> str:
+    return _run_ctes(job_name) + f"""
+, lists AS (
+  SELECT
+    coalesce((SELECT list(c.f.name ORDER BY c.pos) FROM contract c LEFT JOIN inferred i ON i.k = c.f.name
+              WHERE i.k IS NULL), []) AS missing_fields,
+    coalesce((SELECT list(i.k ORDER BY coalesce(nullif(list_position({_FIELD_ORDER}, i.k), 0), 100), i.k)
+              FROM inferred i WHERE i.k NOT IN (SELECT c.f.name FROM contract c)), []) AS extra_fields,
+    coalesce((SELECT list(c.f.name ORDER BY c.pos) FROM contract c JOIN inferred i ON i.k = c.f.name
+              WHERE c.f.type IS DISTINCT FROM i.t), []) AS type_mismatch_fields,
+    coalesce((SELECT list(c.f.name ORDER BY c.pos) FROM contract c JOIN inferred i ON i.k = c.f.name
+              WHERE c.f.nullable IS DISTINCT FROM true), []) AS nullable_mismatch_fields
+)
+SELECT {_VERSION} AS schema_version, (SELECT ok FROM schema_check) AS schema_ok,
+       missing_fields, extra_fields, type_mismatch_fields, nullable_mismatch_fields,
+       total_rows, service_nulls, response_time_ms_nulls, negative_response_time_count,
+       response_time_over_10s_count, invalid_level_count,
+       round(service_nulls / greatest(total_rows, 1), 6) AS service_null_rate,
+       round(response_time_ms_nulls / greatest(total_rows, 1), 6) AS response_time_ms_null_rate,
+       passed AS quality_passed, failed_checks
+FROM outcome, lists WHERE total_rows > 0
+"""
+
+
+def _run_lineage(job_name: str) -> str:
+    return _run_ctes(job_name) + f"""
+SELECT (SELECT w FROM w) AS batch_id, e.input_name, e.output_name, e.input_rows, e.output_rows, {_VERSION} AS schema_version
+FROM outcome, (
+  SELECT 'raw_logs' AS input_name, 'service_metrics' AS output_name, (SELECT total_rows FROM profile) AS input_rows,
+         (SELECT count(*) FROM service_out) AS output_rows
+  UNION ALL SELECT 'raw_logs', 'plan_metrics', (SELECT total_rows FROM profile), (SELECT count(*) FROM plan_out)
+  UNION ALL SELECT 'users', 'plan_metrics', (SELECT count(*) FROM user_accounts), (SELECT count(*) FROM plan_out)
+) AS e
+WHERE outcome.passed
+"""
+
+
+# The gated daily run: its service metrics, plan metrics, quality report, lineage and
+# status, and the status of a first run of a job with no saved state.
 DAILY_RUN_SERVICE_METRICS_SQL = _run_ctes("log_metrics_daily") + "\nSELECT * FROM service_out\n"
 DAILY_RUN_PLAN_METRICS_SQL = _run_ctes("log_metrics_daily") + "\nSELECT * FROM plan_out\n"
 DAILY_RUN_STATUS_SQL = _run_status("log_metrics_daily")
+DAILY_RUN_QUALITY_REPORT_SQL = _run_report("log_metrics_daily")
+DAILY_RUN_LINEAGE_SQL = _run_lineage("log_metrics_daily")
 FRESH_RUN_STATUS_SQL = _run_status("log_metrics_fresh")
 
 FULL_REFRESH_SQL = f"""

@@ -56,6 +56,8 @@ CASES = {
     "batch_plan_metrics": (queries.batch_plan_metrics, sql.DAILY_RUN_PLAN_METRICS_SQL, False),
     "incremental_run_status": (queries.incremental_run_status, sql.DAILY_RUN_STATUS_SQL, False),
     "incremental_first_run": (queries.incremental_first_run, sql.FRESH_RUN_STATUS_SQL, False),
+    "batch_quality_report": (queries.batch_quality_report, sql.DAILY_RUN_QUALITY_REPORT_SQL, False),
+    "dataset_lineage": (queries.dataset_lineage, sql.DAILY_RUN_LINEAGE_SQL, False),
 }
 
 
