@@ -586,3 +586,34 @@ UNION ALL
 SELECT c.contract_id, c.version, c.name, 'nullable_mismatch', CAST(c.nullable AS VARCHAR), CAST(s.nullable AS VARCHAR)
 FROM c JOIN s ON c.name = s.name WHERE c.nullable IS DISTINCT FROM s.nullable
 """
+
+
+def _catalog_sql() -> str:
+    from logtally.schemas import METRIC_DESCRIPTIONS, PLAN_METRICS_SCHEMA, SERVICE_METRICS_SCHEMA
+
+    def text(v):
+        return "NULL" if v is None else "'" + v.replace("'", "''") + "'"
+
+    raw = [("request_id", "string"), ("timestamp", "string"), ("service", "string"), ("level", "string"),
+           ("response_time_ms", "bigint"), ("user_id", "bigint"), ("endpoint", "string"), ("status_code", "int"),
+           ("message", "string")]
+    parts = [
+        f"SELECT 'raw_logs' AS dataset, '{c}' AS column_name, '{t}' AS data_type, true AS nullable, "
+        f"count(*) AS row_count, count_if({c} IS NULL) AS null_count, CAST(NULL AS VARCHAR) AS description FROM app_logs"
+        for c, t in raw
+    ]
+    for name, schema, source in [("service_metrics", SERVICE_METRICS_SCHEMA, "sm"), ("plan_metrics", PLAN_METRICS_SCHEMA, "pm")]:
+        for f in schema.fields:
+            desc = METRIC_DESCRIPTIONS[name].get(f.name)
+            parts.append(
+                f"SELECT '{name}', '{f.name}', '{f.dataType.simpleString()}', {str(f.nullable).lower()}, "
+                f"count(*), count_if({f.name} IS NULL), {text(desc)} FROM {source}"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH sm AS ({SERVICE_METRICS_SQL}), pm AS ({PLAN_METRICS_SQL})
+{body}
+"""
+
+
+COLUMN_CATALOG_SQL = _catalog_sql()

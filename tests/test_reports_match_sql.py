@@ -58,6 +58,7 @@ CASES = {
     "incremental_first_run": (queries.incremental_first_run, sql.FRESH_RUN_STATUS_SQL, False),
     "batch_quality_report": (queries.batch_quality_report, sql.DAILY_RUN_QUALITY_REPORT_SQL, False),
     "dataset_lineage": (queries.dataset_lineage, sql.DAILY_RUN_LINEAGE_SQL, False),
+    "column_catalog": (queries.column_catalog, sql.COLUMN_CATALOG_SQL, False),
 }
 
 
