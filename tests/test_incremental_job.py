@@ -184,3 +184,55 @@ def test_failed_gate_matches_sql_over_raw_lines(spark):
     )
     result = job.run(read_table(spark, root, "raw_log_lines"))
     assert result.status == "failed_gate" and job.read_service_metrics().count() == 0
+
+
+def brute_force_replay(files):
+    """The daily schedule in plain Python: one run per arrival over the lines arrived so far."""
+    w = "1970-01-01T00:00:00"
+    out, statuses = {}, []
+    for _, arrived, _ in sorted(files, key=lambda f: f[1]):
+        seen = [json.loads(t) for _, a, content in files if a <= arrived for t in content]
+        batch = [r for r in seen if _valid(r.get("timestamp")) and r["timestamp"] > w]
+        if not batch:
+            statuses.append("no_data")
+            continue
+        n = len(batch)
+        fails = (
+            sum(r.get("service") is None for r in batch) / n > 0.005
+            or sum(r.get("response_time_ms") is None for r in batch) / n > 0.005
+            or any((r.get("response_time_ms") or 0) < 0 or (r.get("response_time_ms") or 0) > 10000 for r in batch)
+            or any(r.get("level") not in (None, "INFO", "WARN", "ERROR") for r in batch)
+        )
+        if fails:
+            statuses.append("failed_gate")
+            continue
+        for r in batch:
+            if r.get("service") is not None and r.get("response_time_ms") is not None:
+                out[(w, r["service"])] = out.get((w, r["service"]), 0) + 1
+        statuses.append("succeeded")
+        w = max(r["timestamp"] for r in batch)
+    return statuses, out
+
+
+def _valid(ts):
+    try:
+        return isinstance(ts, str) and len(ts) == 19 and dt.datetime.strptime(ts, "%Y-%m-%dT%H:%M:%S") is not None
+    except ValueError:
+        return False
+
+
+def test_replay_recovers_after_a_diluted_failure(spark, env):
+    job = make_job(spark, env)
+    nulls = [json.dumps({"timestamp": f"2024-01-02T00:00:{i:02d}", "service": None, "level": "INFO", "response_time_ms": 5, "user_id": 1, "request_id": f"n{i}"}) for i in range(2)]
+    files = [
+        ("a.jsonl", T0, day(1, 50)),
+        ("b.jsonl", T0 + dt.timedelta(hours=1), day(2, 60) + nulls),
+        ("c.jsonl", T0 + dt.timedelta(hours=2), [line(f"2024-01-03T00:{m:02d}:{s:02d}", rid=f"c{m}-{s}") for m in range(6) for s in range(60)]),
+        ("d.jsonl", T0 + dt.timedelta(hours=3), day(1, 3) + day(4, 5)),
+        ("e.jsonl", T0 + dt.timedelta(hours=4), day(1, 2)),
+    ]
+    results = replay_arrivals(job, lines_df(spark, files))
+    statuses, expected = brute_force_replay(files)
+    assert [r.status for r in results] == statuses == ["succeeded", "failed_gate", "succeeded", "succeeded", "no_data"]
+    got = {(r["batch_id"], r["service"]): r["total_logs"] for r in job.read_service_metrics().collect()}
+    assert got == expected
