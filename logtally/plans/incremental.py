@@ -7,10 +7,13 @@ watermark.  Steps, in order:
 
 1. **start watermark**: the last succeeded run of this job with a saved value (the
    epoch if none), validated;
-2. **stage**: parse the landed lines (schema inferred from all lines, as the contract
-   check needs) and write the rows with a valid time strictly after the watermark to a
-   staging table.  Every later step reads this snapshot, so the batch is parsed once and
-   cannot change between steps;
+2. **stage**: parse the lines of newly landed files once into the parsed-lines table
+   (JSON objects as VARIANT) and summarize each new file (its keys' types and latest
+   valid time).  The schema all lines imply, which the contract check needs, is an
+   aggregate of the summaries.  The rows with a valid time strictly after the watermark
+   are read from the parsed table, only for files whose latest time is after it, and
+   written to a staging table.  Every later step reads this snapshot, so the batch cannot
+   change between steps, and no landed line is parsed twice;
 3. **profile**: one aggregate gives the gate's counts and the batch's latest valid time;
    an empty batch ends the run with nothing written;
 4. **report**: the quality report is written for every non-empty batch, pass or fail; a
@@ -51,7 +54,15 @@ from logtally.schemas import (
     SERVICE_METRICS_SCHEMA,
 )
 from logtally.sources.contracts import select_contract
-from logtally.sources.jsonl import FILE_SUMMARY_SCHEMA, parse_log_lines, schema_from_summaries, summarize_files
+from logtally.sources.jsonl import (
+    FILE_SUMMARY_SCHEMA,
+    fields_from_objects,
+    non_blank_lines,
+    object_of,
+    parse_document,
+    schema_from_summaries,
+    summarize_objects,
+)
 from logtally.sources.sinks import append_rows, read_output, write_batch
 
 STEPS = ["stage", "report", "service_metrics", "plan_metrics", "catalog", "commit"]
@@ -126,6 +137,19 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + [BATCH])
 
 
+SUMMARY_SCHEMA = _with_batch(FILE_SUMMARY_SCHEMA)
+
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("arrived_at", T.TimestampType(), True),
+        T.StructField("doc", T.VariantType(), True),
+        BATCH,
+    ]
+)
+
+
 @dataclass
 class JobOutputs:
     """Locations of a job's outputs under one root folder."""
@@ -168,6 +192,10 @@ class JobOutputs:
     def file_summaries(self) -> str:
         return self.path("file_summaries")
 
+    @property
+    def parsed_lines(self) -> str:
+        return self.path("parsed_lines")
+
     def read_service_metrics(self, spark: SparkSession) -> DataFrame:
         cols = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
         return read_output(spark, self.service_metrics, _with_batch(SERVICE_METRICS_SCHEMA), cols, self.fmt)
@@ -277,36 +305,62 @@ class IncrementalLogJob:
         append_rows(state_row, self.outputs.run_state, fmt=self.outputs.fmt)
 
     # -- steps -------------------------------------------------------------------------
-    def file_summaries(self, lines: DataFrame) -> DataFrame:
-        """Summaries of every file in ``lines``, computing them only for files not seen before.
-
-        Landed files are immutable (a resend lands under a new name), so a file is parsed
-        for its summary once, by the first run that sees it; later runs only read the
-        summary table.  Summaries are restricted to the files present in ``lines``.
+    def parse_new_files(self, lines: DataFrame, watermark: str) -> DataFrame:
+        """Parse the lines of files no earlier run has parsed, once, into the parsed-lines
+        table, and summarize them; return the parsed lines of every file in ``lines``.
+
+        Landed files are immutable (a resend lands under a new name), so each line is
+        parsed into a VARIANT once in its lifetime and later runs read the parsed table.
+        This run's parsed lines and summaries go to the partition of its ``batch_id``:
+        a retry of the same batch replaces them, and files parsed under this batch id
+        count as not yet parsed when it starts.
         """
-        path = self.outputs.file_summaries
-        known = read_output(self.spark, path, FILE_SUMMARY_SCHEMA, fmt=self.outputs.fmt).select("file_name").distinct()
-        new_lines = lines.join(known, "file_name", "left_anti")
-        append_rows(summarize_files(new_lines), path, fmt=self.outputs.fmt)
+        fmt = self.outputs.fmt
         files = lines.select("file_name").distinct()
-        return read_output(self.spark, path, FILE_SUMMARY_SCHEMA, fmt=self.outputs.fmt).join(files, "file_name", "left_semi")
+        done = (
+            read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=fmt)
+            .where(F.col("batch_id") != F.lit(watermark))
+            .select("file_name")
+            .distinct()
+        )
+        new_lines = non_blank_lines(lines).join(done, "file_name", "left_anti")
+        # Only JSON objects can hold log rows, so only they are kept, without the raw text.
+        parsed_new = (
+            new_lines.select("file_name", "line_no", "arrived_at", parse_document("line").alias("doc"))
+            .where(object_of("doc").isNotNull())
+            .withColumn("batch_id", F.lit(watermark))
+        )
+        write_batch(parsed_new, self.outputs.parsed_lines, fmt=fmt)
+        parsed = read_output(self.spark, self.outputs.parsed_lines, PARSED_SCHEMA, fmt=fmt)
+        fresh = parsed.where(F.col("batch_id") == F.lit(watermark)).select("file_name", object_of("doc").alias("_obj"))
+        write_batch(summarize_objects(fresh).withColumn("batch_id", F.lit(watermark)), self.outputs.file_summaries, fmt=fmt)
+        return parsed.join(files, "file_name", "left_semi")
+
+    def file_summaries(self, lines: DataFrame) -> DataFrame:
+        """Summaries of the files in ``lines`` (of those parsed so far)."""
+        files = lines.select("file_name").distinct()
+        summaries = read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=self.outputs.fmt)
+        return summaries.join(files, "file_name", "left_semi")
 
     def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, T.StructType]:
-        """Select the batch, parse it and write it to the staging table; return the staged rows.
+        """Select the batch and write it to the staging table; return the staged rows.
 
         The schema is the one all lines imply (from the file summaries).  Only files whose
-        latest valid time is after the watermark are parsed, since no other file holds a
-        row of the batch.
+        latest valid time is after the watermark are read for the batch, since no other
+        file holds a row of it; their lines come already parsed.
         """
+        parsed = self.parse_new_files(lines, watermark)
         summaries = self.file_summaries(lines)
         schema = schema_from_summaries(summaries)
         candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
-        batch_lines = lines.join(candidates.select("file_name"), "file_name", "left_semi")
-        parsed = parse_log_lines(batch_lines, schema, keep=("file_name", "line_no", "arrived_at"))
+        objects = parsed.join(candidates.select("file_name"), "file_name", "left_semi").select(
+            "file_name", "line_no", "arrived_at", object_of("doc").alias("_obj")
+        )
+        rows = fields_from_objects(objects, schema, keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
         if "timestamp" not in schema.fieldNames():
             # No line holds a time, so the batch filter below keeps no row.
-            parsed = parsed.withColumn("timestamp", F.lit(None).cast("string"))
-        batch = logs_since(parsed, watermark).withColumn("batch_id", F.lit(watermark))
+            rows = rows.withColumn("timestamp", F.lit(None).cast("string"))
+        batch = logs_since(rows, watermark).withColumn("batch_id", F.lit(watermark))
         write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt)
         staged_schema = _with_batch(T.StructType(batch.drop("batch_id").schema.fields))
         staged = read_output(self.spark, self.outputs.staging, staged_schema, fmt=self.outputs.fmt).where(
@@ -365,7 +419,7 @@ class IncrementalLogJob:
         if stop_after == "plan_metrics":
             return RunResult(w, total, "stopped", True, [], n_service, n_plan, w, "plan_metrics")
 
-        raw = staged.drop("batch_id", "file_name", "line_no", "arrived_at", "corrupt_line")
+        raw = staged.drop("batch_id", "file_name", "line_no", "arrived_at")
         catalog = column_catalog(
             {
                 "raw_logs": raw,

@@ -26,10 +26,21 @@ from logtally.schemas import LOG_FIELD_ORDER
 _BLANK_LINE = r"^\s*$"
 
 
+def parse_document(line: str | Column = "line") -> Column:
+    """The line parsed once into a VARIANT; NULL if it is not JSON."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.try_parse_json(line)
+
+
+def object_of(doc: str | Column) -> Column:
+    """A parsed document's top-level object as ``map<string, variant>``; NULL if it is not one."""
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    return F.try_variant_get(doc, "$", "map<string,variant>")
+
+
 def json_object(line: str | Column = "line") -> Column:
     """The line's top-level JSON object as ``map<string, variant>``; NULL if it is not one."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.try_variant_get(F.try_parse_json(line), "$", "map<string,variant>")
+    return object_of(parse_document(line))
 
 
 def non_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -96,23 +107,21 @@ FILE_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def summarize_files(lines: DataFrame, line_col: str = "line", time_key: str = "timestamp") -> DataFrame:
+def summarize_objects(objects: DataFrame, obj_col: str = "_obj", time_key: str = "timestamp") -> DataFrame:
     """Per landed file, what schema inference and batch selection need to know.
 
-    One row per (file, key) with the lines holding the key, its non-null values and its
-    non-integer values, plus one row per file with key NULL holding the parsed lines and
-    the file's latest valid log time.  Summaries of different files add up, so the schema
-    of any set of files is an aggregate of their summaries, and a file whose latest time
-    is not after a watermark holds no row of that batch.
+    ``objects`` holds ``file_name`` and the parsed object of each line (NULL for lines
+    that are not objects).  One row per (file, key) with the lines holding the key, its
+    non-null values and its non-integer values, plus one row per file with key NULL
+    holding the parsed lines and the file's latest valid log time.  Summaries of
+    different files add up, so the schema of any set of files is an aggregate of their
+    summaries, and a file whose latest time is not after a watermark holds no row of
+    that batch.
     """
     from logtally.functions.logtime import valid_log_time_text
 
-    obj = json_object(line_col)
-    parsed = (
-        non_blank_lines(lines, line_col)
-        .select("file_name", obj.alias("obj"))
-        .where(F.col("obj").isNotNull())
-    )
+    obj = F.col(obj_col)
+    parsed = objects.select("file_name", obj.alias("obj")).where(F.col("obj").isNotNull())
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("obj")[time_key].alias("value")))
     entries = parsed.select("file_name", F.inline(F.concat(marker, F.map_entries("obj"))))
     non_null = ~F.is_variant_null("value")
@@ -125,6 +134,12 @@ def summarize_files(lines: DataFrame, line_col: str = "line", time_key: str = "t
     )
 
 
+def summarize_files(lines: DataFrame, line_col: str = "line", time_key: str = "timestamp") -> DataFrame:
+    """:func:`summarize_objects` of landed lines, parsing them here."""
+    objects = non_blank_lines(lines, line_col).select("file_name", json_object(line_col).alias("_obj"))
+    return summarize_objects(objects, "_obj", time_key)
+
+
 def schema_from_summaries(summaries: DataFrame) -> T.StructType:
     """The schema all summarized files imply, by the same rules as :func:`infer_log_schema`."""
     rows = (
@@ -185,6 +200,23 @@ def _field_value(obj: Column, field: T.StructField, strict: bool) -> Column:
     return F.try_variant_get(value, "$", dtype.simpleString())
 
 
+def fields_from_objects(
+    objects: DataFrame,
+    schema: T.StructType,
+    keep: tuple[str, ...] = ("file_name", "line_no"),
+    strict: bool = False,
+    corrupt_col: str | None = "corrupt_line",
+    obj_col: str = "_obj",
+    line_col: str = "line",
+) -> DataFrame:
+    """Typed log columns from already parsed objects (see :func:`parse_log_lines`)."""
+    obj = F.col(obj_col)
+    carried = [c for c in keep if c in objects.columns]
+    fields = [_field_value(obj, f, strict).cast(f.dataType).alias(f.name) for f in schema.fields]
+    extra = [F.when(obj.isNull(), F.col(line_col)).alias(corrupt_col)] if corrupt_col else []
+    return objects.select(*carried, *fields, *extra)
+
+
 def parse_log_lines(
     lines: DataFrame,
     schema: T.StructType | None = None,
@@ -202,15 +234,9 @@ def parse_log_lines(
     """
     if schema is None:
         schema = infer_log_schema(lines, line_col)
-    obj = F.col("_obj")
     carried = [c for c in keep if c in lines.columns]
-    fields = [_field_value(obj, f, strict).cast(f.dataType).alias(f.name) for f in schema.fields]
-    extra = [F.when(obj.isNull(), F.col(line_col)).alias(corrupt_col)] if corrupt_col else []
-    return (
-        non_blank_lines(lines, line_col)
-        .select(*carried, F.col(line_col), json_object(line_col).alias("_obj"))
-        .select(*carried, *fields, *extra)
-    )
+    objects = non_blank_lines(lines, line_col).select(*carried, F.col(line_col), json_object(line_col).alias("_obj"))
+    return fields_from_objects(objects, schema, tuple(carried), strict, corrupt_col, "_obj", line_col)
 
 
 def corrupt_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
