@@ -11,7 +11,13 @@ from logtally.functions.aggregates import P95_ACCURACY
 from logtally.operators.metrics import service_metrics
 from logtally.operators.quality import null_counts
 from logtally.schemas import SERVICE_METRICS_SCHEMA
-from logtally.sources.jsonl import parse_log_lines
+from logtally.sources.jsonl import (
+    fields_from_objects,
+    json_object,
+    non_blank_lines,
+    schema_of_table,
+    schema_table_of_objects,
+)
 from logtally.sources.sinks import overwrite_table, read_output
 
 
@@ -31,15 +37,18 @@ def full_refresh(
     Unparseable lines count as rows whose fields are all NULL; blank lines give no row.
     Running twice leaves one copy of each output.
     """
-    # Parsed once and kept for the two outputs; a lost block is recomputed from the scan.
-    parsed = parse_log_lines(lines, keep=()).drop("corrupt_line").persist(StorageLevel.MEMORY_AND_DISK)
+    # Every line is parsed once; schema inference and both outputs read the kept objects,
+    # and a lost block is recomputed from the scan of the (unchanging) landed lines.
+    objects = non_blank_lines(lines).select(json_object("line").alias("_obj")).persist(StorageLevel.MEMORY_AND_DISK)
     profile_path = f"{output_root.rstrip('/')}/raw_profile"
     metrics_path = f"{output_root.rstrip('/')}/service_metrics"
     try:
+        schema = schema_of_table(schema_table_of_objects(objects))
+        parsed = fields_from_objects(objects, schema, keep=(), corrupt_col=None)
         overwrite_table(null_counts(parsed).coalesce(1), profile_path, fmt)
         overwrite_table(service_metrics(parsed, accuracy=accuracy), metrics_path, fmt)
     finally:
-        parsed.unpersist()
+        objects.unpersist()
     profile = spark.read.format(fmt).load(profile_path).first().asDict()
     return FullRefreshResult(profile, metrics_path, profile_path)
 

@@ -48,15 +48,13 @@ def non_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(F.col(line_col).isNotNull() & ~F.col(line_col).rlike(_BLANK_LINE))
 
 
-def _field_entries(lines: DataFrame, line_col: str) -> DataFrame:
-    """One row per key of each parsed line, plus one marker row (field NULL) per line."""
+def _field_entries(objects: DataFrame, obj_col: str) -> DataFrame:
+    """One row per key of each parsed object, plus one marker row (field NULL) per object."""
     marker = F.array(
         F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
     )
-    obj = json_object(line_col)
     return (
-        non_blank_lines(lines, line_col)
-        .select(obj.alias("obj"))
+        objects.select(F.col(obj_col).alias("obj"))
         .where(F.col("obj").isNotNull())
         .select(F.inline(F.concat(marker, F.map_entries("obj"))))
     )
@@ -69,7 +67,13 @@ def infer_schema_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (lines holding the key, even as null) and null_values (lines where it is absent or
     null).  Lines that do not parse add no keys.
     """
-    entries = _field_entries(lines, line_col)
+    objects = non_blank_lines(lines, line_col).select(json_object(line_col).alias("_obj"))
+    return schema_table_of_objects(objects)
+
+
+def schema_table_of_objects(objects: DataFrame, obj_col: str = "_obj") -> DataFrame:
+    """:func:`infer_schema_table` of already parsed objects."""
+    entries = _field_entries(objects, obj_col)
     non_null = ~F.is_variant_null("value")
     per_key = entries.groupBy(F.col("key").alias("field")).agg(
         F.count(F.lit(1)).alias("present_lines"),
@@ -165,7 +169,12 @@ def order_fields(names: list[str]) -> list[str]:
 
 def infer_log_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     """Infer a nullable StructType from all lines (one aggregate, schema-sized result)."""
-    rows = infer_schema_table(lines, line_col).select("field", "data_type").collect()
+    return schema_of_table(infer_schema_table(lines, line_col))
+
+
+def schema_of_table(schema_table: DataFrame) -> T.StructType:
+    """The StructType of an inferred schema table, fields in the usual log order."""
+    rows = schema_table.select("field", "data_type").collect()
     types = {r["field"]: r["data_type"] for r in rows}
     return T.StructType(
         [
