@@ -48,6 +48,7 @@ from logtally.operators.schema_check import schema_fields_literal, schema_summar
 from logtally.operators.watermark import job_watermark
 from logtally.schemas import (
     METRIC_DESCRIPTIONS,
+    with_batch_id,
     NULL_RATE_LIMIT,
     PLAN_METRICS_SCHEMA,
     RUN_STATE_SCHEMA,
@@ -133,11 +134,7 @@ CATALOG_SCHEMA = T.StructType(
 )
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + [BATCH])
-
-
-SUMMARY_SCHEMA = _with_batch(FILE_SUMMARY_SCHEMA)
+SUMMARY_SCHEMA = with_batch_id(FILE_SUMMARY_SCHEMA)
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -198,11 +195,11 @@ class JobOutputs:
 
     def read_service_metrics(self, spark: SparkSession) -> DataFrame:
         cols = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
-        return read_output(spark, self.service_metrics, _with_batch(SERVICE_METRICS_SCHEMA), cols, self.fmt)
+        return read_output(spark, self.service_metrics, with_batch_id(SERVICE_METRICS_SCHEMA), cols, self.fmt)
 
     def read_plan_metrics(self, spark: SparkSession) -> DataFrame:
         cols = ["batch_id"] + PLAN_METRICS_SCHEMA.fieldNames()
-        return read_output(spark, self.plan_metrics, _with_batch(PLAN_METRICS_SCHEMA), cols, self.fmt)
+        return read_output(spark, self.plan_metrics, with_batch_id(PLAN_METRICS_SCHEMA), cols, self.fmt)
 
     def read_quality_report(self, spark: SparkSession) -> DataFrame:
         return read_output(spark, self.quality_report, REPORT_SCHEMA, None, self.fmt)
@@ -362,7 +359,7 @@ class IncrementalLogJob:
             rows = rows.withColumn("timestamp", F.lit(None).cast("string"))
         batch = logs_since(rows, watermark).withColumn("batch_id", F.lit(watermark))
         write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt)
-        staged_schema = _with_batch(T.StructType(batch.drop("batch_id").schema.fields))
+        staged_schema = with_batch_id(T.StructType(batch.drop("batch_id").schema.fields))
         staged = read_output(self.spark, self.outputs.staging, staged_schema, fmt=self.outputs.fmt).where(
             F.col("batch_id") == F.lit(watermark)
         )

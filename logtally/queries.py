@@ -25,7 +25,7 @@ from logtally.plans.full_refresh import full_refresh as run_full_refresh
 from logtally.plans.full_refresh import read_refreshed_metrics
 from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
 from logtally.plans.workspace import fresh_output_dir
-from logtally.schemas import LOG_COLUMNS, METRIC_DESCRIPTIONS, SERVICE_METRICS_SCHEMA
+from logtally.schemas import EPOCH_WATERMARK, LOG_COLUMNS, METRIC_DESCRIPTIONS, SERVICE_METRICS_SCHEMA, with_batch_id
 from logtally.sources import jsonl
 from logtally.sources.contracts import contract_schema, select_contract
 from logtally.sources.sinks import overwrite_table, read_output, write_batch
@@ -261,19 +261,16 @@ def metrics_sink_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_append_batches(spark: SparkSession, root: str) -> DataFrame:
     """Two batches written by partition, the second twice; each batch appears once."""
-    from logtally.operators.filters import logs_until
-    from logtally.plans.incremental import SERVICE_METRICS_SCHEMA as SMS, _with_batch
-    from logtally.schemas import EPOCH_WATERMARK
-
     out = fresh_output_dir(spark, "service_metrics_batches")
     logs = _logs(spark, root)
-    first = metrics.service_metrics(logs_until(logs, SPLIT_WATERMARK)).withColumn("batch_id", F.lit(EPOCH_WATERMARK))
+    first = metrics.service_metrics(filters.logs_until(logs, SPLIT_WATERMARK)).withColumn("batch_id", F.lit(EPOCH_WATERMARK))
     second = metrics.service_metrics(filters.logs_since(logs, SPLIT_WATERMARK)).withColumn(
         "batch_id", F.lit(SPLIT_WATERMARK)
     )
     for batch in (first, second, second):
         write_batch(batch, out)
-    return read_output(spark, out, _with_batch(SMS), ["batch_id"] + SMS.fieldNames())
+    columns = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
+    return read_output(spark, out, with_batch_id(SERVICE_METRICS_SCHEMA), columns)
 
 
 # -- catalog -------------------------------------------------------------------------------

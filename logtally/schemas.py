@@ -121,3 +121,12 @@ RUN_STATE_SCHEMA = T.StructType(
         T.StructField("last_processed_timestamp", T.StringType(), True),
     ]
 )
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    """The schema with every field nullable and a trailing ``batch_id`` string, as batch
+    outputs are stored (partitioned by ``batch_id``)."""
+    return T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in schema.fields]
+        + [T.StructField("batch_id", T.StringType(), True)]
+    )
