@@ -118,19 +118,22 @@ def late_rows_report(lines: DataFrame, time_key: str = "timestamp") -> DataFrame
     watermark in force for a file is then the latest valid time among lines that arrived
     strictly earlier (the epoch if none).
 
-    Lines are parsed once into narrow ``(file, arrival, time)`` rows, which are
-    checkpointed to the shared checkpoint folder: both the per-arrival maximum and the
-    final count read them without parsing JSON again.  The prefix scan runs over one row
-    per arrival.
+    Lines are parsed once into narrow ``(file, arrival, time)`` rows, written as a
+    Parquet table in a fresh folder of the shared checkpoint folder (file and arrival
+    repeat on every line of a file and compress to almost nothing): both the per-arrival
+    maximum and the final count read it without parsing JSON again.  The prefix scan runs
+    over one row per arrival, checkpointed because it reads that table three times.
     """
-    from logtally.plans.workspace import shared_dir
+    from logtally.plans.workspace import fresh_output_dir
     from logtally.sources.jsonl import json_object
 
-    shared_dir(lines.sparkSession)
+    spark = lines.sparkSession
     line = F.col("line")
     blank = line.isNull() | line.rlike(r"^\s*$")
     t = valid_log_time_text(F.try_variant_get(json_object(line)[time_key], "$", "string"))
-    rows = lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t")).checkpoint()
+    narrow = fresh_output_dir(spark, "late_rows")
+    lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t")).write.parquet(narrow)
+    rows = spark.read.parquet(narrow)
     per_arrival = rows.groupBy("arrived_at").agg(F.max("_t").alias("_latest")).checkpoint()
     in_force = max_before(per_arrival, "arrived_at", "_latest").select(
         "arrived_at", F.coalesce(F.col("max_before"), F.lit(EPOCH_WATERMARK)).alias("_wm")
