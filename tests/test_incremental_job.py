@@ -236,3 +236,14 @@ def test_replay_recovers_after_a_diluted_failure(spark, env):
     assert [r.status for r in results] == statuses == ["succeeded", "failed_gate", "succeeded", "succeeded", "no_data"]
     got = {(r["batch_id"], r["service"]): r["total_logs"] for r in job.read_service_metrics().collect()}
     assert got == expected
+
+
+def test_empty_or_junk_landing_is_no_data(spark, env):
+    job = make_job(spark, env)
+    empty = spark.createDataFrame([], "file_name string, line_no bigint, arrived_at timestamp, line string")
+    assert job.run(empty).status == "no_data"
+    # Lines made up for the test: nothing in them is a JSON object with a time.
+    junk = lines_df(spark, [("j.jsonl", T0, ["", "   ", "Traceback (most recent call last): worker restarted", "[1, 2]"])])
+    result = job.run(junk)
+    assert (result.status, result.total_rows, result.next_watermark) == ("no_data", 0, "1970-01-01T00:00:00")
+    assert job.read_quality_report().count() == 0 and job.read_state().count() == 0
