@@ -45,8 +45,10 @@ from logtally.operators.filters import logs_since
 from logtally.operators.metrics import plan_metrics, service_metrics
 from logtally.operators.quality import PROFILE_COUNTS, quality_profile, quality_report
 from logtally.operators.schema_check import schema_fields_literal, schema_summary
+from logtally.functions.logtime import validate_watermark
 from logtally.operators.watermark import job_watermark
 from logtally.schemas import (
+    EPOCH_WATERMARK,
     METRIC_DESCRIPTIONS,
     with_batch_id,
     NULL_RATE_LIMIT,
@@ -288,10 +290,29 @@ class IncrementalLogJob:
     def start_watermark(self) -> str:
         return job_watermark(self.state(), self.job_name)
 
-    def _commit(self, started: dt.datetime, watermark: str) -> None:
-        next_id = self.state().agg(F.max("run_id")).first()[0]
+    def _read_state(self) -> tuple[str, int]:
+        """The job's start watermark (validated) and the highest run id so far, from one
+        aggregate over the run state."""
+        saved = (
+            (F.col("job_name") == F.lit(self.job_name))
+            & (F.col("status") == F.lit("succeeded"))
+            & F.col("last_processed_timestamp").isNotNull()
+        )
+        row = (
+            self.state()
+            .agg(
+                F.max("run_id").alias("last_id"),
+                F.max(F.when(saved, F.struct(F.col("run_id"), F.col("last_processed_timestamp")))).alias("best"),
+            )
+            .first()
+        )
+        best = row["best"]
+        watermark = best["last_processed_timestamp"] if best is not None else EPOCH_WATERMARK
+        return validate_watermark(watermark), int(row["last_id"] or 0)
+
+    def _commit(self, started: dt.datetime, watermark: str, last_run_id: int) -> None:
         row = (
-            (next_id or 0) + 1,
+            last_run_id + 1,
             self.job_name,
             started,
             dt.datetime.now(dt.timezone.utc),
@@ -371,7 +392,7 @@ class IncrementalLogJob:
         if stop_after is not None and stop_after not in STEPS:
             raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
         started = dt.datetime.now(dt.timezone.utc)
-        w = self.start_watermark()
+        w, last_run_id = self._read_state()
         staged, schema = self.stage(lines, w)
         profile_row = quality_profile(staged, time_col="timestamp").first().asDict()
         total = int(profile_row["total_rows"])
@@ -439,7 +460,7 @@ class IncrementalLogJob:
             return RunResult(w, total, "stopped", True, [], n_service, n_plan, w, "catalog")
 
         new_w = profile_row["max_timestamp"] or w
-        self._commit(started, new_w)
+        self._commit(started, new_w, last_run_id)
         return RunResult(w, total, "succeeded", True, [], n_service, n_plan, new_w)
 
     # -- outputs -------------------------------------------------------------------------
