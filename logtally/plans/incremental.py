@@ -371,7 +371,9 @@ class IncrementalLogJob:
         summaries = self.file_summaries(lines)
         schema = schema_from_summaries(summaries)
         candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
-        objects = parsed.join(candidates.select("file_name"), "file_name", "left_semi").select(
+        # Joining on the partition column too lets dynamic partition pruning read only the
+        # parsed partitions that hold candidate files, not the whole parsed history.
+        objects = parsed.join(candidates.select("file_name", "batch_id"), ["file_name", "batch_id"], "left_semi").select(
             "file_name", "line_no", "arrived_at", object_of("doc").alias("_obj")
         )
         rows = fields_from_objects(objects, schema, keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
