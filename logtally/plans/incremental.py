@@ -360,6 +360,17 @@ class IncrementalLogJob:
         summaries = read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=self.outputs.fmt)
         return summaries.join(files, "file_name", "left_semi")
 
+    def batch_objects(self, parsed: DataFrame, summaries: DataFrame, watermark: str) -> DataFrame:
+        """Parsed objects of the files whose latest valid time is after ``watermark``.
+
+        Joining on the partition column too lets dynamic partition pruning read only the
+        parsed partitions that hold candidate files, not the whole parsed history.
+        """
+        candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
+        return parsed.join(candidates.select("file_name", "batch_id"), ["file_name", "batch_id"], "left_semi").select(
+            "file_name", "line_no", "arrived_at", object_of("doc").alias("_obj")
+        )
+
     def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, T.StructType]:
         """Select the batch and write it to the staging table; return the staged rows.
 
@@ -370,12 +381,7 @@ class IncrementalLogJob:
         parsed = self.parse_new_files(lines, watermark)
         summaries = self.file_summaries(lines)
         schema = schema_from_summaries(summaries)
-        candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
-        # Joining on the partition column too lets dynamic partition pruning read only the
-        # parsed partitions that hold candidate files, not the whole parsed history.
-        objects = parsed.join(candidates.select("file_name", "batch_id"), ["file_name", "batch_id"], "left_semi").select(
-            "file_name", "line_no", "arrived_at", object_of("doc").alias("_obj")
-        )
+        objects = self.batch_objects(parsed, summaries, watermark)
         rows = fields_from_objects(objects, schema, keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
         if "timestamp" not in schema.fieldNames():
             # No line holds a time, so the batch filter below keeps no row.

@@ -44,3 +44,21 @@ def test_plan_metrics_aggregate_before_the_join(spark):
     assert join > 0
     # The log side is aggregated by user before it reaches the join.
     assert re.search(r"HashAggregate\(keys=\[user_id", text[join:])
+
+
+def test_batch_reads_only_partitions_with_candidate_files(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from logtally.plans.incremental import IncrementalLogJob, JobOutputs
+
+    root = data_dir("sf0.01")
+    lines = read_table(spark, root, "raw_log_lines")
+    job = IncrementalLogJob(
+        spark, JobOutputs(str(tmp_path)), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts")
+    )
+    job.run(lines.where(F.col("arrived_at") <= F.lit(dt.datetime(2026, 3, 6, 12))))
+    w = "2026-03-08T00:00:00"
+    objects = job.batch_objects(job.parse_new_files(lines, w), job.file_summaries(lines), w)
+    assert "dynamicpruningexpression(batch_id" in plan_text(objects)
