@@ -70,6 +70,10 @@ from logtally.sources.sinks import append_rows, read_output, write_batch
 
 STEPS = ["stage", "report", "service_metrics", "plan_metrics", "catalog", "commit"]
 
+# Up to this many newly landed files are named in a pushed-down file filter; more are
+# taken with a semi join.
+MAX_LISTED_FILES = 10_000
+
 BATCH = T.StructField("batch_id", T.StringType(), True)
 
 LINEAGE_SCHEMA = T.StructType(
@@ -341,7 +345,7 @@ class IncrementalLogJob:
             .select("file_name")
             .distinct()
         )
-        new_lines = non_blank_lines(lines).join(done, "file_name", "left_anti")
+        new_lines = non_blank_lines(self._lines_of_new_files(lines, done))
         # Only JSON objects can hold log rows, so only they are kept, without the raw text.
         parsed_new = (
             new_lines.select("file_name", "line_no", "arrived_at", parse_document("line").alias("doc"))
@@ -354,6 +358,21 @@ class IncrementalLogJob:
         write_batch(summarize_objects(fresh).withColumn("batch_id", F.lit(watermark)), self.outputs.file_summaries, fmt=fmt)
         return parsed.join(files, "file_name", "left_semi")
 
+    def _lines_of_new_files(self, lines: DataFrame, done: DataFrame) -> DataFrame:
+        """Lines of files not yet parsed.
+
+        New file names are found from the file-name column alone.  When there are at most
+        ``MAX_LISTED_FILES`` of them (the usual daily case) the lines are read with
+        ``file_name IN (...)``, which Parquet uses to skip row groups of older files, so
+        the raw text of the history is not read again; more (a backfill) are taken with a
+        semi join.
+        """
+        new_files = lines.select("file_name").distinct().join(done, "file_name", "left_anti")
+        listed = new_files.limit(MAX_LISTED_FILES + 1).collect()
+        if len(listed) <= MAX_LISTED_FILES:
+            return lines.where(F.col("file_name").isin([r["file_name"] for r in listed]))
+        return lines.join(new_files, "file_name", "left_semi")
+
     def file_summaries(self, lines: DataFrame) -> DataFrame:
         """Summaries of the files in ``lines`` (of those parsed so far)."""
         files = lines.select("file_name").distinct()

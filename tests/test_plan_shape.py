@@ -62,3 +62,19 @@ def test_batch_reads_only_partitions_with_candidate_files(spark, tmp_path):
     w = "2026-03-08T00:00:00"
     objects = job.batch_objects(job.parse_new_files(lines, w), job.file_summaries(lines), w)
     assert "dynamicpruningexpression(batch_id" in plan_text(objects)
+
+
+def test_new_files_are_read_by_a_pushed_file_filter(spark, tmp_path):
+    from logtally.plans.incremental import FILE_SUMMARY_SCHEMA, IncrementalLogJob, JobOutputs
+
+    root = data_dir("sf0.01")
+    lines = read_table(spark, root, "raw_log_lines")
+    job = IncrementalLogJob(
+        spark, JobOutputs(str(tmp_path)), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts")
+    )
+    done = spark.createDataFrame([("landing/none.jsonl",)], "file_name string")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job._lines_of_new_files(lines, done).explain(mode="formatted")
+    assert "PushedFilters: [In(file_name, [" in out.getvalue()
+    assert FILE_SUMMARY_SCHEMA.fieldNames()[0] == "file_name"
