@@ -410,8 +410,7 @@ def dataset_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics over every landed line, written with overwrite and read back."""
     out = fresh_output_dir(spark, "full_refresh")
-    lines = _lines(spark, root)
-    run_full_refresh(spark, lines, out)
-    result = run_full_refresh(spark, lines, out)
+    result = run_full_refresh(spark, _lines(spark, root), out)
     return read_refreshed_metrics(spark, result)
