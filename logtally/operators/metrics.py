@@ -43,6 +43,13 @@ def service_metrics(df: DataFrame, key: str = "service", accuracy: int = P95_ACC
     return keyed_latency_metrics(df, [key], accuracy).orderBy(F.desc("total_logs"), F.asc(key))
 
 
+def in_metric_order(df: DataFrame, key: str = "service") -> DataFrame:
+    """Metric rows in report order: by batch (when present), then total_logs descending,
+    then key.  Used on metric tables read back from storage, which keeps no order."""
+    batch = [F.asc("batch_id")] if "batch_id" in df.columns else []
+    return df.orderBy(*batch, F.desc("total_logs"), F.asc(key))
+
+
 def endpoint_stats(df: DataFrame, accuracy: int = P95_ACCURACY) -> DataFrame:
     """Service metrics keyed by endpoint; raw paths with query strings are their own groups."""
     return keyed_latency_metrics(df, ["endpoint"], accuracy)

@@ -256,7 +256,7 @@ def metrics_sink_overwrite(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_output_dir(spark, "service_metrics_overwrite")
     for _ in range(2):
         overwrite_table(metrics.service_metrics(_logs(spark, root)), out)
-    return read_output(spark, out, SERVICE_METRICS_SCHEMA)
+    return metrics.in_metric_order(read_output(spark, out, SERVICE_METRICS_SCHEMA))
 
 
 def metrics_append_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def metrics_append_batches(spark: SparkSession, root: str) -> DataFrame:
     for batch in (first, second, second):
         write_batch(batch, out)
     columns = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
-    return read_output(spark, out, with_batch_id(SERVICE_METRICS_SCHEMA), columns)
+    return metrics.in_metric_order(read_output(spark, out, with_batch_id(SERVICE_METRICS_SCHEMA), columns))
 
 
 # -- catalog -------------------------------------------------------------------------------
@@ -356,7 +356,7 @@ def _daily_job(spark: SparkSession, root: str, purpose: str, job_name: str = DAI
 def incremental_run(spark: SparkSession, root: str) -> DataFrame:
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
-    return job.read_service_metrics()
+    return metrics.in_metric_order(job.read_service_metrics())
 
 
 def incremental_run_status(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +375,7 @@ def incremental_run_retry(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     job.run(lines, stop_after="service_metrics")
     job.run(lines)
-    return job.read_service_metrics()
+    return metrics.in_metric_order(job.read_service_metrics())
 
 
 def incremental_run_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +388,7 @@ def incremental_run_sequence(spark: SparkSession, root: str) -> DataFrame:
         contract_id=GATE_CONTRACT_ID,
     )
     replay_arrivals(job, _lines(spark, root))
-    return job.read_service_metrics()
+    return metrics.in_metric_order(job.read_service_metrics())
 
 
 def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +400,7 @@ def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def batch_plan_metrics(spark: SparkSession, root: str) -> DataFrame:
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
-    return job.read_plan_metrics()
+    return metrics.in_metric_order(job.read_plan_metrics(), "plan")
 
 
 def dataset_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -413,4 +413,4 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Service metrics over every landed line, written with overwrite and read back."""
     out = fresh_output_dir(spark, "full_refresh")
     result = run_full_refresh(spark, _lines(spark, root), out)
-    return read_refreshed_metrics(spark, result)
+    return metrics.in_metric_order(read_refreshed_metrics(spark, result))
