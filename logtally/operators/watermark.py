@@ -118,11 +118,12 @@ def late_rows_report(lines: DataFrame, time_key: str = "timestamp") -> DataFrame
     watermark in force for a file is then the latest valid time among lines that arrived
     strictly earlier (the epoch if none).
 
-    Lines are parsed once into narrow ``(file, arrival, time)`` rows, written as a
-    Parquet table in a fresh folder of the shared checkpoint folder (file and arrival
-    repeat on every line of a file and compress to almost nothing): both the per-arrival
-    maximum and the final count read it without parsing JSON again.  The prefix scan runs
-    over one row per arrival, checkpointed because it reads that table three times.
+    Lines are parsed once and counted per ``(file, arrival, time)`` with map-side partial
+    aggregation.  Times are whole seconds, so even a file or arrival holding a large share
+    of all lines shrinks to at most one row per distinct second.  The counts are written as
+    a Parquet table in a fresh folder of the shared checkpoint folder and read twice: for
+    the per-arrival maximum and for the final sums.  The prefix scan runs over one row per
+    arrival.
     """
     from logtally.plans.workspace import fresh_output_dir
     from logtally.sources.jsonl import json_object
@@ -131,19 +132,27 @@ def late_rows_report(lines: DataFrame, time_key: str = "timestamp") -> DataFrame
     line = F.col("line")
     blank = line.isNull() | line.rlike(r"^\s*$")
     t = valid_log_time_text(F.try_variant_get(json_object(line)[time_key], "$", "string"))
-    narrow = fresh_output_dir(spark, "late_rows")
-    lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t")).write.parquet(narrow)
-    rows = spark.read.parquet(narrow)
-    per_arrival = rows.groupBy("arrived_at").agg(F.max("_t").alias("_latest")).checkpoint()
+    counted_at = fresh_output_dir(spark, "late_rows")
+    (
+        lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t"))
+        .groupBy("file_name", "arrived_at", "_t")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .write.parquet(counted_at)
+    )
+    per_time = spark.read.parquet(counted_at)
+    per_arrival = per_time.groupBy("arrived_at").agg(F.max("_t").alias("_latest")).checkpoint()
     in_force = max_before(per_arrival, "arrived_at", "_latest").select(
         "arrived_at", F.coalesce(F.col("max_before"), F.lit(EPOCH_WATERMARK)).alias("_wm")
     )
+    valid = F.col("_t").isNotNull()
     return (
-        rows.join(in_force, "arrived_at", "left")
+        per_time.join(in_force, "arrived_at", "left")
         .groupBy("file_name", "arrived_at")
         .agg(
-            F.count("_t").alias("rows"),
-            F.count_if(F.col("_t").isNotNull() & (F.col("_t") <= F.col("_wm"))).alias("late_rows"),
+            F.coalesce(F.sum(F.when(valid, F.col("_n"))), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(valid & (F.col("_t") <= F.col("_wm")), F.col("_n"))), F.lit(0))
+            .cast("long")
+            .alias("late_rows"),
         )
         .select("file_name", "arrived_at", "rows", "late_rows")
     )
