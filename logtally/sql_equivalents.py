@@ -617,3 +617,62 @@ WITH sm AS ({SERVICE_METRICS_SQL}), pm AS ({PLAN_METRICS_SQL})
 
 
 COLUMN_CATALOG_SQL = _catalog_sql()
+
+
+# The daily schedule replayed from empty state, one run per arrival time: a recursive
+# query carries the watermark from run to run; each run's schema is inferred from the
+# lines arrived so far and its gate decides whether the watermark moves.
+REPLAY_SERVICE_METRICS_SQL = f"""
+WITH RECURSIVE objects AS (
+  SELECT arrived_at, line FROM raw_log_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+), arrivals AS (
+  SELECT row_number() OVER (ORDER BY arrived_at) AS k, arrived_at FROM (SELECT DISTINCT arrived_at FROM raw_log_lines)
+), keyed AS (
+  SELECT arrived_at, unnest(json_keys(line)) AS key, line FROM objects
+), key_arrival AS (
+  SELECT arrived_at, key,
+         count_if(json_type(line, '$."' || key || '"') <> 'NULL') AS nn,
+         count_if(json_type(line, '$."' || key || '"') NOT IN ('NULL', 'BIGINT', 'UBIGINT')) AS ni
+  FROM keyed GROUP BY ALL
+), prefix_types AS (
+  SELECT a.k, ka.key, CASE WHEN sum(ka.nn) > 0 AND sum(ka.ni) = 0 THEN 'bigint' ELSE 'string' END AS t
+  FROM arrivals a JOIN key_arrival ka ON ka.arrived_at <= a.arrived_at GROUP BY a.k, ka.key
+), contract AS (
+  SELECT unnest(fields) AS f FROM schema_contracts WHERE contract_id = 1
+), schema_ok AS (
+  SELECT a.k, coalesce(bool_and(coalesce(p.t = c.f.type AND c.f.nullable, false)), true) AS ok
+  FROM arrivals a CROSS JOIN contract c LEFT JOIN prefix_types p ON p.k = a.k AND p.key = c.f.name
+  GROUP BY a.k
+), rows AS (
+  SELECT o.arrived_at, p.* FROM objects o, LATERAL (
+    SELECT json_extract_string(o.line, '$.timestamp') AS timestamp, json_extract_string(o.line, '$.service') AS service,
+           json_extract_string(o.line, '$.level') AS level,
+           TRY_CAST(json_extract(o.line, '$.response_time_ms') AS BIGINT) AS response_time_ms) p
+), valid_rows AS (SELECT * FROM rows WHERE {_VALID}),
+runs(k, w_before, w_after, passed) AS (
+  SELECT 0, '1970-01-01T00:00:00', '1970-01-01T00:00:00', false
+  UNION ALL
+  SELECT r.k + 1, r.w_after,
+         CASE WHEN r.g.n > 0 AND so.ok AND r.g.fails = 0 THEN r.g.latest ELSE r.w_after END,
+         r.g.n > 0 AND so.ok AND r.g.fails = 0
+  FROM (
+    SELECT r.*, a.arrived_at AS a_at, (
+      SELECT {{'n': count(*), 'latest': max(v.timestamp),
+              'fails': (count_if(v.service IS NULL) / greatest(count(*), 1) > 0.005)::INT
+                     + (count_if(v.response_time_ms IS NULL) / greatest(count(*), 1) > 0.005)::INT
+                     + (count_if(v.response_time_ms < 0) > 0)::INT + (count_if(v.response_time_ms > 10000) > 0)::INT
+                     + (count_if(v.level IS NOT NULL AND v.level NOT IN ('INFO', 'WARN', 'ERROR')) > 0)::INT}}
+      FROM valid_rows v WHERE v.arrived_at <= a.arrived_at AND v.timestamp > r.w_after) AS g
+    FROM runs r JOIN arrivals a ON a.k = r.k + 1
+  ) r JOIN schema_ok so ON so.k = r.k + 1
+)
+SELECT r.w_before AS batch_id, v.service,
+  count(*) AS total_logs,
+  avg(v.response_time_ms) AS avg_response_time_ms,
+  quantile_disc(v.response_time_ms, 0.95) AS p95_response_time_ms,
+  CAST(sum(CAST(v.level = 'ERROR' AS INTEGER)) AS BIGINT) AS error_count,
+  CAST(sum(CAST(v.level = 'ERROR' AS INTEGER)) AS DOUBLE) / count(*) AS error_rate
+FROM runs r JOIN arrivals a ON a.k = r.k JOIN valid_rows v ON v.arrived_at <= a.arrived_at AND v.timestamp > r.w_before
+WHERE r.passed AND v.service IS NOT NULL AND v.response_time_ms IS NOT NULL
+GROUP BY r.w_before, v.service
+"""
