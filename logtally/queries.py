@@ -59,51 +59,63 @@ def _contracts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- metrics over the log table -------------------------------------------------------
 def service_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-service volume, mean and p95 latency, error count and rate, in report order."""
     return metrics.service_metrics(_logs(spark, root))
 
 
 def plan_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-plan volume, mean latency and error figures of logs left-joined to the users."""
     return metrics.plan_metrics(_logs(spark, root), _users(spark, root))
 
 
 def latency_p95(spark: SparkSession, root: str) -> DataFrame:
+    """p95 latency and latency count per service; a NULL service is its own group."""
     return metrics.latency_p95(_logs(spark, root))
 
 
 def endpoint_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics keyed by endpoint."""
     return metrics.endpoint_stats(_logs(spark, root))
 
 
 def daily_service_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics per UTC day of the valid log time."""
     return metrics.daily_service_metrics(_logs(spark, root))
 
 
 def hourly_service_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics per UTC hour of the valid log time."""
     return metrics.hourly_service_metrics(_logs(spark, root))
 
 
 def level_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and share of all rows per level value."""
     return metrics.level_stats(_logs(spark, root))
 
 
 def status_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and share of all rows per HTTP status code."""
     return metrics.status_stats(_logs(spark, root))
 
 
 def service_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Uncleaned row count and mean latency per service."""
     return metrics.service_volume(_logs(spark, root))
 
 
 # -- row filters and extracts ----------------------------------------------------------
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows that have both a service and a latency."""
     return filters.drop_incomplete(_logs(spark, root))
 
 
 def logs_since(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows with a valid time after the split watermark."""
     return filters.logs_since(_logs(spark, root), SPLIT_WATERMARK)
 
 
 def service_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows of the extracted service, compared exactly."""
     return filters.service_logs(_logs(spark, root), EXTRACT_SERVICE)
 
 
@@ -115,10 +127,12 @@ def error_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's time text and its UTC instant, NULL when unparseable."""
     return _logs(spark, root).select("request_id", "timestamp", parse_log_time("timestamp").alias("event_time"))
 
 
 def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of rows whose time is NULL or unusable."""
     return quality.unparseable_timestamps(_logs(spark, root))
 
 
@@ -132,19 +146,23 @@ def inject_defects(spark: SparkSession, root: str) -> DataFrame:
 
 # -- users ---------------------------------------------------------------------------------
 def enrich_with_users(spark: SparkSession, root: str) -> DataFrame:
+    """Each log row with its user's plan (once per account row)."""
     return users.enrich_with_users(_logs(spark, root), _users(spark, root))
 
 
 def orphan_user_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows that get no plan: NULL user ids and users with no account."""
     return users.orphan_user_logs(_logs(spark, root), _users(spark, root))
 
 
 def duplicate_user_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """User ids with several account rows and whether their plans conflict."""
     return users.duplicate_user_accounts(_users(spark, root))
 
 
 # -- quality -------------------------------------------------------------------------------
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and NULL count per column of the log table."""
     return quality.null_counts(_logs(spark, root))
 
 
@@ -153,22 +171,27 @@ def _rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_required_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of service and latency."""
     return _rule_counts(spark, root).select("service_nulls", "response_time_ms_nulls")
 
 
 def dq_negative_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a negative latency."""
     return _rule_counts(spark, root).select("negative_response_time_count")
 
 
 def dq_excessive_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a latency above ten seconds."""
     return _rule_counts(spark, root).select("response_time_over_10s_count")
 
 
 def dq_invalid_level(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a level other than INFO, WARN or ERROR."""
     return _rule_counts(spark, root).select("invalid_level_count")
 
 
 def dq_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    """NULL rates of service and latency over all rows."""
     rates = quality.with_null_rates(_rule_counts(spark, root))
     return rates.select("total_rows", "service_null_rate", "response_time_ms_null_rate")
 
@@ -188,12 +211,14 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's verdict on the log table against contract 1."""
     logs = _logs(spark, root)
     report = quality.quality_report(quality.quality_profile(logs), _logs_schema_summary(spark, root, logs))
     return quality.gate_result(report)
 
 
 def daily_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's verdict per UTC day."""
     logs = _logs(spark, root)
     return quality.daily_quality_gate(logs, _logs_schema_summary(spark, root, logs))
 
@@ -207,20 +232,24 @@ def invalid_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_contract_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of the log table's schema against every contract."""
     logs = _logs(spark, root)
     return contract_diff(_contracts(spark, root), schema_fields_literal(logs.schema))
 
 
 # -- watermarks ----------------------------------------------------------------------------
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid log time."""
     return watermark.high_water_mark(_logs(spark, root))
 
 
 def batch_is_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Whether any row is newer than the last watermark of the week."""
     return watermark.batch_is_empty(_logs(spark, root), LAST_WATERMARK)
 
 
 def current_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's saved watermark and whether it is valid."""
     return watermark.current_watermarks(read_table(spark, root, "run_history"))
 
 
@@ -238,15 +267,18 @@ def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file, the rows a watermark-based run never processes."""
     return watermark.late_rows_report(_lines(spark, root))
 
 
 # -- metric history ------------------------------------------------------------------------
 def metric_history_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The appended metric history with crashed-run duplicates removed."""
     return history.dedup_metric_history(read_table(spark, root, "metric_history"))
 
 
 def metric_history_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """All-time per-service totals from the repaired history."""
     return history.rollup_metric_history(history.dedup_metric_history(read_table(spark, root, "metric_history")))
 
 
@@ -275,6 +307,7 @@ def metrics_append_batches(spark: SparkSession, root: str) -> DataFrame:
 
 # -- catalog -------------------------------------------------------------------------------
 def column_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Type, nullability, row and NULL counts and meaning of each column."""
     logs = _logs(spark, root)
     datasets = {
         "raw_logs": logs,
@@ -290,11 +323,13 @@ def _standard_schema(lines: DataFrame):
 
 
 def jsonl_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines parsed with the schema all lines imply; corrupt lines kept visible."""
     lines = _lines(spark, root)
     return jsonl.parse_log_lines(lines, _standard_schema(lines))
 
 
 def jsonl_ingest_declared(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines parsed with the v1 contract as the declared schema."""
     declared = contract_schema(_contracts(spark, root), version=BASE_CONTRACT_VERSION)
     return jsonl.parse_log_lines(_lines(spark, root), declared, strict=True, corrupt_col=None)
 
@@ -310,15 +345,18 @@ def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The schema landed lines imply, with key presence and NULL counts."""
     return jsonl.infer_schema_table(_lines(spark, root))
 
 
 def raw_schema_contract_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of the inferred raw schema against every contract."""
     inferred = schema_fields_from_table(jsonl.infer_schema_table(_lines(spark, root)))
     return contract_diff(_contracts(spark, root), inferred)
 
 
 def file_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file, contract fields it lacks and keys the contract lacks."""
     lines = _lines(spark, root)
     base = select_contract(_contracts(spark, root), version=BASE_CONTRACT_VERSION).select(
         F.transform("fields", lambda f: f["name"]).alias("contract_fields")
@@ -335,6 +373,7 @@ def file_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and NULL counts of the raw log read."""
     lines = _lines(spark, root)
     parsed = jsonl.parse_log_lines(lines, _standard_schema(lines), keep=()).drop("corrupt_line")
     return quality.null_counts(parsed)
@@ -354,17 +393,20 @@ def _daily_job(spark: SparkSession, root: str, purpose: str, job_name: str = DAI
 
 
 def incremental_run(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics written by one gated run of the daily job."""
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
     return metrics.in_metric_order(job.read_service_metrics())
 
 
 def incremental_run_status(spark: SparkSession, root: str) -> DataFrame:
+    """What one gated run of the daily job did, as one row."""
     job = _daily_job(spark, root, "incremental_run")
     return job.run(_lines(spark, root)).as_dataframe(spark)
 
 
 def incremental_first_run(spark: SparkSession, root: str) -> DataFrame:
+    """What the first run of a job without saved state does, as one row."""
     job = _daily_job(spark, root, "incremental_first_run", job_name=FRESH_JOB)
     return job.run(_lines(spark, root)).as_dataframe(spark)
 
@@ -379,6 +421,7 @@ def incremental_run_retry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_run_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Service metrics appended by the daily job replayed once per arrival."""
     job = IncrementalLogJob(
         spark,
         JobOutputs(fresh_output_dir(spark, "incremental_run_sequence")),
@@ -392,18 +435,21 @@ def incremental_run_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report the daily run writes for its batch."""
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
     return job.read_quality_report().drop("batch_id")
 
 
 def batch_plan_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Plan metrics the daily run writes for its batch."""
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
     return metrics.in_metric_order(job.read_plan_metrics(), "plan")
 
 
 def dataset_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage edges the daily run records, with rows read and written."""
     job = _daily_job(spark, root, "incremental_run")
     job.run(_lines(spark, root))
     return job.read_lineage()
