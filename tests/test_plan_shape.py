@@ -78,3 +78,40 @@ def test_new_files_are_read_by_a_pushed_file_filter(spark, tmp_path):
         job._lines_of_new_files(lines, done).explain(mode="formatted")
     assert "PushedFilters: [In(file_name, [" in out.getvalue()
     assert FILE_SUMMARY_SCHEMA.fieldNames()[0] == "file_name"
+
+
+def test_hot_user_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from logtally.operators.users import enrich_with_users
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Log rows made up for the test: user 1 sends a third of them.
+        logs = spark.range(30_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("user_id"),
+            F.col("id").cast("string").alias("request_id"),
+        )
+        users = spark.range(1, 1000).select(F.col("id").alias("user_id"), F.lit("free").alias("plan"))
+        joined = enrich_with_users(logs, users)
+        assert joined.count() == 30_000
+        joined.collect()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert "isSkew=true" in out.getvalue() or "skew=true" in out.getvalue()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
