@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.batches import bounded_slices, group_bounds, text_bytes, whole_groups
 from logtally.llm.components import connected_components
+from logtally.llm.groups import comparison_tasks, spanning_links
 from logtally.llm.shingles import mixed, shingle_sets
 from logtally.llm.storage import stored
 
@@ -203,41 +204,10 @@ def _similar_in_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterat
         yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
 
 
-def spanning_links(n: int, similar) -> np.ndarray:
-    """Links that connect all of ``n`` items that are connected over similar pairs.
-
-    ``similar(i, rest)`` tells which of the items ``rest`` are similar to item ``i``. Each item
-    is compared with those that nothing has reached yet, so that a group of copies costs one
-    comparison for each, and only unrelated items are compared in pairs.
-    """
-    rest, links = np.arange(n), []
-    while len(rest) > 1:
-        reached, rest = [rest[0]], rest[1:]
-        while reached and len(rest):
-            i = reached.pop()
-            hit = similar(i, rest)
-            if hit.any():
-                links.append(np.column_stack([np.full(np.count_nonzero(hit), i), rest[hit]]))
-                reached.extend(rest[hit])
-                rest = rest[~hit]
-    return np.concatenate(links) if links else np.zeros((0, 2), np.int64)
-
-
 def _confirmed_links(spark: SparkSession, documents: DataFrame, leaders: DataFrame, groups: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The links within the proposed groups that hold on the full sets.
-
-    A group of up to ``BLOCK_SHINGLES`` shingles is one comparison. A larger one is dealt into
-    blocks, and each pair of blocks is a comparison of its own, so that no task holds more.
-    """
-    members = leaders.select("doc_id", "n_shingles", "tokens").join(groups, leaders.doc_id == groups.node).drop("node")
-    blocks = members.groupBy("component").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = (
-        members.join(blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks"))), "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("doc_id", "tokens", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    )
+    """The links within the proposed groups that hold on the full sets."""
+    members = leaders.select("doc_id", "n_shingles", "tokens").join(groups, leaders.doc_id == groups.node)
+    dealt = comparison_tasks(members, "n_shingles", BLOCK_SHINGLES).select("doc_id", "tokens", "task")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     return (
         texts.join(dealt, "doc_id")
