@@ -73,8 +73,9 @@ def quality_measures(documents: DataFrame) -> DataFrame:
     )
     without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
     size = F.length(text)
-    spaces = (size - without(CHARACTER_CLASSES["space"])).cast("long")
-    classes = [(size - without(p)).cast("double") for name, p in CHARACTER_CLASSES.items() if name != "space"]
+    parts = parts.withColumn("_q_classes", F.array(*[(size - without(p)).cast("double") for p in CHARACTER_CLASSES.values()]))
+    spaces = F.get("_q_classes", F.lit(list(CHARACTER_CLASSES).index("space"))).cast("long")
+    rest = size - F.aggregate("_q_classes", F.lit(0.0), lambda a, x: a + x)
     all_common = sorted({w for ws in COMMON_WORDS.values() for w in ws})
     common = F.filter("_q_words", lambda w: F.length(w) <= max(map(len, all_common)))
     parts = parts.withColumn("_q_common", F.transform(common, F.lower))
@@ -86,7 +87,7 @@ def quality_measures(documents: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("_q_lines") - F.size(F.array_distinct("_q_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array(*classes, spaces.cast("double")).alias("classes"),
+        F.array_append("_q_classes", rest).alias("classes"),
         F.array(*[counts[w].cast("double") for w in all_common]).alias("commons"),
     )
 
@@ -136,7 +137,7 @@ def _references(measured: DataFrame) -> list[dict[str, list[float]]]:
     Each document counts alike, however long it is.
     """
     share = lambda name, i: F.avg(F.try_divide(F.get(name, F.lit(i)), F.aggregate(name, F.lit(0.0), lambda a, x: a + x)))
-    sizes = {"classes": len(CHARACTER_CLASSES), "commons": len({w for ws in COMMON_WORDS.values() for w in ws})}
+    sizes = {"classes": len(CHARACTER_CLASSES) + 1, "commons": len({w for ws in COMMON_WORDS.values() for w in ws})}
     rows = (
         measured.where(F.col("_q_lang").isin(*COMMON_WORDS))
         .groupBy("_q_lang")
