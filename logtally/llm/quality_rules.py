@@ -71,15 +71,9 @@ def quality_measures(documents: DataFrame) -> DataFrame:
         lambda a, x: F.struct((a["count"] + F.least(x - a["last"], F.lit(3).cast("long"))).alias("count"), x.alias("last")),
         lambda a: a["count"],
     )
-    without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
     size = F.length(text)
-    parts = parts.withColumn("_q_classes", F.array(*[(size - without(p)).cast("double") for p in CHARACTER_CLASSES.values()]))
-    spaces = F.get("_q_classes", F.lit(list(CHARACTER_CLASSES).index("space"))).cast("long")
-    rest = size - F.aggregate("_q_classes", F.lit(0.0), lambda a, x: a + x)
-    all_common = sorted({w for ws in COMMON_WORDS.values() for w in ws})
-    common = F.filter("_q_words", lambda w: F.length(w) <= max(map(len, all_common)))
-    parts = parts.withColumn("_q_common", F.transform(common, F.lower))
-    counts = {w: F.size("_q_common") - F.size(F.array_remove("_q_common", w)) for w in all_common}
+    classes = _class_sizes(text)
+    spaces = F.get(classes, F.lit(list(CHARACTER_CLASSES).index("space"))).cast("long")
     return parts.select(
         *documents.columns,
         n.cast("long").alias("n_words"),
@@ -87,11 +81,40 @@ def quality_measures(documents: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("_q_lines") - F.size(F.array_distinct("_q_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array_append("_q_classes", rest).alias("classes"),
-        F.array(*[counts[w].cast("double") for w in all_common]).alias("commons"),
+        _shares(classes).alias("classes"),
+        _shares(_common_counts(F.col("_q_words"))).alias("commons"),
     )
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _class_sizes(text: Column) -> Column:
+    """How many characters each class has, and the rest; each class is looked for in what is left."""
+    left = F.aggregate(
+        F.array(*map(F.lit, CHARACTER_CLASSES.values())),
+        F.struct(text.alias("text"), F.array().cast("array<int>").alias("sizes")),
+        lambda a, p: F.struct(F.regexp_replace(a["text"], p, F.lit("")).alias("text"), F.array_append(a["sizes"], F.length(a["text"])).alias("sizes")),
+        lambda a: F.array_append(a["sizes"], F.length(a["text"])),
+    )
+    return _bound(left, lambda sizes: F.transform(sizes, lambda n, i: (n - F.coalesce(F.get(sizes, i + 1), F.lit(0))).cast("double")))
+
+
+def _common_counts(words: Column) -> Column:
+    """How often each common word of any language occurs, in lower case or capitalized."""
+    known = sorted({w for ws in COMMON_WORDS.values() for w in ws})
+    common = F.transform(F.filter(words, lambda w: w.isin(*known, *[w.capitalize() for w in known])), F.lower)
+    return _bound(common, lambda found: F.transform(F.array(*map(F.lit, known)), lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("double")))
+
+
+def _shares(counts: Column) -> Column:
+    """Counts as shares of their sum; all 0 if that is 0."""
+    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
+    return _bound(counts, lambda xs: _bound(F.greatest(total(xs), F.lit(1.0)), lambda n: F.transform(xs, lambda x: x / n)))
+
+
 def quality_verdicts(
     spark: SparkSession,
     documents: DataFrame,
@@ -119,10 +142,14 @@ def quality_verdicts(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     near = F.lit(True)
     if references:
-        classes = F.least(*[_distance("classes", r["classes"]) for r in references], F.lit(2.0))
-        words = F.least(*[_distance("commons", r["commons"]) for r in references], F.lit(2.0))
-        near = (classes <= max_class_distance) & (words <= max_word_distance)
-        measured = measured.withColumn("class_distance", classes).withColumn("word_distance", words)
+        both = F.struct(
+            F.array_min(F.array(*[_distance("classes", r["classes"]) for r in references])).alias("classes"),
+            F.array_min(F.array(*[_distance("commons", r["commons"]) for r in references])).alias("words"),
+        )
+        near = _bound(both, lambda d: F.struct(((d["classes"] <= max_class_distance) & (d["words"] <= max_word_distance)).alias("near"), d.alias("distances")))
+        measured = measured.withColumn("_q_near", near)
+        measured = measured.withColumn("class_distance", F.col("_q_near.distances.classes")).withColumn("word_distance", F.col("_q_near.distances.words"))
+        near = F.col("_q_near.near")
     else:
         measured = measured.withColumn("class_distance", F.lit(None).cast("double")).withColumn("word_distance", F.lit(None).cast("double"))
     return measured.select(*columns, *MEASURES, failed.alias("base_failed"), (~failed & near).alias("kept"), "class_distance", "word_distance")
@@ -136,7 +163,7 @@ def _references(measured: DataFrame) -> list[dict[str, list[float]]]:
 
     Each document counts alike, however long it is.
     """
-    share = lambda name, i: F.avg(F.try_divide(F.get(name, F.lit(i)), F.aggregate(name, F.lit(0.0), lambda a, x: a + x)))
+    share = lambda name, i: F.avg(F.get(name, F.lit(i)))
     sizes = {"classes": len(CHARACTER_CLASSES) + 1, "commons": len({w for ws in COMMON_WORDS.values() for w in ws})}
     rows = (
         measured.where(F.col("_q_lang").isin(*COMMON_WORDS))
@@ -149,12 +176,8 @@ def _references(measured: DataFrame) -> list[dict[str, list[float]]]:
 
 
 def _distance(name: str, reference: list[float]) -> Column:
-    """The Jensen-Shannon distance (0 to 1) of a histogram from a distribution; 1 if it is empty."""
-    total = F.aggregate(name, F.lit(0.0), lambda a, x: a + x)
+    """The Jensen-Shannon distance (0 to 1) of a column of shares from a distribution; 1 if all are 0."""
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
-    terms = F.zip_with(
-        F.transform(name, lambda x: x / total),
-        F.array(*[F.lit(float(r)) for r in reference]),
-        lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2),
-    )
-    return F.when(total > 0, F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))).otherwise(1.0)
+    terms = F.zip_with(name, F.array(*[F.lit(float(r)) for r in reference]), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
+    distance = F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    return F.when(F.exists(name, lambda x: x > 0), distance).otherwise(1.0)
