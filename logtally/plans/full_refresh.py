@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.functions.aggregates import P95_ACCURACY
 from logtally.operators.metrics import service_metrics
 from logtally.operators.quality import null_counts
-from logtally.schemas import SERVICE_METRICS_SCHEMA
+from logtally.schemas import SERVICE_METRICS_SCHEMA, STANDARD_LOG_SCHEMA
 from logtally.sources.jsonl import (
     fields_from_objects,
     json_object,
     non_blank_lines,
-    schema_of_table,
-    schema_table_of_objects,
 )
 from logtally.sources.sinks import overwrite_table, read_output
 
@@ -31,20 +29,22 @@ class FullRefreshResult:
 def full_refresh(
     spark: SparkSession, lines: DataFrame, output_root: str, fmt: str = "parquet", accuracy: int = P95_ACCURACY
 ) -> FullRefreshResult:
-    """Parse every landed line (schema from all lines), profile the rows, compute service
-    metrics over all of them and replace the outputs.
+    """Parse every landed line, profile the rows, compute service metrics over all of them
+    and replace the outputs.
+
+    The standard log fields are read with their usual types: a missing key, and a latency
+    that is not a number, give NULL.
 
     Unparseable lines count as rows whose fields are all NULL; blank lines give no row.
     Running twice leaves one copy of each output.
     """
-    # Every line is parsed once; schema inference and both outputs read the kept objects,
+    # Every line is parsed once; both outputs read the kept objects,
     # and a lost block is recomputed from the scan of the (unchanging) landed lines.
     objects = non_blank_lines(lines).select(json_object("line").alias("_obj")).persist(StorageLevel.MEMORY_AND_DISK)
     profile_path = f"{output_root.rstrip('/')}/raw_profile"
     metrics_path = f"{output_root.rstrip('/')}/service_metrics"
     try:
-        schema = schema_of_table(schema_table_of_objects(objects))
-        parsed = fields_from_objects(objects, schema, keep=(), corrupt_col=None)
+        parsed = fields_from_objects(objects, STANDARD_LOG_SCHEMA, keep=(), corrupt_col=None)
         overwrite_table(null_counts(parsed).coalesce(1), profile_path, fmt)
         overwrite_table(service_metrics(parsed, accuracy=accuracy), metrics_path, fmt)
     finally:

@@ -55,6 +55,7 @@ from logtally.schemas import (
     PLAN_METRICS_SCHEMA,
     RUN_STATE_SCHEMA,
     SERVICE_METRICS_SCHEMA,
+    STANDARD_LOG_SCHEMA,
 )
 from logtally.sources.contracts import select_contract
 from logtally.sources.jsonl import (
@@ -68,6 +69,9 @@ from logtally.sources.jsonl import (
 )
 from logtally.sources.sinks import append_rows, read_output, write_batch
 
+# Fields that the gate, the metrics and the batch filter use, read as NULL where no line has them.
+GATE_FIELDS = ("timestamp", "service", "level", "response_time_ms", "user_id")
+
 STEPS = ["stage", "report", "service_metrics", "plan_metrics", "catalog", "commit"]
 
 # Up to this many newly landed files are named in a pushed-down file filter; more are
@@ -352,10 +356,10 @@ class IncrementalLogJob:
             .where(object_of("doc").isNotNull())
             .withColumn("batch_id", F.lit(watermark))
         )
-        write_batch(parsed_new, self.outputs.parsed_lines, fmt=fmt)
+        write_batch(parsed_new, self.outputs.parsed_lines, fmt=fmt, batch_id=watermark)
         parsed = read_output(self.spark, self.outputs.parsed_lines, PARSED_SCHEMA, fmt=fmt)
         fresh = parsed.where(F.col("batch_id") == F.lit(watermark)).select("file_name", object_of("doc").alias("_obj"))
-        write_batch(summarize_objects(fresh).withColumn("batch_id", F.lit(watermark)), self.outputs.file_summaries, fmt=fmt)
+        write_batch(summarize_objects(fresh).withColumn("batch_id", F.lit(watermark)), self.outputs.file_summaries, fmt=fmt, batch_id=watermark)
         return parsed.join(files, "file_name", "left_semi")
 
     def _lines_of_new_files(self, lines: DataFrame, done: DataFrame) -> DataFrame:
@@ -401,18 +405,33 @@ class IncrementalLogJob:
         summaries = self.file_summaries(lines)
         schema = schema_from_summaries(summaries)
         objects = self.batch_objects(parsed, summaries, watermark)
-        rows = fields_from_objects(objects, schema, keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
-        if "timestamp" not in schema.fieldNames():
-            # No line holds a time, so the batch filter below keeps no row.
-            rows = rows.withColumn("timestamp", F.lit(None).cast("string"))
+        # Other keys only matter to the schema check; as columns they could clash with these.
+        implied = {f.name: f for f in schema.fields if f.name != "timestamp"}
+        present = [implied.get(f.name, f) for f in STANDARD_LOG_SCHEMA.fields if f.name in GATE_FIELDS or f.name in schema.fieldNames()]
+        rows = fields_from_objects(objects, T.StructType(present), keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
         batch = logs_since(rows, watermark).withColumn("batch_id", F.lit(watermark))
-        write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt)
+        write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt, batch_id=watermark)
         staged_schema = with_batch_id(T.StructType(batch.drop("batch_id").schema.fields))
         staged = read_output(self.spark, self.outputs.staging, staged_schema, fmt=self.outputs.fmt).where(
             F.col("batch_id") == F.lit(watermark)
         )
         return staged, schema
 
+    def _clear_outputs(self, batch_id: str) -> None:
+        """Empty what a crashed or failed run wrote for a batch that has turned out to have no rows."""
+        out = self.outputs
+        written = {
+            out.quality_report: REPORT_SCHEMA,
+            out.service_metrics: with_batch_id(SERVICE_METRICS_SCHEMA),
+            out.plan_metrics: with_batch_id(PLAN_METRICS_SCHEMA),
+            out.column_catalog: CATALOG_SCHEMA,
+            out.lineage: LINEAGE_SCHEMA,
+        }
+        for path, schema in written.items():
+            rows = read_output(self.spark, path, schema, fmt=out.fmt).where(F.col("batch_id") == F.lit(batch_id))
+            if not rows.isEmpty():
+                write_batch(self.spark.createDataFrame([], schema), path, fmt=out.fmt, batch_id=batch_id)
+
     def run(self, lines: DataFrame, stop_after: str | None = None) -> RunResult:
         """Run the job once.  ``stop_after`` names a step after which to stop, for
         running part of the job (e.g. only staging and the report)."""
@@ -424,6 +443,7 @@ class IncrementalLogJob:
         profile_row = quality_profile(staged, time_col="timestamp").first().asDict()
         total = int(profile_row["total_rows"])
         if total == 0:
+            self._clear_outputs(w)
             return RunResult(w, 0, "no_data", True, [], 0, 0, w)
         if stop_after == "stage":
             return RunResult(w, total, "stopped", False, [], 0, 0, w, "stage")
@@ -435,7 +455,7 @@ class IncrementalLogJob:
             [tuple(profile_row[c] for c in counts)], T.StructType([T.StructField(c, T.LongType(), True) for c in counts])
         )
         report = quality_report(profile, summary, self.limit).withColumn("batch_id", F.lit(w))
-        write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt)
+        write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt, batch_id=w)
         verdict = (
             read_output(self.spark, self.outputs.quality_report, REPORT_SCHEMA, fmt=self.outputs.fmt)
             .where(F.col("batch_id") == F.lit(w))
@@ -451,14 +471,14 @@ class IncrementalLogJob:
             return RunResult(w, total, "stopped", True, [], 0, 0, w, "report")
 
         sm = service_metrics(staged, accuracy=self.accuracy).withColumn("batch_id", F.lit(w))
-        write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt)
+        write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt, batch_id=w)
         sm_written = self.read_service_metrics().where(F.col("batch_id") == F.lit(w))
         n_service = sm_written.count()
         if stop_after == "service_metrics":
             return RunResult(w, total, "stopped", True, [], n_service, 0, w, "service_metrics")
 
         pm = plan_metrics(staged, self.users).withColumn("batch_id", F.lit(w))
-        write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt)
+        write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt, batch_id=w)
         pm_written = self.read_plan_metrics().where(F.col("batch_id") == F.lit(w))
         n_plan = pm_written.count()
         if stop_after == "plan_metrics":
@@ -473,7 +493,7 @@ class IncrementalLogJob:
             },
             METRIC_DESCRIPTIONS,
         ).withColumn("batch_id", F.lit(w))
-        write_batch(catalog.coalesce(1), self.outputs.column_catalog, fmt=self.outputs.fmt)
+        write_batch(catalog.coalesce(1), self.outputs.column_catalog, fmt=self.outputs.fmt, batch_id=w)
         n_users = self.users.count()
         now = dt.datetime.now(dt.timezone.utc)
         fmt = self.outputs.fmt
@@ -482,7 +502,7 @@ class IncrementalLogJob:
             ("raw_logs", "plan_metrics", total, n_plan, version, self.input_path, self.outputs.plan_metrics, fmt, now, w),
             ("users", "plan_metrics", n_users, n_plan, version, "users", self.outputs.plan_metrics, fmt, now, w),
         ]
-        write_batch(self.spark.createDataFrame(edges, LINEAGE_SCHEMA).coalesce(1), self.outputs.lineage, fmt=fmt)
+        write_batch(self.spark.createDataFrame(edges, LINEAGE_SCHEMA).coalesce(1), self.outputs.lineage, fmt=fmt, batch_id=w)
         if stop_after == "catalog":
             return RunResult(w, total, "stopped", True, [], n_service, n_plan, w, "catalog")
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtally.functions.logtime import parse_log_time
 from logtally.operators import filters, history, metrics, quality, users, watermark
+from logtally.operators import plan_history, service_levels
 from logtally.operators.catalog import column_catalog as build_column_catalog
 from logtally.operators.schema_check import (
     schema_contract_diff as contract_diff,
@@ -25,7 +27,15 @@ from logtally.plans.full_refresh import full_refresh as run_full_refresh
 from logtally.plans.full_refresh import read_refreshed_metrics
 from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
 from logtally.plans.workspace import fresh_output_dir
-from logtally.schemas import EPOCH_WATERMARK, LOG_COLUMNS, METRIC_DESCRIPTIONS, SERVICE_METRICS_SCHEMA, with_batch_id
+from logtally.schemas import (
+    EPOCH_WATERMARK,
+    LOG_COLUMNS,
+    LOG_FIELD_ORDER,
+    METRIC_DESCRIPTIONS,
+    SERVICE_METRICS_SCHEMA,
+    STANDARD_LOG_SCHEMA,
+    with_batch_id,
+)
 from logtally.sources import jsonl
 from logtally.sources.contracts import contract_schema, select_contract
 from logtally.sources.sinks import overwrite_table, read_output, write_batch
@@ -39,6 +49,8 @@ GATE_CONTRACT_ID = 1
 DAILY_JOB = "log_metrics_daily"
 FRESH_JOB = "log_metrics_fresh"
 BASE_CONTRACT_VERSION = "v1"
+# Every standard field as text: whether a value is NULL does not depend on its type.
+RAW_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in LOG_FIELD_ORDER])
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +80,30 @@ def plan_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.plan_metrics(_logs(spark, root), _users(spark, root))
 
 
+def latency_slo_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Service hours against their objectives; the breached ones are also written as an alert list."""
+    hours = fresh_output_dir(spark, "latency_slo") + "/hours"
+    overwrite_table(service_levels.latency_slo_breaches(_logs(spark, root)), hours)
+    found = spark.read.parquet(hours)
+    overwrite_table(found.where("latency_breach OR error_rate_breach"), hours.replace("/hours", "/alerts"))
+    return found
+
+
+def error_signature_report(spark: SparkSession, root: str) -> DataFrame:
+    """Error logs grouped by what went wrong, with users hit and first and last time seen."""
+    return service_levels.error_signature_report(_logs(spark, root))
+
+
+def plan_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each plan change with the interval in which the plan was in force."""
+    return plan_history.plan_change_history(read_table(spark, root, "account_changes"))
+
+
+def plan_metrics_at_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Plan metrics that count each log row once, under its user's plan at that time."""
+    return plan_history.plan_metrics_at_event_time(_logs(spark, root), read_table(spark, root, "account_changes"))
+
+
 def latency_p95(spark: SparkSession, root: str) -> DataFrame:
     """p95 latency and latency count per service; a NULL service is its own group."""
     return metrics.latency_p95(_logs(spark, root))
@@ -338,10 +374,11 @@ def corrupt_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows and corrupt lines written side by side; the corrupt lines are returned."""
     lines = _lines(spark, root)
     out = fresh_output_dir(spark, "jsonl_ingest")
-    parsed = jsonl.parse_log_lines(lines, keep=("file_name", "line_no", "arrived_at"))
-    overwrite_table(parsed.where(F.col("corrupt_line").isNull()).drop("corrupt_line"), f"{out}/parsed")
-    overwrite_table(jsonl.corrupt_lines(lines), f"{out}/corrupt")
-    return spark.read.parquet(f"{out}/corrupt").select("file_name", "line_no", "arrived_at", "line")
+    parsed = jsonl.parse_log_lines(lines, STANDARD_LOG_SCHEMA, keep=("file_name", "line_no", "arrived_at"))
+    rows = parsed.withColumn("corrupt", F.col("corrupt_line").isNotNull())
+    rows.write.partitionBy("corrupt").parquet(out)
+    corrupt = spark.read.schema(rows.schema).parquet(out).where("corrupt")
+    return corrupt.select("file_name", "line_no", "arrived_at", F.col("corrupt_line").alias("line"))
 
 
 def raw_schema_inference(spark: SparkSession, root: str) -> DataFrame:
@@ -375,8 +412,7 @@ def file_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count and NULL counts of the raw log read."""
     lines = _lines(spark, root)
-    parsed = jsonl.parse_log_lines(lines, _standard_schema(lines), keep=()).drop("corrupt_line")
-    return quality.null_counts(parsed)
+    return quality.null_counts(jsonl.parse_log_lines(lines, RAW_TEXT_SCHEMA, keep=(), corrupt_col=None))
 
 
 # -- jobs ----------------------------------------------------------------------------------
@@ -437,7 +473,7 @@ def incremental_run_sequence(spark: SparkSession, root: str) -> DataFrame:
 def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The quality report the daily run writes for its batch."""
     job = _daily_job(spark, root, "incremental_run")
-    job.run(_lines(spark, root))
+    job.run(_lines(spark, root), stop_after="report")
     return job.read_quality_report().drop("batch_id")
 
 

@@ -33,6 +33,13 @@ LOG_FIELD_ORDER = [
     "message",
 ]
 
+# Types of those fields; the other ones are text.
+LOG_INTEGER_FIELDS = ("response_time_ms", "user_id", "status_code")
+
+STANDARD_LOG_SCHEMA = T.StructType(
+    [T.StructField(n, T.LongType() if n in LOG_INTEGER_FIELDS else T.StringType(), True) for n in LOG_FIELD_ORDER]
+)
+
 # Log levels the quality gate accepts; compared exactly, case and spaces included.
 VALID_LEVELS = ["INFO", "WARN", "ERROR"]
 
@@ -54,20 +61,20 @@ GATE_CHECKS = [
     "invalid_level_count",
 ]
 
-# Descriptions of the metric columns, recorded in the column catalog.
+# What the metric columns hold, recorded in the column catalog.
 METRIC_DESCRIPTIONS = {
     "service_metrics": {
-        "total_logs": "Count of logs per service",
-        "avg_response_time_ms": "Average response time per service",
-        "p95_response_time_ms": "95th percentile response time per service",
-        "error_count": "Number of ERROR logs per service",
-        "error_rate": "Error count divided by total logs per service",
+        "total_logs": "Rows that have both a service and a latency; repeats count",
+        "avg_response_time_ms": "Mean latency in milliseconds over those rows",
+        "p95_response_time_ms": "Observed latency near rank 95 % of those rows, within one rank in 10,000",
+        "error_count": "Rows whose level is exactly ERROR; NULL if no row has a level",
+        "error_rate": "error_count / total_logs; NULL where error_count is",
     },
     "plan_metrics": {
-        "total_logs": "Count of logs per user plan",
-        "avg_response_time_ms": "Average response time per user plan",
-        "error_count": "Number of ERROR logs per user plan",
-        "error_rate": "Error count divided by total logs per user plan",
+        "total_logs": "Log rows times the account rows that match their user; unmatched rows have a NULL plan",
+        "avg_response_time_ms": "Mean of the latencies that are not NULL, in milliseconds",
+        "error_count": "Rows whose level is exactly ERROR; NULL if no row has a level",
+        "error_rate": "error_count / total_logs; NULL where error_count is",
     },
 }
 

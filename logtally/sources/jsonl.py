@@ -5,7 +5,8 @@ type of every value.  That gives exact control over the rules a log reader needs
 
 * blank lines produce no row;
 * a line that is not one complete JSON object keeps its text in ``corrupt_line`` and
-  has every field NULL, so bad input stays visible instead of failing the read;
+  has every field NULL, so bad input stays visible instead of failing the read; text
+  after the object, a second object and an object that repeats a key are such lines;
 * an absent key and a JSON ``null`` both read as NULL;
 * with an inferred schema a key is ``bigint`` when all its non-null values are integers
   and ``string`` otherwise (non-string values keep their JSON text);
@@ -26,16 +27,21 @@ from logtally.schemas import LOG_FIELD_ORDER
 _BLANK_LINE = r"^\s*$"
 
 
+# Stands after a line's only value when it is parsed; the parser itself ignores what follows a value.
+_LINE_END = "end of line 5f0c2d6e"
+
+
 def parse_document(line: str | Column = "line") -> Column:
-    """The line parsed once into a VARIANT; NULL if it is not JSON."""
+    """The line parsed once into a VARIANT: an array of its value and a mark for its end."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(line)
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]')))
 
 
 def object_of(doc: str | Column) -> Column:
-    """A parsed document's top-level object as ``map<string, variant>``; NULL if it is not one."""
+    """The object of a parsed line as ``map<string, variant>``; NULL if the line is not just one."""
     doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.try_variant_get(doc, "$", "map<string,variant>")
+    whole = F.try_variant_get(doc, "$[1]", "string") == F.lit(_LINE_END)
+    return F.when(whole, F.try_variant_get(doc, "$[0]", "map<string,variant>"))
 
 
 def json_object(line: str | Column = "line") -> Column:
@@ -185,12 +191,13 @@ def schema_of_table(schema_table: DataFrame) -> T.StructType:
 
 
 def with_standard_fields(schema: T.StructType) -> T.StructType:
-    """The schema plus any standard log field it lacks (as a nullable string), so every
-    report over parsed lines has the same columns whatever keys the lines happened to hold."""
-    present = set(schema.fieldNames())
-    extra = [T.StructField(n, T.StringType(), True) for n in LOG_FIELD_ORDER if n not in present]
-    fields = {f.name: f for f in list(schema.fields) + extra}
-    return T.StructType([fields[n] for n in order_fields(list(fields))])
+    """The standard log fields with the types they have in ``schema``, text where it lacks them.
+
+    Every report over parsed lines so has the same columns, whatever keys the lines happened
+    to hold.  The time is always text.
+    """
+    types = {f.name: f.dataType for f in schema.fields if f.name != "timestamp"}
+    return T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in LOG_FIELD_ORDER])
 
 
 def _field_value(obj: Column, field: T.StructField, strict: bool) -> Column:

@@ -1,13 +1,14 @@
 """Output tables that are safe to rewrite.
 
 * :func:`overwrite_table` replaces a table completely (full refresh).
-* :func:`write_batch` replaces only the partitions of the batches it writes
-  (``partitionBy`` plus dynamic partition overwrite), so a retried batch replaces its
-  own rows instead of duplicating them, and readers prune to the batches they need.
+* :func:`write_batch` replaces the partition of one named batch, also with no rows at
+  all, or else the partitions of the batches it holds rows of.  A retried batch so
+  replaces its own rows instead of duplicating them, and readers prune to the batches
+  they need.
 * :func:`append_rows` appends, for logs such as run state and lineage whose rows are
   never rewritten.
 
-``fmt`` is passed to Spark unchanged; ``delta`` works wherever that connector is installed.
+``fmt`` is the name of one of Spark's file formats.
 """
 
 from __future__ import annotations
@@ -20,8 +21,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def write_batch(df: DataFrame, path: str, partition_col: str = "batch_id", fmt: str = "parquet") -> None:
-    """Write rows partitioned by ``partition_col``, replacing only the partitions present."""
+def write_batch(
+    df: DataFrame, path: str, partition_col: str = "batch_id", fmt: str = "parquet", batch_id: str | None = None
+) -> None:
+    """Write rows partitioned by ``partition_col``, replacing what their batches held.
+
+    With ``batch_id`` (a log time) all rows are of that batch, and having none empties it.
+    """
+    if batch_id is not None:
+        folder = f"{path.rstrip('/')}/{partition_col}={batch_id.replace(':', '%3A')}"
+        df.drop(partition_col).write.format(fmt).mode("overwrite").save(folder)
+        return
     (
         df.write.format(fmt)
         .mode("overwrite")

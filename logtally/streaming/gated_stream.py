@@ -1,13 +1,14 @@
 """The gated run as a stream over a landing folder of JSON-lines files.
 
-Each micro-batch is a group of newly landed files (``files_per_batch`` of them, in
-landing order: the file source orders files by modification time, i.e. by arrival).
+A batch is all files that landed at one time (their modification time), however many there
+are.  A micro-batch holds every file landed since the last one and works through its
+arrivals in order.
 Lines are parsed with the declared contract schema, rows without a valid log time are
-dropped, and the row and NULL-rate rules of the quality gate are applied to the
-micro-batch.  A passing micro-batch writes its quality report, service metrics and plan
-metrics, all partitioned by ``batch_id`` (its arrival time as ``yyyy-MM-dd'T'HH:mm:ss``)
-with dynamic partition overwrite.  A failing micro-batch writes its report and raises,
-which stops the stream *before* Spark commits that micro-batch.
+dropped, and the row and NULL-rate rules of the quality gate are applied to the batch.
+A passing batch writes its quality report, service metrics and plan metrics, all
+partitioned by ``batch_id`` (its arrival time as ``yyyy-MM-dd'T'HH:mm:ss``).  A failing
+batch writes its report and raises, which stops the stream *before* Spark commits the
+micro-batch.
 
 Progress lives in the checkpoint folder, so a restart resumes after the last committed
 micro-batch; a micro-batch that was running when the stream stopped (or failed the gate)
@@ -35,6 +36,9 @@ from logtally.schemas import NULL_RATE_LIMIT
 from logtally.sources.jsonl import parse_log_lines
 from logtally.sources.sinks import write_batch
 
+# Older files than this would be skipped, so it is longer than any time can differ.
+MAX_FILE_AGE = "100000000d"
+
 GATE_FAILURE = "QUALITY_GATE_FAILED"
 
 
@@ -57,7 +61,6 @@ class GatedLogStream:
         users: DataFrame,
         declared_schema: T.StructType,
         checkpoint_dir: str,
-        files_per_batch: int = 1,
         null_rate_limit: float = NULL_RATE_LIMIT,
         accuracy: int = P95_ACCURACY,
     ):
@@ -67,48 +70,49 @@ class GatedLogStream:
         self.users = users.select("user_id", "plan")
         self.schema = declared_schema
         self.checkpoint_dir = checkpoint_dir
-        self.files_per_batch = files_per_batch
         self.limit = null_rate_limit
         self.accuracy = accuracy
 
     def source(self) -> DataFrame:
         return (
             self.spark.readStream.format("text")
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", MAX_FILE_AGE)
             .load(self.landing_dir)
             .select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"))
         )
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
-        first = lines.agg(F.min(F.unix_timestamp("arrived_at")).alias("arrival")).first()
-        if first is None or first["arrival"] is None:
-            return
-        batch_id = dt.datetime.fromtimestamp(first["arrival"], dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-        parsed = parse_log_lines(lines, self.schema, keep=(), strict=True, corrupt_col=None)
-        # The micro-batch is parsed once and read by the gate and both metrics; a lost
+        timed = lines.withColumn("arrival", F.unix_timestamp("arrived_at"))
+        parsed = parse_log_lines(timed, self.schema, keep=("arrival",), strict=True, corrupt_col=None)
+        # The micro-batch is parsed once and read for each arrival's gate and metrics; a lost
         # block is recomputed from the micro-batch's files.
         rows = parsed.where(is_valid_log_time("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = ["total_rows", *PROFILE_COUNTS]
-            profile = quality_profile(rows).select(*counts).first()
-            report = with_gate(
-                self.spark.createDataFrame([tuple(profile)], ", ".join(f"{c} bigint" for c in counts)),
-                self.limit,
-                schema_ok=F.lit(True),
-            ).withColumn("batch_id", F.lit(batch_id))
-            write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt)
-            verdict = report.select("quality_passed", "failed_checks").first()
-            if not verdict["quality_passed"]:
-                raise GateFailed(f"{GATE_FAILURE} batch {batch_id}: {list(verdict['failed_checks'])}")
-            tag = F.lit(batch_id)
-            sm = service_metrics(rows, accuracy=self.accuracy).withColumn("batch_id", tag)
-            write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt)
-            pm = plan_metrics(rows, self.users).withColumn("batch_id", tag)
-            write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt)
+            # One value for each time at which files landed.
+            for (arrival,) in timed.select("arrival").distinct().orderBy("arrival").collect():
+                self._process_arrival(rows.where(F.col("arrival") == arrival).drop("arrival"), arrival)
         finally:
             rows.unpersist()
 
+    def _process_arrival(self, rows: DataFrame, arrival: int) -> None:
+        batch_id = dt.datetime.fromtimestamp(arrival, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+        counts = ["total_rows", *PROFILE_COUNTS]
+        profile = quality_profile(rows).select(*counts).first()
+        report = with_gate(
+            self.spark.createDataFrame([tuple(profile)], ", ".join(f"{c} bigint" for c in counts)),
+            self.limit,
+            schema_ok=F.lit(True),
+        ).withColumn("batch_id", F.lit(batch_id))
+        write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt, batch_id=batch_id)
+        verdict = report.select("quality_passed", "failed_checks").first()
+        if not verdict["quality_passed"]:
+            raise GateFailed(f"{GATE_FAILURE} batch {batch_id}: {list(verdict['failed_checks'])}")
+        tag = F.lit(batch_id)
+        sm = service_metrics(rows, accuracy=self.accuracy).withColumn("batch_id", tag)
+        write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt, batch_id=batch_id)
+        pm = plan_metrics(rows, self.users).withColumn("batch_id", tag)
+        write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt, batch_id=batch_id)
+
     def run_available(self) -> StreamOutcome:
         """Process every file landed so far, one micro-batch at a time, then stop.
 

@@ -67,3 +67,14 @@ def test_stream_stops_on_failed_gate_and_restarts(spark):
     reports = {r["batch_id"]: r["quality_passed"] for r in reader.read_quality_report(spark).collect()}
     assert reports == {"2026-03-03T01:00:00": True, "2026-03-03T02:00:00": True, "2026-03-03T03:00:00": False}
     assert {r["batch_id"] for r in reader.read_plan_metrics(spark).collect()} == {"2026-03-03T01:00:00", "2026-03-03T02:00:00"}
+
+
+def test_all_files_of_one_arrival_are_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="logtally-stream-")
+    stream, reader = make(spark, base)
+    for k, name in enumerate(["a.jsonl", "b.jsonl", "c.jsonl"]):
+        land(f"{base}/landing", name, dt.datetime(2026, 3, 3, 1), rows(k + 1, 3))
+    land(f"{base}/landing", "old.jsonl", dt.datetime(1999, 3, 3, 1), rows(5, 2))
+    assert not stream.run_available().stopped_by_gate
+    got = sorted((r["batch_id"], r["total_logs"]) for r in reader.read_service_metrics(spark).collect())
+    assert got == [("1999-03-03T01:00:00", 2), ("2026-03-03T01:00:00", 9)]
