@@ -8,6 +8,7 @@ found by binary search over the sorted keys of all mergeable pairs, until no pai
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -23,6 +24,8 @@ from logtally.llm.batches import bounded_slices
 #: Words remembered by a Python worker; beyond that it starts a new table.
 REMEMBERED_WORDS = 400_000
 _NO_RANK = np.iinfo(np.int64).max
+#: Latin letters, then any ASCII punctuation.
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 
 
 class WordEncoder:
@@ -52,29 +55,64 @@ class WordEncoder:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-        self.known: dict[str, tuple[bytes, str]] = {"": (b"", "")}
+        #: The ids of each word, and of each run of letters once it is normalized.
+        self.known: dict[str, bytes] = {"": b""}
+        self.runs: dict[str, bytes] = {}
+        self.letters = self._spelled_letters()
 
     def lookup(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all of them in the table ``known`` afterwards."""
         words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": (b"", "")}
+            self.known, self.runs = {"": b""}, {}
         known = self.known
         self._learn([w for w in set().union(*words) if w not in known])
         return words
 
+    def decoded(self, ids: bytes) -> str:
+        """The tokens of ``ids`` joined by spaces."""
+        return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
+
+    def _spelled_letters(self) -> dict[int, str]:
+        """What each Latin letter becomes; nothing if a run of them is not always one piece."""
+        letters = [chr(c) for c in range(256) if _LATIN_WORD.fullmatch(chr(c))]
+        spelled = ["".join(p for p, _ in self._cut(c)[0]) for c in letters]
+        whole = [p for p, _ in self._cut("".join(letters))[0]]
+        return {ord(c): s for c, s in zip(letters, spelled)} if whole == ["".join(spelled)] else {}
+
     def _learn(self, words: list[str]) -> None:
+        """Add ``words`` to the table.
+
+        Many differ only in capitals and in the punctuation after them, so the run of letters
+        and the punctuation are looked up apart.
+        """
+        latin = list(filter(None, map(_LATIN_WORD.fullmatch, words))) if self.letters else []
+        tails = {m[2] for m in latin}.difference(self.known)
+        self._learn_whole([*tails, *set(words).difference([m[0] for m in latin])])
+        if not latin:
+            return
+        runs = " ".join([m[1] for m in latin]).translate(self.letters).split(" ")
+        new = list(set(runs).difference(self.runs))
+        for k in range(0, len(new), 20_000):
+            part = new[k : k + 20_000]
+            ids, piece = self._merged_pieces(part)
+            self._keep(self.runs, part, ids, np.searchsorted(piece, np.arange(len(part) + 1)).tolist())
+        for m, run in zip(latin, runs):
+            self.known[m[0]] = self.runs[run] + self.known[m[2]]
+
+    def _learn_whole(self, words: list[str]) -> None:
         plain = [w for w in words if not any(s in w for s in self.special)]
         if len(plain) < len(words):
             for word in set(words).difference(plain):
-                self._keep([word], np.array(self.library.encode(word, add_special_tokens=False).ids, np.int64), [0, None])
+                ids = self.library.encode(word, add_special_tokens=False).ids
+                self._keep(self.known, [word], np.array(ids, np.int64), [0, len(ids)])
         for k in range(0, len(plain), 20_000):
-            self._keep(plain[k : k + 20_000], *self._merged_words(plain[k : k + 20_000]))
+            self._keep(self.known, plain[k : k + 20_000], *self._merged_words(plain[k : k + 20_000]))
 
-    def _keep(self, words: list[str], ids: np.ndarray, bounds: list[int]) -> None:
-        flat, names = ids.astype("<u4").tobytes(), self.names[ids].tolist()
-        for word, a, b in zip(words, bounds[:-1], bounds[1:]):
-            self.known[word] = (flat[4 * a : b and 4 * b], " ".join(names[a:b]))
+    @staticmethod
+    def _keep(table: dict[str, bytes], words: list[str], ids: np.ndarray, bounds: list[int]) -> None:
+        flat = ids.astype("<u4").tobytes()
+        table.update(zip(words, [flat[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:])]))
 
     def _merged_words(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
         """The ids of all words, and where each word's begin."""
@@ -85,15 +123,17 @@ class WordEncoder:
             owner = np.repeat(np.arange(len(words)), [len(ps) for ps in cut])
         else:
             owner = np.searchsorted(starts, [at for _, (at, _) in pieces], "right") - 1
-        texts = [p for p, _ in pieces]
-        sizes = np.array([len(t) for t in texts], np.int64)
-        symbols = np.array(list(map(self.vocabulary.__getitem__, "".join(texts))), np.int64)
-        lasts = np.cumsum(sizes) - 1
-        if self.suffix:
-            symbols[lasts] = [self.vocabulary[t[-1] + self.suffix] for t in texts]
-        ids, piece = self._merge(symbols, np.repeat(np.arange(len(texts)), sizes))
+        ids, piece = self._merged_pieces([p for p, _ in pieces])
         return ids, np.searchsorted(owner[piece], np.arange(len(words) + 1)).tolist()
 
+    def _merged_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, with the piece that each belongs to."""
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        symbols = np.array(list(map(self.vocabulary.__getitem__, "".join(pieces))), np.int64)
+        if self.suffix:
+            symbols[np.cumsum(sizes) - 1] = [self.vocabulary[p[-1] + self.suffix] for p in pieces]
+        return self._merge(symbols, np.repeat(np.arange(len(pieces)), sizes))
+
     def _cut(self, text: str) -> tuple[list[tuple[str, tuple[int, int]]], np.ndarray]:
         """The pieces of a text, and where its words begin once it is normalized."""
         normal = self.library.normalizer.normalize_str(text) if self.library.normalizer else text
@@ -171,9 +211,8 @@ def _encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Ite
     for batch in bounded_slices(batches, "text"):
         ids, decoded = [], []
         for words in encoder.lookup([t or "" for t in batch.column("text").to_pylist()]):
-            found = list(map(encoder.known.__getitem__, words))
-            ids.append(b"".join([f[0] for f in found]))
-            decoded.append(" ".join([f[1] for f in found if f[0]]))
+            ids.append(b"".join(map(encoder.known.__getitem__, words)))
+            decoded.append(encoder.decoded(ids[-1]))
         yield batch.column("doc_id"), ids, decoded
 
 

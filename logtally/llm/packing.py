@@ -129,8 +129,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int,
     for batch in bounded_slices(batches, "text"):
         rows = []
         for doc_id, words in zip(batch.column("doc_id").to_pylist(), encoder.lookup([t or "" for t in batch.column("text").to_pylist()])):
-            known = encoder.known
-            ids = b"".join([known[w][0] for w in words]) + end
+            ids = b"".join(map(encoder.known.__getitem__, words)) + end
             total = len(ids) // 4
             for start in range(0, total, capacity):
                 piece = ids[4 * start : 4 * (start + capacity)]
