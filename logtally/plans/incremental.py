@@ -7,13 +7,13 @@ watermark.  Steps, in order:
 
 1. **start watermark**: the last succeeded run of this job with a saved value (the
    epoch if none), validated;
-2. **stage**: parse the lines of newly landed files once into the parsed-lines table
-   (JSON objects as VARIANT) and summarize each new file (its keys' types and latest
-   valid time).  The schema all lines imply, which the contract check needs, is an
-   aggregate of the summaries.  The rows with a valid time strictly after the watermark
-   are read from the parsed table, only for files whose latest time is after it, and
-   written to a staging table.  Every later step reads this snapshot, so the batch cannot
-   change between steps, and no landed line is parsed twice;
+2. **stage**: parse the lines of every file that may hold rows of the batch, once, into
+   the staging table, and summarize each of these files (its keys' types and latest valid
+   time).  A file that an earlier batch has read holds none once its latest time is not
+   after the watermark.  The schema all lines imply, which the contract check needs, is an
+   aggregate of the summaries.  The batch is the staged rows with a valid time strictly
+   after the watermark; every later step reads them, so the batch cannot change between
+   steps;
 3. **profile**: one aggregate gives the gate's counts and the batch's latest valid time;
    an empty batch ends the run with nothing written;
 4. **report**: the quality report is written for every non-empty batch, pass or fail; a
@@ -35,6 +35,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,11 +45,12 @@ from logtally.operators.catalog import column_catalog
 from logtally.operators.filters import logs_since
 from logtally.operators.metrics import plan_metrics, service_metrics
 from logtally.operators.quality import PROFILE_COUNTS, quality_profile, quality_report
-from logtally.operators.schema_check import schema_fields_literal, schema_summary
+from logtally.operators.schema_check import schema_fields_from_table, schema_summary
 from logtally.functions.logtime import validate_watermark
 from logtally.operators.watermark import job_watermark
 from logtally.schemas import (
     EPOCH_WATERMARK,
+    LOG_FIELD_ORDER,
     METRIC_DESCRIPTIONS,
     with_batch_id,
     NULL_RATE_LIMIT,
@@ -60,12 +62,11 @@ from logtally.schemas import (
 from logtally.sources.contracts import select_contract
 from logtally.sources.jsonl import (
     FILE_SUMMARY_SCHEMA,
-    fields_from_objects,
-    non_blank_lines,
-    object_of,
-    parse_document,
-    schema_from_summaries,
-    summarize_objects,
+    SNAPSHOT_SCHEMA,
+    schema_of_table,
+    schema_table_of_summaries,
+    snapshot_of_lines,
+    summarize_files,
 )
 from logtally.sources.sinks import append_rows, read_output, write_batch
 
@@ -74,10 +75,6 @@ GATE_FIELDS = ("timestamp", "service", "level", "response_time_ms", "user_id")
 
 STEPS = ["stage", "report", "service_metrics", "plan_metrics", "catalog", "commit"]
 
-# Up to this many newly landed files are named in a pushed-down file filter; more are
-# taken with a semi join.
-MAX_LISTED_FILES = 10_000
-
 BATCH = T.StructField("batch_id", T.StringType(), True)
 
 LINEAGE_SCHEMA = T.StructType(
@@ -146,15 +143,7 @@ CATALOG_SCHEMA = T.StructType(
 
 SUMMARY_SCHEMA = with_batch_id(FILE_SUMMARY_SCHEMA)
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("line_no", T.LongType(), True),
-        T.StructField("arrived_at", T.TimestampType(), True),
-        T.StructField("doc", T.VariantType(), True),
-        BATCH,
-    ]
-)
+STAGED_SCHEMA = with_batch_id(SNAPSHOT_SCHEMA)
 
 
 @dataclass
@@ -199,10 +188,6 @@ class JobOutputs:
     def file_summaries(self) -> str:
         return self.path("file_summaries")
 
-    @property
-    def parsed_lines(self) -> str:
-        return self.path("parsed_lines")
-
     def read_service_metrics(self, spark: SparkSession) -> DataFrame:
         cols = ["batch_id"] + SERVICE_METRICS_SCHEMA.fieldNames()
         return read_output(spark, self.service_metrics, with_batch_id(SERVICE_METRICS_SCHEMA), cols, self.fmt)
@@ -331,91 +316,53 @@ class IncrementalLogJob:
         append_rows(state_row, self.outputs.run_state, fmt=self.outputs.fmt)
 
     # -- steps -------------------------------------------------------------------------
-    def parse_new_files(self, lines: DataFrame, watermark: str) -> DataFrame:
-        """Parse the lines of files no earlier run has parsed, once, into the parsed-lines
-        table, and summarize them; return the parsed lines of every file in ``lines``.
-
-        Landed files are immutable (a resend lands under a new name), so each line is
-        parsed into a VARIANT once in its lifetime and later runs read the parsed table.
-        This run's parsed lines and summaries go to the partition of its ``batch_id``:
-        a retry of the same batch replaces them, and files parsed under this batch id
-        count as not yet parsed when it starts.
+    def unread_lines(self, lines: DataFrame, landed: DataFrame, watermark: str) -> DataFrame:
+        """Lines of the files that may hold rows after ``watermark``.
+
+        These are all but the files that an earlier batch has summarized and whose latest
+        time is not after it.  Landed files are immutable (a resend lands under a new name).
+        ``landed`` has each file's name and arrival; the earliest arrival of an unread file
+        bounds the scan, so Parquet skips the text of older files.
         """
-        fmt = self.outputs.fmt
-        files = lines.select("file_name").distinct()
+        latest = F.col("latest_time")
         done = (
-            read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=fmt)
-            .where(F.col("batch_id") != F.lit(watermark))
+            self._summaries()
+            .where((F.col("batch_id") != F.lit(watermark)) & F.col("key").isNull())
+            .where(latest.isNull() | (latest <= F.lit(watermark)))
             .select("file_name")
             .distinct()
         )
-        new_lines = non_blank_lines(self._lines_of_new_files(lines, done))
-        # Only JSON objects can hold log rows, so only they are kept, without the raw text.
-        parsed_new = (
-            new_lines.select("file_name", "line_no", "arrived_at", parse_document("line").alias("doc"))
-            .where(object_of("doc").isNotNull())
-            .withColumn("batch_id", F.lit(watermark))
-        )
-        write_batch(parsed_new, self.outputs.parsed_lines, fmt=fmt, batch_id=watermark)
-        parsed = read_output(self.spark, self.outputs.parsed_lines, PARSED_SCHEMA, fmt=fmt)
-        fresh = parsed.where(F.col("batch_id") == F.lit(watermark)).select("file_name", object_of("doc").alias("_obj"))
-        write_batch(summarize_objects(fresh).withColumn("batch_id", F.lit(watermark)), self.outputs.file_summaries, fmt=fmt, batch_id=watermark)
-        return parsed.join(files, "file_name", "left_semi")
-
-    def _lines_of_new_files(self, lines: DataFrame, done: DataFrame) -> DataFrame:
-        """Lines of files not yet parsed.
-
-        New file names are found from the file-name column alone.  When there are at most
-        ``MAX_LISTED_FILES`` of them (the usual daily case) the lines are read with
-        ``file_name IN (...)``, which Parquet uses to skip row groups of older files, so
-        the raw text of the history is not read again; more (a backfill) are taken with a
-        semi join.
-        """
-        new_files = lines.select("file_name").distinct().join(done, "file_name", "left_anti")
-        listed = new_files.limit(MAX_LISTED_FILES + 1).collect()
-        if len(listed) <= MAX_LISTED_FILES:
-            return lines.where(F.col("file_name").isin([r["file_name"] for r in listed]))
-        return lines.join(new_files, "file_name", "left_semi")
-
-    def file_summaries(self, lines: DataFrame) -> DataFrame:
-        """Summaries of the files in ``lines`` (of those parsed so far)."""
-        files = lines.select("file_name").distinct()
-        summaries = read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=self.outputs.fmt)
-        return summaries.join(files, "file_name", "left_semi")
-
-    def batch_objects(self, parsed: DataFrame, summaries: DataFrame, watermark: str) -> DataFrame:
-        """Parsed objects of the files whose latest valid time is after ``watermark``.
-
-        Joining on the partition column too lets dynamic partition pruning read only the
-        parsed partitions that hold candidate files, not the whole parsed history.
-        """
-        candidates = summaries.where(F.col("key").isNull() & (F.col("latest_time") > F.lit(watermark)))
-        return parsed.join(candidates.select("file_name", "batch_id"), ["file_name", "batch_id"], "left_semi").select(
-            "file_name", "line_no", "arrived_at", object_of("doc").alias("_obj")
-        )
-
-    def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, T.StructType]:
-        """Select the batch and write it to the staging table; return the staged rows.
-
-        The schema is the one all lines imply (from the file summaries).  Only files whose
-        latest valid time is after the watermark are read for the batch, since no other
-        file holds a row of it; their lines come already parsed.
-        """
-        parsed = self.parse_new_files(lines, watermark)
-        summaries = self.file_summaries(lines)
-        schema = schema_from_summaries(summaries)
-        objects = self.batch_objects(parsed, summaries, watermark)
-        # Other keys only matter to the schema check; as columns they could clash with these.
-        implied = {f.name: f for f in schema.fields if f.name != "timestamp"}
-        present = [implied.get(f.name, f) for f in STANDARD_LOG_SCHEMA.fields if f.name in GATE_FIELDS or f.name in schema.fieldNames()]
-        rows = fields_from_objects(objects, T.StructType(present), keep=("file_name", "line_no", "arrived_at"), corrupt_col=None)
-        batch = logs_since(rows, watermark).withColumn("batch_id", F.lit(watermark))
-        write_batch(batch, self.outputs.staging, fmt=self.outputs.fmt, batch_id=watermark)
-        staged_schema = with_batch_id(T.StructType(batch.drop("batch_id").schema.fields))
-        staged = read_output(self.spark, self.outputs.staging, staged_schema, fmt=self.outputs.fmt).where(
-            F.col("batch_id") == F.lit(watermark)
+        since = landed.join(done, "file_name", "left_anti").agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+        arrived = F.col("arrived_at")
+        recent = arrived.isNull() if since is None else arrived.isNull() | (arrived >= F.timestamp_micros(F.lit(since)))
+        return lines.where(recent).join(done, "file_name", "left_anti")
+
+    def _summaries(self) -> DataFrame:
+        return read_output(self.spark, self.outputs.file_summaries, SUMMARY_SCHEMA, fmt=self.outputs.fmt)
+
+    def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, DataFrame]:
+        """Write the lines that may belong to the batch to the staging table, parsed; return
+        the batch's rows and the schema that all ``lines`` imply, one row per key."""
+        fmt, this_batch = self.outputs.fmt, F.col("batch_id") == F.lit(watermark)
+        landed = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(snapshot_of_lines(self.unread_lines(lines, landed, watermark)), self.outputs.staging, fmt=fmt, batch_id=watermark)
+            staged = read_output(self.spark, self.outputs.staging, STAGED_SCHEMA, fmt=fmt).where(this_batch)
+            write_batch(summarize_files(staged), self.outputs.file_summaries, fmt=fmt, batch_id=watermark)
+            schema = schema_table_of_summaries(self._summaries().join(landed, "file_name", "left_semi"))
+            # Other keys only matter to the schema check; as columns they could clash with these.
+            implied = {f.name: f for f in schema_of_table(schema.where(F.col("field").isin(LOG_FIELD_ORDER))).fields}
+        finally:
+            landed.unpersist()
+        fields = [implied.get(f.name, f) for f in STANDARD_LOG_SCHEMA.fields if f.name in GATE_FIELDS or f.name in implied]
+        rows = logs_since(staged, watermark).select(
+            "file_name",
+            "line_no",
+            "arrived_at",
+            *[F.col(f.name) if f.name == "timestamp" else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields],
+            "batch_id",
         )
-        return staged, schema
+        return rows, schema
 
     def _clear_outputs(self, batch_id: str) -> None:
         """Empty what a crashed or failed run wrote for a batch that has turned out to have no rows."""
@@ -449,7 +396,7 @@ class IncrementalLogJob:
             return RunResult(w, total, "stopped", False, [], 0, 0, w, "stage")
 
         contract = select_contract(self.contracts, self.contract_id)
-        summary = schema_summary(contract, schema_fields_literal(schema))
+        summary = schema_summary(contract, schema_fields_from_table(schema))
         counts = ["total_rows", *PROFILE_COUNTS]
         profile = self.spark.createDataFrame(
             [tuple(profile_row[c] for c in counts)], T.StructType([T.StructField(c, T.LongType(), True) for c in counts])

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.functions.logtime import valid_log_time_text
 from logtally.schemas import LOG_FIELD_ORDER
 
 _BLANK_LINE = r"^\s*$"
@@ -117,53 +118,77 @@ FILE_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def summarize_objects(objects: DataFrame, obj_col: str = "_obj", time_key: str = "timestamp") -> DataFrame:
-    """Per landed file, what schema inference and batch selection need to know.
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("arrived_at", T.TimestampType(), True),
+        *[T.StructField(name, T.StringType(), True) for name in LOG_FIELD_ORDER],
+        T.StructField(
+            "keys",
+            T.ArrayType(T.StructType([T.StructField("key", T.StringType(), True), T.StructField("integer", T.BooleanType(), True)])),
+            True,
+        ),
+    ]
+)
+
+
+def snapshot_of_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Each landed line parsed once, in columns that do not depend on what the lines hold.
 
-    ``objects`` holds ``file_name`` and the parsed object of each line (NULL for lines
-    that are not objects).  One row per (file, key) with the lines holding the key, its
-    non-null values and its non-integer values, plus one row per file with key NULL
-    holding the parsed lines and the file's latest valid log time.  Summaries of
-    different files add up, so the schema of any set of files is an aggregate of their
-    summaries, and a file whose latest time is not after a watermark holds no row of
-    that batch.
+    The known log fields are text.  ``keys`` lists every key of the line's object and whether
+    its value is an integer (NULL for a null value); it is NULL if the line is not an object.
+    Blank lines are kept too, so that every file with a line is known to have been read.
     """
-    from logtally.functions.logtime import valid_log_time_text
+    obj = F.col("_obj")
 
-    obj = F.col(obj_col)
-    parsed = objects.select("file_name", obj.alias("obj")).where(F.col("obj").isNotNull())
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("obj")[time_key].alias("value")))
-    entries = parsed.select("file_name", F.inline(F.concat(marker, F.map_entries("obj"))))
-    non_null = ~F.is_variant_null("value")
-    is_marker = F.col("key").isNull()
-    return entries.groupBy("file_name", "key").agg(
-        F.count(F.lit(1)).alias("present_lines"),
-        F.count_if(~is_marker & non_null).alias("non_null"),
-        F.count_if(~is_marker & non_null & (F.schema_of_variant("value") != F.lit("BIGINT"))).alias("non_integer"),
-        F.max(F.when(is_marker, valid_log_time_text(F.try_variant_get("value", "$", "string")))).alias("latest_time"),
+    def entry(e: Column) -> Column:
+        integer = F.when(~F.is_variant_null(e["value"]), F.schema_of_variant(e["value"]) == F.lit("BIGINT"))
+        return F.struct(e["key"].alias("key"), integer.alias("integer"))
+
+    return (
+        lines.select("file_name", "line_no", "arrived_at", json_object(line_col).alias("_obj"))
+        .select(
+            "file_name",
+            "line_no",
+            "arrived_at",
+            *[F.try_variant_get(obj[name], "$", "string").alias(name) for name in LOG_FIELD_ORDER],
+            F.transform(F.map_entries(obj), entry).alias("keys"),
+        )
     )
 
 
-def summarize_files(lines: DataFrame, line_col: str = "line", time_key: str = "timestamp") -> DataFrame:
-    """:func:`summarize_objects` of landed lines, parsing them here."""
-    objects = non_blank_lines(lines, line_col).select("file_name", json_object(line_col).alias("_obj"))
-    return summarize_objects(objects, "_obj", time_key)
+def summarize_files(snapshot: DataFrame) -> DataFrame:
+    """Per landed file, what schema inference and batch selection need to know.
+
+    One row per (file, key) with the lines holding the key, its non-null values and its
+    non-integer values, plus one row per file with key NULL holding the parsed lines and
+    the file's latest valid log time.  Summaries of different files add up, so the schema
+    of any set of files is an aggregate of their summaries, and a file whose latest time is
+    not after a watermark holds no row of that batch.
+    """
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("boolean").alias("integer")))
+    keys = F.coalesce(F.concat(marker, F.col("keys")), marker)
+    entries = snapshot.select(
+        "file_name", F.col("keys").isNotNull().alias("parsed"), valid_log_time_text("timestamp").alias("time"), F.inline(keys)
+    )
+    return entries.groupBy("file_name", "key").agg(
+        F.count_if("parsed").alias("present_lines"),
+        F.count("integer").alias("non_null"),
+        F.count_if(~F.col("integer")).alias("non_integer"),
+        F.max(F.when(F.col("key").isNull(), F.col("time"))).alias("latest_time"),
+    )
 
 
-def schema_from_summaries(summaries: DataFrame) -> T.StructType:
-    """The schema all summarized files imply, by the same rules as :func:`infer_log_schema`."""
-    rows = (
+def schema_table_of_summaries(summaries: DataFrame) -> DataFrame:
+    """The schema all summarized files imply, by the same rules as :func:`infer_schema_table`:
+    one row per key with field, data_type and nullable."""
+    integers = (F.sum("non_null") > 0) & (F.sum("non_integer") == 0)
+    return (
         summaries.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.sum("non_null").alias("non_null"), F.sum("non_integer").alias("non_integer"))
-        .collect()
-    )
-    types = {r["key"]: "bigint" if r["non_null"] > 0 and r["non_integer"] == 0 else "string" for r in rows}
-    return T.StructType(
-        [
-            T.StructField(name, T.LongType() if types[name] == "bigint" else T.StringType(), True)
-            for name in order_fields(list(types))
-        ]
+        .groupBy(F.col("key").alias("field"))
+        .agg(F.when(integers, F.lit("bigint")).otherwise(F.lit("string")).alias("data_type"))
+        .withColumn("nullable", F.lit(True))
     )
 
 

@@ -238,6 +238,29 @@ def test_replay_recovers_after_a_diluted_failure(spark, env):
     assert got == expected
 
 
+def test_unusual_keys_stay_extra_fields(spark, env):
+    job = make_job(spark, env)
+    # Keys made up for the test: some clash with columns, and many occur once.
+    odd = {"Level": 1, "file_name": "x", "line_no": 2, "http.method": "GET", "keys": None, "batch_id": "b"}
+    many = [json.dumps(json.loads(t) | odd | {f"id-{i}-{k}": k for k in range(1000)}) for i, t in enumerate(day(1, 20))]
+    result = job.run(lines_df(spark, [("a.jsonl", T0, many)]))
+    assert (result.status, result.total_rows) == ("succeeded", 20)
+    extra = job.read_quality_report().first()["extra_fields"]
+    assert len(extra) == 20_000 + len(odd) and set(odd) < set(extra)
+    columns = {r["column_name"] for r in job.read_catalog().where("dataset = 'raw_logs'").collect()}
+    assert columns == {n for n, _ in CONTRACT_FIELDS}
+
+
+def test_a_watermark_set_back_reads_earlier_files_again(spark, env):
+    job = make_job(spark, env)
+    files = lines_df(spark, [("a.jsonl", T0, day(1, 5))])
+    assert job.run(files).status == "succeeded"
+    row = (99, "log_metrics_daily", T0, T0, "succeeded", "2024-01-01T00:00:01")
+    spark.createDataFrame([row], RUN_STATE_SCHEMA).write.mode("append").parquet(job.outputs.run_state)
+    again = job.run(files)
+    assert (again.batch_id, again.total_rows) == ("2024-01-01T00:00:01", 3)
+
+
 def test_empty_or_junk_landing_is_no_data(spark, env):
     job = make_job(spark, env)
     empty = spark.createDataFrame([], "file_name string, line_no bigint, arrived_at timestamp, line string")

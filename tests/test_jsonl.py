@@ -159,7 +159,8 @@ def test_landed_lines_match_brute_force(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_file_summaries_add_up_to_the_inferred_schema(spark, folder):
     lines = read_table(spark, data_dir(folder), "raw_log_lines")
-    assert jsonl.schema_from_summaries(jsonl.summarize_files(lines)) == jsonl.infer_log_schema(lines)
+    summaries = jsonl.summarize_files(jsonl.snapshot_of_lines(lines))
+    assert jsonl.schema_of_table(jsonl.schema_table_of_summaries(summaries)) == jsonl.infer_log_schema(lines)
 
 
 def test_file_reader_keeps_malformed_lines(spark, tmp_path):

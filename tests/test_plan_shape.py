@@ -46,38 +46,26 @@ def test_plan_metrics_aggregate_before_the_join(spark):
     assert re.search(r"HashAggregate\(keys=\[user_id", text[join:])
 
 
-def test_batch_reads_only_partitions_with_candidate_files(spark, tmp_path):
+def test_later_runs_read_only_the_text_of_recent_files(spark, tmp_path):
     import datetime as dt
-
-    from pyspark.sql import functions as F
+    import json
 
     from logtally.plans.incremental import IncrementalLogJob, JobOutputs
 
+    # Log lines made up for the test; the second file holds no record at all.
+    record = lambda day: json.dumps({"timestamp": f"2026-03-0{day}T00:00:00", "service": "media", "level": "INFO", "response_time_ms": 5, "user_id": 1, "request_id": "r"})
+    rows = [("a", 1, dt.datetime(2026, 3, 2), record(1)), ("blank", 1, dt.datetime(2026, 3, 2), " "), ("b", 1, dt.datetime(2026, 3, 4), record(3))]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, arrived_at timestamp, line string").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
     root = data_dir("sf0.01")
-    lines = read_table(spark, root, "raw_log_lines")
-    job = IncrementalLogJob(
-        spark, JobOutputs(str(tmp_path)), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts")
-    )
-    job.run(lines.where(F.col("arrived_at") <= F.lit(dt.datetime(2026, 3, 6, 12))))
-    w = "2026-03-08T00:00:00"
-    objects = job.batch_objects(job.parse_new_files(lines, w), job.file_summaries(lines), w)
-    assert "dynamicpruningexpression(batch_id" in plan_text(objects)
-
-
-def test_new_files_are_read_by_a_pushed_file_filter(spark, tmp_path):
-    from logtally.plans.incremental import FILE_SUMMARY_SCHEMA, IncrementalLogJob, JobOutputs
-
-    root = data_dir("sf0.01")
-    lines = read_table(spark, root, "raw_log_lines")
-    job = IncrementalLogJob(
-        spark, JobOutputs(str(tmp_path)), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts")
-    )
-    done = spark.createDataFrame([("landing/none.jsonl",)], "file_name string")
+    job = IncrementalLogJob(spark, JobOutputs(f"{tmp_path}/out"), read_table(spark, root, "schema_contracts"), read_table(spark, root, "user_accounts"))
+    assert job.run(lines.where("file_name <> 'b'")).status == "succeeded"
+    unread = job.unread_lines(lines, lines.select("file_name", "arrived_at"), job.start_watermark())
+    assert [r["file_name"] for r in unread.collect()] == ["b"]
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        job._lines_of_new_files(lines, done).explain(mode="formatted")
-    assert "PushedFilters: [In(file_name, [" in out.getvalue()
-    assert FILE_SUMMARY_SCHEMA.fieldNames()[0] == "file_name"
+        unread.explain(mode="formatted")
+    assert "GreaterThanOrEqual(arrived_at,2026-03-04" in out.getvalue()
 
 
 def test_hot_user_is_split_by_adaptive_execution(spark):
