@@ -304,6 +304,21 @@ def file_key_sets(
     return per_file.groupBy(*cols).agg(F.collect_set("key").alias("keys"))
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of JSON-lines files, as the table that the log jobs take.
+
+    ``file_name`` is the file's full path and ``arrived_at`` its modification time.  Large
+    files are split among tasks, which don't know how many lines come before theirs, so
+    ``line_no`` is NULL; the jobs only carry it along.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def scan_jsonl_files(
     spark: SparkSession, path: str, schema: T.StructType | None = None, corrupt_col: str = "corrupt_line"
 ) -> DataFrame:

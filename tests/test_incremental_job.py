@@ -3,6 +3,7 @@ crash and retry, lineage and run state."""
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
 from logtally.schemas import RUN_STATE_SCHEMA
+from logtally.sources.jsonl import read_landed_files
 
 CONTRACT_FIELDS = [
     ("timestamp", "string"), ("service", "string"), ("level", "string"),
@@ -261,6 +263,18 @@ def test_a_watermark_set_back_reads_earlier_files_again(spark, env):
     assert (again.batch_id, again.total_rows) == ("2024-01-01T00:00:01", 3)
 
 
+def test_a_landing_folder_feeds_the_job(spark, env, tmp_path):
+    job = make_job(spark, env)
+    for k, name in enumerate(["a.jsonl", "b.jsonl"], start=1):
+        (tmp_path / name).write_text("\n".join(day(k, 3)) + "\n", encoding="utf-8")
+        os.utime(tmp_path / name, (1_700_000_000 + k, 1_700_000_000 + k))
+        # Each run sees all files landed so far and takes only the new one.
+        result = job.run(read_landed_files(spark, str(tmp_path)))
+        assert (result.status, result.total_rows) == ("succeeded", 3)
+    arrivals = read_landed_files(spark, str(tmp_path)).select(F.unix_timestamp("arrived_at")).distinct().collect()
+    assert sorted(r[0] for r in arrivals) == [1_700_000_001, 1_700_000_002]
+
+
 def test_empty_or_junk_landing_is_no_data(spark, env):
     job = make_job(spark, env)
     empty = spark.createDataFrame([], "file_name string, line_no bigint, arrived_at timestamp, line string")
