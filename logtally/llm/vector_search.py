@@ -21,6 +21,8 @@ from logtally.llm.storage import stored
 
 #: Vectors that the borders of the ranges are taken from, at most.
 BORDER_SAMPLE = 20_000
+#: Vectors that a range holds at least, on average; a small table is a single range.
+RANGE_VECTORS = 300
 #: Vectors that one task holds.
 TASK_VECTORS = 20_000
 
@@ -70,7 +72,8 @@ def nearest_vectors(
     of the most common length, take no part. Rows that share an id are one vector, the best
     match of any. An empty table gives an empty table.
 
-    ``ranges`` and ``orderings`` set how much of the table a query sees. Vectors without any
+    ``ranges`` and ``orderings`` set how much of the table a query sees; there are fewer ranges
+    if they would hold under 300 vectors each, so that a query sees all of a small table. Vectors without any
     structure need most of it to reach a recall of 0.9; clustered ones far less.
     """
     vectors = F.col("embedding").cast("array<double>")
@@ -86,7 +89,7 @@ def nearest_vectors(
         return spark.createDataFrame([], schema)
     good = good.where(F.size("vector") == usual.n)
     sample = _units(np.array([r.vector for r in good.select("vector").limit(BORDER_SAMPLE).collect()]))
-    fitted = fitted_orderings(sample, orderings, ranges)
+    fitted = fitted_orderings(sample, orderings, max(1, min(ranges, usual["count"] // RANGE_VECTORS)))
     ranged = stored(spark, good.mapInArrow(lambda batches: _ranged(batches, fitted), "vec_id long, vector array<double>, query boolean, at array<int>"), "vector-search")
     placed = ranged.select("vec_id", "vector", "query", F.posexplode("at").alias("ordering", "range"))
     # A range that holds more than a task should is dealt into parts; its queries see each of them.
