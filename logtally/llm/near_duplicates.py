@@ -54,11 +54,10 @@ def near_duplicates(
     the graph, linked by what either text is linked with; rows with a NULL id are returned
     with a NULL group and not kept. An empty table gives an empty table.
 
-    Each tree finds a pair at the threshold with a chance of about ``similarity``; there are
-    as many trees as ``recall`` needs.
+    There are as many trees as ``recall`` needs for a pair at the threshold, even if all its
+    nodes are crowded down to the last level.
     """
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-    roots = _chosen_tokens(np.arange(trees, dtype=np.uint64), similarity)
+    roots = _chosen_tokens(np.arange(_trees(similarity, recall), dtype=np.uint64), similarity)
     sets = stored(
         spark,
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -100,6 +99,18 @@ def _links_of_repeated_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.join(repeated, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
 
 
+def _trees(similarity: float, recall: float) -> int:
+    """How many trees bring together the share ``recall`` of the pairs at the threshold.
+
+    At each level a pair must agree on the token chosen, or on one of two.
+    """
+    second, together = min(1.0, 1 / similarity - 1), 1.0
+    for _ in range(LEVELS):
+        agree = similarity * together
+        together = (1 - second) * agree + second * (1 - (1 - agree) ** 2)
+    return math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def _chosen_tokens(nodes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """For each node, one token, and a second one as often as keeps pairs at the threshold alive.
 

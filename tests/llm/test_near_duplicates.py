@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from logtally.llm import near_duplicates as nd
 
 
@@ -55,6 +57,18 @@ def test_crowded_nodes_and_blocks_give_the_same_groups(spark, monkeypatch):
     assert sorted(map(tuple, nd.near_duplicates(spark, frame).collect())) == expected(rows)
 
 
+def test_trees_reach_the_recall_where_every_level_is_crowded():
+    draw, trees = np.random.default_rng(4), 40_000
+    nodes, tree = np.arange(trees, dtype=np.uint64), np.arange(trees)
+    for _ in range(nd.LEVELS):
+        twice = np.isin(nodes, nd._chosen_tokens(nodes, 0.75)[0][len(nodes) :])
+        tree = np.r_[tree, tree[twice]]
+        tree = tree[draw.random(len(tree)) < 0.75]
+        nodes = draw.integers(0, 1 << 63, len(tree), dtype=np.uint64)
+    missed = 1 - len(np.unique(tree)) / trees
+    assert missed ** nd._trees(0.75, 0.9999) <= 0.00012
+
+
 def test_empty_table_repeated_ids_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(spark, empty).collect() == []
