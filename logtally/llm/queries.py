@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from logtally.llm import secret_scan
 from logtally.llm.bpe import encoding_digests
+from logtally.llm.decontamination import contaminated_documents
+from logtally.llm.importance_sampling import importance_sample
 from logtally.llm.line_dedup import without_repeated_lines
 from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.packing import packed
 from logtally.llm.personal_data import fitted_selector, personal_data
 from logtally.llm.quality_rules import quality_verdicts
 from logtally.llm.repeated_passages import without_repeated_passages
+from logtally.llm.source_divergence import source_divergences
 from logtally.llm.token_counts import read_vocabulary, token_counts
 from logtally.llm.vector_search import nearest_vectors
 from logtally.sources.tables import read_table
@@ -97,6 +100,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(spark, read_table(spark, tables_dir, "embeddings"))
 
 
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's."""
+    return importance_sample(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain ten consecutive words of a benchmark item, and which items those are."""
+    found = contaminated_documents(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, "contaminated")
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and by which terms."""
+    return source_divergences(spark, read_table(spark, tables_dir, "documents"))
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
