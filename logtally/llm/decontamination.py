@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm.batches import bounded_slices, group_bounds
 from logtally.llm.checksums import span_crcs
+from logtally.llm.filters import key_filter, passes
 from logtally.llm.shingles import mixed
 from logtally.llm.storage import stored
 from logtally.llm.words import spaced_words
 
 #: Words in a fingerprint.
 PRINT_WORDS = 5
-#: Bits of the fingerprint filter: at least 2**16, at most 2**27 (16 MB), in between 32 for each fingerprint.
-FILTER_BITS = (16, 27)
 _PLACE = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -44,7 +43,7 @@ def contaminated_documents(spark: SparkSession, documents: DataFrame, benchmark:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     passages = stored(spark, items.mapInArrow(_item_windows(window), "item_id string, length int, print long, passage binary").distinct(), "benchmark-passages")
     shorter = sorted(r.length for r in passages.where(F.col("length") < window).select("length").distinct().collect())
-    search = _document_windows(window, shorter, _print_filter(passages))
+    search = _document_windows(window, shorter, key_filter(passages.select(F.col("print").alias("key"))))
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(spark, texts.mapInArrow(search, "row long, doc_id long, n_words long, start long, length int, print long, passage binary"), "document-passages")
 
@@ -66,25 +65,6 @@ def _words_hit(shared: DataFrame) -> DataFrame:
     return shared.select("row", F.greatest(new, F.lit(0)).alias("new")).groupBy("row").agg(F.sum("new").alias("n_hit"))
 
 
-def _print_filter(passages: DataFrame) -> np.ndarray:
-    """A bit table that has all fingerprints of the benchmark, and few others.
-
-    It only saves work: what passes by chance is dropped when passages are compared.
-    """
-    count = passages.select("print").distinct().count()
-    size = min(max((32 * count - 1).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
-    slot = F.shiftrightunsigned("print", 64 - size)
-    words = passages.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits")).toArrow()
-    table = np.zeros(1 << size - 6, np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return table.view(np.uint64)
-
-
-def _passes(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints >> np.uint64(64 - (len(table) * 64 - 1).bit_length())
-    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _runs(codes: np.ndarray, words: int) -> np.ndarray:
     """The hash of each run of so many words."""
     out = np.full(max(0, len(codes) - words + 1), words, np.uint64)
@@ -133,10 +113,10 @@ def _document_windows(window: int, shorter: list[int], table: np.ndarray) -> Cal
                 if length == window:
                     prints = _window_prints(codes, window)
                     runs = group_bounds(prints)  # neighbouring windows with one fingerprint are looked up once
-                    likely = np.repeat(_passes(table, prints[runs[:-1]]), np.diff(runs))
+                    likely = np.repeat(passes(table, prints[runs[:-1]]), np.diff(runs))
                 else:  # such a short passage may have no fingerprint, so each run of its length is looked up
                     prints = _runs(codes, length)
-                    likely = _passes(table, prints)
+                    likely = passes(table, prints)
                 first = np.flatnonzero(likely & (text_of[: len(prints)] == text_of[length - 1 :]))
                 for i in range(0, len(first), 50_000):
                     part = first[i : i + 50_000]

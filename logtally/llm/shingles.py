@@ -37,6 +37,13 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return _powers(1 << max(16, int(n - 1).bit_length()), base)[:n]
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of ``data[start:end]`` for each of the given ranges, which may overlap."""
+    sums = np.r_[np.uint64(0), np.cumsum(_BYTE[data] * powers(len(data)), dtype=np.uint64)]
+    inverse = powers(len(data) + 1, pow(_BASE, -1, 1 << 64))
+    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for each text the index of its first word.
 

@@ -27,7 +27,7 @@ def words(text, pattern=r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"):
 
 def made_up_texts(seed, n):
     draw = random.Random(seed)
-    vocabulary = [f"w{k}" for k in range(60)] + ["The", "of,", "Über", "日本", "x-y", "I'm"]
+    vocabulary = [f"{a}{b}{len(a + b)}{b}" for a in "mnopqr" for b in "abcdefghij"] + ["The", "of,", "Über", "日本", "x-y", "I'm"]
     return [draw.choice(["", "  ", "- "]) + " ".join(draw.choice(vocabulary[: draw.randint(3, 66)]) for _ in range(draw.randint(1, 90))) for _ in range(n)]
 
 
@@ -110,7 +110,7 @@ def expected_contamination(rows, items, window=10):
 def test_contamination_equals_plain_python(spark, documents, texts):
     long_texts = [t for t in texts if t and len(words(t)) > 40]
     quoted = [" ".join(words(t)[5:30]).upper() for t in long_texts[:6]]
-    items = list(enumerate(quoted + ["w1 W2", "the", "日本", None, "", "not in any of them at all, as far as known here"])) + [(None, quoted[0]), (3, quoted[1]), (11, quoted[2])]
+    items = list(enumerate(quoted + ["ma2a MB2B", "the", "日本", None, "", "not in any of them at all, as far as known here"])) + [(None, quoted[0]), (3, quoted[1]), (11, quoted[2])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = expected_contamination(list(enumerate(texts)), items)
     assert 20 < sum(r[4] for r in expected) < len(texts)
@@ -177,7 +177,7 @@ def test_stripes_that_are_passed_on_early_add_up_to_the_same(texts, monkeypatch)
         return out, parts
 
     whole, parts = totals()
-    monkeypatch.setattr(source_divergence, "HELD_COUNTS", 100)
+    monkeypatch.setattr(source_divergence, "HELD_COUNTS", 20)
     monkeypatch.setattr(source_divergence, "PIECE_BYTES", 50)
     split, more_parts = totals()
     assert split == whole and more_parts > parts
