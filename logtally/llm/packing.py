@@ -2,15 +2,16 @@
 
 Only the histogram of piece lengths decides the packing: it has at most one entry for each
 length, however many documents there are. Lengths are placed longest first, each into the
-fullest open kind of sequence that still has room for it, and for all pieces of that length
-at once. The resulting patterns are then joined back to the pieces by their rank among the
-pieces of equal length.
+shortest open sequences while it fits there, and for many pieces of that length at once. The
+resulting patterns are then joined back to the pieces by their rank among the pieces of equal
+length.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,29 +29,36 @@ RANK_PARTS = 256
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
     """How many sequences of which lengths hold all pieces of ``histogram`` (length: count).
 
-    Longest lengths first, each goes into the sequences with the least room that is enough.
+    Longest lengths first, each piece goes into the shortest sequence there is, or into a new one
+    if it doesn't fit there.
     """
     open_patterns: dict[int, list[tuple[int, tuple[int, ...]]]] = defaultdict(list)
+    rooms: list[int] = []  # the negative room of each kind of open sequence, as a heap
+
+    def put(count: int, pattern: tuple[int, ...]) -> None:
+        room = capacity - sum(pattern)
+        if not open_patterns[room]:
+            heappush(rooms, -room)
+        open_patterns[room].append((count, pattern))
+
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
-        room = length
-        while left and room <= capacity:
-            if not open_patterns.get(room):
-                room += 1
-                continue
+        while left and rooms and -rooms[0] >= length:
+            room = -rooms[0]
             count, pattern = open_patterns[room].pop()
+            if not open_patterns[room]:
+                heappop(rooms)
             used = min(count, left)
             if count > used:
-                open_patterns[room].append((count - used, pattern))
-            open_patterns[room - length].append((used, (*pattern, length)))
+                put(count - used, pattern)
+            put(used, (*pattern, length))
             left -= used
-        if left:
-            # New sequences take as many pieces of this length as fit.
-            each = capacity // length
-            if left >= each:
-                open_patterns[capacity - each * length].append((left // each, (length,) * each))
-            if left % each:
-                open_patterns[capacity - left % each * length].append((1, (length,) * (left % each)))
+        # A new sequence stays the shortest one until it is full.
+        each = capacity // length
+        if left >= each:
+            put(left // each, (length,) * each)
+        if left % each:
+            put(1, (length,) * (left % each))
     return [p for room in sorted(open_patterns) for p in open_patterns[room]]
 
 

@@ -7,7 +7,7 @@ comparison is the Jensen-Shannon distance. All work is done by built-in function
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.storage import stored
@@ -19,6 +19,8 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui"],
 }
+#: Of all documents, those of a language must be this share to say what it looks like.
+LEAST_SHARE = 0.01
 #: Classes of characters, by a pattern for runs of them; the rest is its own class.
 CHARACTER_CLASSES = {"lower": r"[\p{Ll}]+", "upper": r"[\p{Lu}]+", "digit": r"[0-9]+", "space": r"[\x20\x09-\x0D]+", "point": r"[.,;:'!?-]+"}
 #: Symbols that mark up or separate rather than punctuate.
@@ -42,8 +44,6 @@ def quality_measures(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     parts = documents.withColumn("_q_words", words).withColumn("_q_lines", lines)
     n = F.size("_q_words")
-    # A window's hash and its place share one 64-bit number, so that equal windows sort side by side.
-    bits = F.ceil(F.log2(n + F.lit(2.0))).cast("int")
     hashed = F.when(
         n >= 3,
         F.transform(
@@ -51,20 +51,18 @@ def quality_measures(documents: DataFrame) -> DataFrame:
             lambda w, i: F.xxhash64(w, F.get("_q_words", i + 1), F.get("_q_words", i + 2)),
         ),
     )
-    parts = parts.withColumn("_q_hashes", hashed).withColumn("_q_bits", bits)
-    # Most texts repeat no window; only the others are sorted.
+    parts = parts.withColumn("_q_hashes", hashed)
+    # Equal windows sort side by side. Most texts repeat none; only the others are sorted.
     placed = F.when(
         F.size(F.array_distinct("_q_hashes")) < F.size("_q_hashes"),
-        F.sort_array(F.transform("_q_hashes", lambda h, i: F.call_function("shiftleft", h, F.col("_q_bits")).bitwiseOR(i.cast("long")))),
+        F.sort_array(F.transform("_q_hashes", lambda h, i: F.struct(h.alias("window"), i.cast("long").alias("place")))),
     )
     parts = parts.withColumn("_q_placed", placed)
-    window = lambda x: F.call_function("shiftright", x, F.col("_q_bits"))
     again = F.filter(
         "_q_placed",
-        lambda x, i: (window(x) == window(F.get("_q_placed", i + 1))) | ((i > 0) & (window(x) == window(F.get("_q_placed", F.greatest(i - 1, F.lit(0)))))),
+        lambda x, i: (x["window"] == F.get("_q_placed", i + 1)["window"]) | ((i > 0) & (x["window"] == F.get("_q_placed", F.greatest(i - 1, F.lit(0)))["window"])),
     )
-    place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_q_bits")) - 1)
-    parts = parts.withColumn("_q_again", F.sort_array(F.transform(again, place)))
+    parts = parts.withColumn("_q_again", F.sort_array(F.transform(again, lambda x: x["place"])))
     covered = F.aggregate(
         "_q_again",
         F.struct(F.lit(0).cast("long").alias("count"), F.lit(-3).cast("long").alias("last")),
@@ -127,52 +125,61 @@ def quality_verdicts(
     """The measures of each document and whether it is worth keeping.
 
     ``documents`` needs ``text`` and ``lang``; ``columns`` of it are returned (all by default)
-    with the counts of ``quality_measures`` and two verdicts. ``base_failed``: fewer than
-    ``min_words`` words, or more than ``max_repeat_percent`` % of them in repeated windows.
-    ``kept``: not so, and near a known language both in its classes of characters and in its
-    common words. A document is held against every known language, so a wrong or NULL
-    ``lang`` doesn't count against it; nor is anything rejected for its language if the table
-    has no reference for any. Rows are judged one by one, repeated ones too. An empty table
-    gives an empty table.
+    with the counts of ``quality_measures`` and two verdicts, which replace columns of the same
+    names. ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` %
+    of them in repeated windows. ``kept``: not so, and near a language of the corpus.
+
+    A text is near a language with known common words if both its classes of characters and
+    these words are distributed as in that language. It is held against each of them, so a
+    wrong or NULL ``lang`` doesn't count against it. If ``lang`` is another language, the classes alone
+    may do, as in all documents of that ``lang``. Nothing is rejected for a language that fewer than
+    one in ``1 / LEAST_SHARE`` documents have, as they say too little about it. Rows are judged one by
+    one, repeated ones too. An empty table gives an empty table.
     """
-    columns = documents.columns if columns is None else columns
+    results = [*MEASURES, "base_failed", "kept", "class_distance", "word_distance"]
+    documents = documents.drop(*results, "classes", "commons")
+    columns = [c for c in (documents.columns if columns is None else columns) if c not in results]
     measures = quality_measures(documents.select(*documents.columns, F.col("lang").cast("string").alias("_q_lang")))
     measured = stored(spark, measures.select(*columns, *MEASURES, "_q_lang", "classes", "commons"), "quality-rules")
-    references = _references(measured.where(F.col("n_words") >= min_words))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    near = F.lit(True)
-    if references:
-        both = F.struct(
-            F.array_min(F.array(*[_distance("classes", r["classes"]) for r in references])).alias("classes"),
-            F.array_min(F.array(*[_distance("commons", r["commons"]) for r in references])).alias("words"),
-        )
-        near = _bound(both, lambda d: F.struct(((d["classes"] <= max_class_distance) & (d["words"] <= max_word_distance)).alias("near"), d.alias("distances")))
-        measured = measured.withColumn("_q_near", near)
-        measured = measured.withColumn("class_distance", F.col("_q_near.distances.classes")).withColumn("word_distance", F.col("_q_near.distances.words"))
-        near = F.col("_q_near.near")
-    else:
-        measured = measured.withColumn("class_distance", F.lit(None).cast("double")).withColumn("word_distance", F.lit(None).cast("double"))
-    return measured.select(*columns, *MEASURES, failed.alias("base_failed"), (~failed & near).alias("kept"), "class_distance", "word_distance")
+    references = _references(measured.where(F.col("n_words") >= min_words))
+    known = [r for lang, r in references.items() if lang in COMMON_WORDS]
+    nearest = lambda name: F.array_min(F.array(*[_distance(name, r[name]) for r in known])) if known else F.lit(None).cast("double")
+    own = F.lit(None).cast("double")
+    for lang, r in references.items():
+        if lang not in COMMON_WORDS:
+            own = F.when(F.col("_q_lang") == lang, _distance("classes", r["classes"])).otherwise(own)
+    both = F.struct(nearest("classes").alias("classes"), nearest("commons").alias("words"), own.alias("own"))
+    measured = measured.withColumn("_q", _bound(both, lambda d: F.struct(d["classes"].alias("classes"), d["words"].alias("words"), d["own"].alias("own"))))
+    distance = F.col("_q")
+    other = F.col("_q_lang").isNotNull() & ~F.col("_q_lang").isin(*COMMON_WORDS)
+    near = F.coalesce((distance["classes"] <= max_class_distance) & (distance["words"] <= max_word_distance), F.lit(not known))
+    near_own = other & F.coalesce(distance["own"] <= max_class_distance, F.lit(True))
+    return measured.select(
+        *columns,
+        *MEASURES,
+        failed.alias("base_failed"),
+        (~failed & (near | near_own)).alias("kept"),
+        F.coalesce(distance["own"], distance["classes"]).alias("class_distance"),
+        distance["words"].alias("word_distance"),
+    )
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _references(measured: DataFrame) -> list[dict[str, list[float]]]:
-    """The distributions over all documents of each known language, a row per language at most.
+def _references(measured: DataFrame) -> dict[str, dict[str, list[float]]]:
+    """The distributions over all documents of each language that at least ``LEAST_SHARE`` of them have.
 
-    Each document counts alike, however long it is.
+    Each document counts alike, however long it is. There are at most 1 / ``LEAST_SHARE`` rows.
     """
     share = lambda name, i: F.avg(F.get(name, F.lit(i)))
     sizes = {"classes": len(CHARACTER_CLASSES) + 1, "commons": len({w for ws in COMMON_WORDS.values() for w in ws})}
-    rows = (
-        measured.where(F.col("_q_lang").isin(*COMMON_WORDS))
-        .groupBy("_q_lang")
-        .agg(*[F.coalesce(share(name, i), F.lit(0.0)).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)])
-        .orderBy("_q_lang")
-        .collect()
-    )
-    return [{name: [r[f"{name}{i}"] for i in range(n)] for name, n in sizes.items()} for r in rows]
+    averages = [F.coalesce(share(name, i), F.lit(0.0)).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
+    by_lang = measured.groupBy("_q_lang").agg(F.count("*").alias("documents"), *averages)
+    everything = F.sum("documents").over(Window.partitionBy())
+    rows = by_lang.withColumn("all", everything).where(F.col("_q_lang").isNotNull() & (F.col("documents") >= LEAST_SHARE * F.col("all"))).orderBy("_q_lang").collect()
+    return {r["_q_lang"]: {name: [r[f"{name}{i}"] for i in range(n)] for name, n in sizes.items()} for r in rows}
 
 
 def _distance(name: str, reference: list[float]) -> Column:

@@ -84,7 +84,7 @@ def _literals(parsed) -> list[tuple[str, ...]]:
 
 
 def secret_spans(spark: SparkSession, documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``documents`` with a column ``secrets``: the spans of all rules' matches in ``text``.
+    """``documents`` with a column ``secrets``, in place of any there is: the spans of all rules' matches in ``text``.
 
     A span has ``start`` and ``end`` in characters, end exclusive, and ``kind``. Matches of a
     kind are leftmost and don't overlap; one whose group is too short is dropped. Spans are
@@ -92,6 +92,7 @@ def secret_spans(spark: SparkSession, documents: DataFrame, rules: tuple[Rule, .
     ``text``. A document without secrets, or with NULL text, has an empty array. Rows that share
     an id, or have none, are scanned for what any of them may hold. All other columns are kept.
     """
+    documents = documents.drop("secrets")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     queries = {r.kind: mandatory_trigrams(r.pattern) for r in rules}
     allowed = _candidates(spark, documents.select(F.col("doc_id").cast("long").alias("_s_id"), text.alias("_s_text")), queries)
