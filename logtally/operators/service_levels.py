@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.logtime import parse_log_time
+from logtally.functions.logtime import is_valid_log_time, parse_log_time
 
 
 def latency_slo_breaches(logs: DataFrame, p95_limit_ms: int = 500, error_rate_limit: float = 0.05) -> DataFrame:
@@ -15,7 +15,9 @@ def latency_slo_breaches(logs: DataFrame, p95_limit_ms: int = 500, error_rate_li
     at least 95 % of the hour's rows do not exceed.  It is found on one row per distinct
     latency, so a busy service costs no more than a quiet one once its rows are counted.
     """
-    timed = logs.withColumn("hour", F.date_trunc("hour", parse_log_time("timestamp")))
+    # Cut from the text of a valid time: in a session zone with a half-hour offset, hours begin elsewhere.
+    hour = parse_log_time(F.concat(F.substring("timestamp", 1, 13), F.lit(":00:00")))
+    timed = logs.withColumn("hour", F.when(is_valid_log_time("timestamp"), hour))
     counted = (
         timed.where("hour IS NOT NULL AND service IS NOT NULL AND response_time_ms IS NOT NULL")
         .groupBy("hour", "service", "response_time_ms")

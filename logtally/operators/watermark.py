@@ -126,16 +126,17 @@ def late_rows_report(lines: DataFrame, time_key: str = "timestamp") -> DataFrame
     arrival.
     """
     from logtally.plans.workspace import fresh_output_dir
-    from logtally.sources.jsonl import json_object
+    from logtally.sources.jsonl import with_objects
 
     spark = lines.sparkSession
-    line = F.col("line")
-    blank = line.isNull() | line.rlike(r"^\s*$")
-    t = valid_log_time_text(F.try_variant_get(json_object(line)[time_key], "$", "string"))
     counted_at = fresh_output_dir(spark, "late_rows")
+    files = ("file_name", "arrived_at")
+    # Each step is a projection of its own, so that neither the object nor its time is computed again.
+    objects = with_objects(lines, files)
+    times = objects.select(*files, F.try_variant_get(F.col("_obj")[time_key], "$", "string").alias("_text"))
     (
-        lines.select("file_name", "arrived_at", F.when(~blank, t).alias("_t"))
-        .groupBy("file_name", "arrived_at", "_t")
+        times.select(*files, valid_log_time_text("_text").alias("_t"))
+        .groupBy(*files, "_t")
         .agg(F.count(F.lit(1)).alias("_n"))
         .write.parquet(counted_at)
     )

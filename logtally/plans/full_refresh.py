@@ -13,8 +13,8 @@ from logtally.operators.quality import null_counts
 from logtally.schemas import SERVICE_METRICS_SCHEMA, STANDARD_LOG_SCHEMA
 from logtally.sources.jsonl import (
     fields_from_objects,
-    json_object,
     non_blank_lines,
+    with_objects,
 )
 from logtally.sources.sinks import overwrite_table, read_output
 
@@ -40,7 +40,7 @@ def full_refresh(
     """
     # Every line is parsed once; both outputs read the kept objects,
     # and a lost block is recomputed from the scan of the (unchanging) landed lines.
-    objects = non_blank_lines(lines).select(json_object("line").alias("_obj")).persist(StorageLevel.MEMORY_AND_DISK)
+    objects = with_objects(non_blank_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     profile_path = f"{output_root.rstrip('/')}/raw_profile"
     metrics_path = f"{output_root.rstrip('/')}/service_metrics"
     try:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logtally.functions.logtime import parse_log_time
 from logtally.operators import filters, history, metrics, quality, users, watermark
-from logtally.operators import plan_history, service_levels
+from logtally.operators import latency_summaries, plan_history, restatement, service_levels
 from logtally.operators.catalog import column_catalog as build_column_catalog
 from logtally.operators.schema_check import (
     schema_contract_diff as contract_diff,
@@ -23,6 +23,7 @@ from logtally.operators.schema_check import (
     schema_fields_literal,
     schema_summary,
 )
+from logtally.plans.clean_logs import CleanLogs
 from logtally.plans.full_refresh import full_refresh as run_full_refresh
 from logtally.plans.full_refresh import read_refreshed_metrics
 from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
@@ -69,6 +70,41 @@ def _contracts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "schema_contracts")
 
 
+# -- clean logs and what is made from them ---------------------------------------------
+def _clean_logs(spark: SparkSession, root: str) -> CleanLogs:
+    clean = CleanLogs(spark, fresh_output_dir(spark, "clean_log_table"))
+    clean.add(_lines(spark, root))
+    return clean
+
+
+def clean_log_table(spark: SparkSession, root: str) -> DataFrame:
+    """All landed lines as clean log rows: redeliveries once, faulty lines left to the quarantine."""
+    return _clean_logs(spark, root).read().drop("arrived_at")
+
+
+def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Days and services whose published metrics late files have made wrong.
+
+    The published metrics are stored first, and then only the restated rows of them are replaced.
+    """
+    clean = _clean_logs(spark, root)
+    published = f"{clean.root}/daily_metrics"
+    figures = restatement.daily_metrics(clean.read(), published_only=True)
+    write_batch(figures.repartition("day"), published, partition_col="day")
+    at = f"{clean.root}/restated_days"
+    overwrite_table(restatement.restated_days(clean.read()), at)
+    restated = spark.read.parquet(at)
+    restatement.restate(spark, published, restated)
+    return restated
+
+
+def latency_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """p95 latency per service over all days so far, from one stored summary per day."""
+    summaries = fresh_output_dir(spark, "latency_summaries")
+    latency_summaries.store_latency_summaries(_logs(spark, root), summaries)
+    return latency_summaries.running_latency_p95(spark, summaries)
+
+
 # -- metrics over the log table -------------------------------------------------------
 def service_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-service volume, mean and p95 latency, error count and rate, in report order."""

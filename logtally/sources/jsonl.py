@@ -45,9 +45,14 @@ def object_of(doc: str | Column) -> Column:
     return F.when(whole, F.try_variant_get(doc, "$[0]", "map<string,variant>"))
 
 
-def json_object(line: str | Column = "line") -> Column:
-    """The line's top-level JSON object as ``map<string, variant>``; NULL if it is not one."""
-    return object_of(parse_document(line))
+def with_objects(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line", obj_col: str = "_obj") -> DataFrame:
+    """The columns ``keep`` and each line's top-level JSON object (see :func:`object_of`).
+
+    The parsed line has a projection of its own, as it is used twice: Spark would otherwise
+    parse each line again for each use.
+    """
+    parsed = lines.select(*keep, parse_document(line_col).alias("_doc"))
+    return parsed.select(*keep, object_of("_doc").alias(obj_col))
 
 
 def non_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -74,8 +79,7 @@ def infer_schema_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (lines holding the key, even as null) and null_values (lines where it is absent or
     null).  Lines that do not parse add no keys.
     """
-    objects = non_blank_lines(lines, line_col).select(json_object(line_col).alias("_obj"))
-    return schema_table_of_objects(objects)
+    return schema_table_of_objects(with_objects(non_blank_lines(lines, line_col), line_col=line_col))
 
 
 def schema_table_of_objects(objects: DataFrame, obj_col: str = "_obj") -> DataFrame:
@@ -147,7 +151,7 @@ def snapshot_of_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         return F.struct(e["key"].alias("key"), integer.alias("integer"))
 
     return (
-        lines.select("file_name", "line_no", "arrived_at", json_object(line_col).alias("_obj"))
+        with_objects(lines, ("file_name", "line_no", "arrived_at"), line_col)
         .select(
             "file_name",
             "line_no",
@@ -276,13 +280,13 @@ def parse_log_lines(
     if schema is None:
         schema = infer_log_schema(lines, line_col)
     carried = [c for c in keep if c in lines.columns]
-    objects = non_blank_lines(lines, line_col).select(*carried, F.col(line_col), json_object(line_col).alias("_obj"))
+    objects = with_objects(non_blank_lines(lines, line_col), (*carried, line_col), line_col)
     return fields_from_objects(objects, schema, tuple(carried), strict, corrupt_col, "_obj", line_col)
 
 
 def corrupt_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines that are not one complete JSON object, with all input columns."""
-    return non_blank_lines(lines, line_col).where(json_object(line_col).isNull())
+    return with_objects(non_blank_lines(lines, line_col), tuple(lines.columns), line_col).where("_obj IS NULL").drop("_obj")
 
 
 def file_key_sets(
@@ -296,8 +300,8 @@ def file_key_sets(
     """
     cols = [c for c in file_cols if c in lines.columns]
     keyed = (
-        non_blank_lines(lines, line_col)
-        .select(*cols, F.map_keys(json_object(line_col)).alias("keys"))
+        with_objects(non_blank_lines(lines, line_col), tuple(cols), line_col)
+        .select(*cols, F.map_keys("_obj").alias("keys"))
         .where(F.col("keys").isNotNull())
     )
     per_file = keyed.select(*cols, F.explode_outer("keys").alias("key")).distinct()
@@ -305,18 +309,39 @@ def file_key_sets(
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of JSON-lines files, as the table that the log jobs take.
+    """The lines of all files below a folder, as the table that the log jobs take.
 
-    ``file_name`` is the file's full path and ``arrived_at`` its modification time.  Large
-    files are split among tasks, which don't know how many lines come before theirs, so
-    ``line_no`` is NULL; the jobs only carry it along.
+    ``file_name`` is the file's path below ``path``; folder names such as ``dt=2026-03-02`` are only
+    part of it. ``line_no`` counts from 1, empty lines included, ``arrived_at`` is the file's
+    modification time, and ``line`` the text up to the line feed, unchanged.
+
+    Spark reads a large file in several splits, and none of them knows how many lines come
+    before it. So the lines of each split are counted first, and a running sum over the splits
+    of a file gives each its first number. Files are so read twice, but their text isn't moved.
+    As for all of Spark's readers, files whose names begin with ``_`` or ``.`` are not data: jobs
+    use such names for markers and for files that they are still writing.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath()
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    # Lines of one split have consecutive ids, whatever else its task reads.
+    lines = files.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+    splits = lines.groupBy("_file", "_split").agg(F.count("*").alias("_lines"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    # A path is reported as a URI; the folder's own part of it has a known length.
+    decoded = F.url_decode(F.replace(F.regexp_replace("_file", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    below = F.substring(decoded, len(folder.rstrip("/")) + 2, 1 << 30)
+    # One row for each split, so for every 128 MB of text by default.
+    return lines.join(F.broadcast(splits), ["_file", "_split"]).select(
+        below.alias("file_name"), (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "arrived_at", "line"
+    )
 
 
 def scan_jsonl_files(

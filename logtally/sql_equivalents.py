@@ -676,3 +676,34 @@ FROM runs r JOIN arrivals a ON a.k = r.k JOIN valid_rows v ON v.arrived_at <= a.
 WHERE r.passed AND v.service IS NOT NULL AND v.response_time_ms IS NOT NULL
 GROUP BY r.w_before, v.service
 """
+
+_CLEAN_ROWS = f"""
+SELECT CAST(substr(timestamp, 1, 10) AS DATE) AS day, timestamp, service, level, response_time_ms, user_id, request_id,
+       endpoint, status_code, trace_id, message, min(arrived_at) AS arrived_at
+FROM (
+  SELECT arrived_at,
+    {", ".join(
+      f"CASE WHEN json_type(line, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(line, '$.{name}') AS BIGINT) END AS {name}"
+      if name in ("response_time_ms", "user_id", "status_code")
+      else f"CASE WHEN json_type(line, '$.{name}') = 'VARCHAR' THEN json_extract_string(line, '$.{name}') END AS {name}"
+      for name in ("timestamp", "service", "level", "response_time_ms", "user_id", "request_id", "endpoint", "status_code", "trace_id", "message")
+    )}
+  FROM ({_LINES}) WHERE is_object
+)
+WHERE {_VALID} AND service IS NOT NULL AND response_time_ms BETWEEN 0 AND 10000
+  AND (level IS NULL OR level IN ('INFO', 'WARN', 'ERROR'))
+GROUP BY ALL
+"""
+
+CLEAN_LOG_TABLE_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({_CLEAN_ROWS})"
+
+LATE_DATA_RESTATEMENT_SQL = f"""
+WITH rows AS (SELECT *, arrived_at < CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS there FROM ({_CLEAN_ROWS}))
+SELECT day, service,
+  count(*) FILTER (there) AS published_logs,
+  avg(response_time_ms) FILTER (there) AS published_avg_response_time_ms,
+  CAST(sum(CAST(level = 'ERROR' AS INTEGER)) FILTER (there) AS DOUBLE) / nullif(count(*) FILTER (there), 0) AS published_error_rate,
+  {_METRICS}
+FROM rows GROUP BY day, service
+HAVING count(*) FILTER (there) < count(*)
+"""

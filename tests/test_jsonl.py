@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.sources import jsonl
@@ -173,3 +174,25 @@ def test_file_reader_keeps_malformed_lines(spark, tmp_path):
     declared = T.StructType([T.StructField("timestamp", T.StringType()), T.StructField("response_time_ms", T.LongType())])
     rows = jsonl.scan_jsonl_files(spark, str(path), declared).collect()
     assert len(rows) == 8 and rows[0]["response_time_ms"] == 12
+
+
+def test_landed_files_have_exact_line_numbers_across_splits(spark, tmp_path):
+    # Made-up files, one of them read in many splits.
+    files = {
+        "dt=2026-03-02/a b+c%41é.jsonl": "x\n\n{}\r\n  y \nlast without an end",
+        "dt=2026-03-02/hr=01/big.jsonl": "".join(f"line {i}\n" if i % 7 else "\n" for i in range(20_000)),
+        "one empty line": "\n",
+        "empty": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = jsonl.read_landed_files(spark, str(tmp_path)).select("file_name", "line_no", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {(name, i + 1, line) for name, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n")) if text}
+    assert {tuple(r)[:3] for r in rows} == expected and len(rows) == len(expected)
+    assert len({r.task for r in rows if "big" in r.file_name}) > 3

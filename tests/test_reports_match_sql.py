@@ -59,6 +59,8 @@ CASES = {
     "batch_quality_report": (queries.batch_quality_report, sql.DAILY_RUN_QUALITY_REPORT_SQL, False),
     "dataset_lineage": (queries.dataset_lineage, sql.DAILY_RUN_LINEAGE_SQL, False),
     "column_catalog": (queries.column_catalog, sql.COLUMN_CATALOG_SQL, False),
+    "clean_log_table": (queries.clean_log_table, sql.CLEAN_LOG_TABLE_SQL, False),
+    "late_data_restatement": (queries.late_data_restatement, sql.LATE_DATA_RESTATEMENT_SQL, False),
     "incremental_run_sequence": (queries.incremental_run_sequence, sql.REPLAY_SERVICE_METRICS_SQL, False),
 }
 
