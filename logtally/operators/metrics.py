@@ -7,7 +7,7 @@ skew the reduce side.  The p95 sketch merges the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.aggregates import P95_ACCURACY, error_count, p95_latency
@@ -34,6 +34,24 @@ def keyed_latency_metrics(
     return _with_error_rate(clean.groupBy(*keys).agg(*aggs))
 
 
+def exact_latency_metrics(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The same metrics with the exact p95, the least latency that 95 % of a group's rows don't exceed.
+
+    Rows are first counted by latency, so a busy group is small before it is sorted.
+    """
+    counted = drop_incomplete(df, tuple(keys) + (LATENCY,)).groupBy(*keys, LATENCY).agg(F.count(F.lit(1)).alias("_n"), error_count().alias("_errors"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.withColumn("_upto", F.sum("_n").over(group.orderBy(LATENCY))).withColumn("_all", F.sum("_n").over(group))
+    return _with_error_rate(
+        ranked.groupBy(*keys).agg(
+            F.sum("_n").alias("total_logs"),
+            F.try_divide(F.sum(F.col(LATENCY) * F.col("_n")).cast("double"), F.sum("_n")).alias("avg_response_time_ms"),
+            F.min(F.when(100 * F.col("_upto") >= 95 * F.col("_all"), F.col(LATENCY))).alias("p95_response_time_ms"),
+            F.sum("_errors").alias("error_count"),
+        )
+    )
+
+
 def service_metrics(df: DataFrame, key: str = "service", accuracy: int = P95_ACCURACY) -> DataFrame:
     """The flagship per-service metrics, ordered by total_logs descending then key.
 

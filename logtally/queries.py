@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from logtally.functions.logtime import parse_log_time
 from logtally.operators import filters, history, metrics, quality, users, watermark
 from logtally.operators import latency_summaries, plan_history, restatement, service_levels
+from logtally.operators import value_drift as drift
 from logtally.operators.catalog import column_catalog as build_column_catalog
 from logtally.operators.schema_check import (
     schema_contract_diff as contract_diff,
@@ -105,6 +106,13 @@ def latency_summary_history(spark: SparkSession, root: str) -> DataFrame:
     return latency_summaries.running_latency_p95(spark, summaries)
 
 
+def column_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's values of a column are from those of all earlier days, from stored profiles."""
+    profiles = fresh_output_dir(spark, "value_profiles")
+    drift.store_value_profiles(_logs(spark, root), profiles)
+    return drift.value_drift(spark, profiles)
+
+
 # -- metrics over the log table -------------------------------------------------------
 def service_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-service volume, mean and p95 latency, error count and rate, in report order."""

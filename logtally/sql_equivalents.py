@@ -677,7 +677,7 @@ WHERE r.passed AND v.service IS NOT NULL AND v.response_time_ms IS NOT NULL
 GROUP BY r.w_before, v.service
 """
 
-_CLEAN_ROWS = f"""
+CLEAN_ROWS_SQL = f"""
 SELECT CAST(substr(timestamp, 1, 10) AS DATE) AS day, timestamp, service, level, response_time_ms, user_id, request_id,
        endpoint, status_code, trace_id, message, min(arrived_at) AS arrived_at
 FROM (
@@ -695,10 +695,10 @@ WHERE {_VALID} AND service IS NOT NULL AND response_time_ms BETWEEN 0 AND 10000
 GROUP BY ALL
 """
 
-CLEAN_LOG_TABLE_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({_CLEAN_ROWS})"
+CLEAN_LOG_TABLE_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({CLEAN_ROWS_SQL})"
 
 LATE_DATA_RESTATEMENT_SQL = f"""
-WITH rows AS (SELECT *, arrived_at < CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS there FROM ({_CLEAN_ROWS}))
+WITH rows AS (SELECT *, arrived_at < CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS there FROM ({CLEAN_ROWS_SQL}))
 SELECT day, service,
   count(*) FILTER (there) AS published_logs,
   avg(response_time_ms) FILTER (there) AS published_avg_response_time_ms,
@@ -707,3 +707,29 @@ SELECT day, service,
 FROM rows GROUP BY day, service
 HAVING count(*) FILTER (there) < count(*)
 """
+
+COLUMN_VALUE_DRIFT_SQL = f"""
+WITH cells AS (
+  SELECT CAST(substr(timestamp, 1, 10) AS DATE) AS day, unnest([
+    {{'name': 'service', 'text': service, 'number': NULL::BIGINT}}, {{'name': 'level', 'text': level, 'number': NULL}},
+    {{'name': 'endpoint', 'text': endpoint, 'number': NULL}}, {{'name': 'status_code', 'text': status_code::VARCHAR, 'number': NULL}},
+    {{'name': 'response_time_ms', 'text': response_time_ms::VARCHAR, 'number': response_time_ms}}]) AS c
+  FROM app_logs WHERE {_VALID}
+), days AS (
+  SELECT day, c.name AS name, count(*) AS n, count(c.text) AS known, count(DISTINCT c.text) AS different FROM cells GROUP BY ALL
+), counts AS (
+  SELECT day, c.name AS name, c.text AS text, c.number AS number, count(*) AS n FROM cells GROUP BY ALL
+), sides AS (
+  SELECT d.day, d.name, c.text, c.number, coalesce(sum(c.n) FILTER (c.day = d.day), 0) AS here, coalesce(sum(c.n) FILTER (c.day < d.day), 0) AS before
+  FROM days d JOIN counts c ON c.name = d.name AND c.day <= d.day
+  WHERE d.name <> 'response_time_ms' OR c.text IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT *, here / nullif(sum(here) OVER (PARTITION BY day, name), 0) AS p, before / nullif(sum(before) OVER (PARTITION BY day, name), 0) AS q FROM sides
+), apart AS (
+  SELECT day, name, abs(p - q) AS each, abs(sum(p - q) OVER (PARTITION BY day, name ORDER BY number)) AS upto FROM shares
+), drift AS (
+  SELECT day, name, CASE WHEN name = 'response_time_ms' THEN max(upto) ELSE sum(each) / 2 END AS drift FROM apart GROUP BY day, name
+)
+SELECT day, name AS column_name, n AS row_count, (n - known) / n AS null_rate, different AS distinct_values, drift
+FROM days LEFT JOIN drift USING (day, name)
+"""

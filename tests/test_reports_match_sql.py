@@ -61,6 +61,7 @@ CASES = {
     "column_catalog": (queries.column_catalog, sql.COLUMN_CATALOG_SQL, False),
     "clean_log_table": (queries.clean_log_table, sql.CLEAN_LOG_TABLE_SQL, False),
     "late_data_restatement": (queries.late_data_restatement, sql.LATE_DATA_RESTATEMENT_SQL, False),
+    "column_value_drift": (queries.column_value_drift, sql.COLUMN_VALUE_DRIFT_SQL, False),
     "incremental_run_sequence": (queries.incremental_run_sequence, sql.REPLAY_SERVICE_METRICS_SQL, False),
 }
 
