@@ -10,6 +10,10 @@ Those are sorted by breadth-first backward extension, as on a Burrows-Wheeler tr
 places whose next n bytes are equal form an interval. Putting the byte before each place in
 front divides every interval into those of n + 1 bytes. Intervals of one place are dropped, and
 after ``length`` steps what is left are the repeated windows.
+
+A line that many different texts share gives one such run for each of them. The windows of so crowded
+an anchor don't go to one task: Spark deals them out by a hash of their bytes, which keeps equal
+ones together.
 """
 
 from __future__ import annotations
@@ -29,12 +33,14 @@ from logtally.llm.storage import stored
 ANCHOR = 32
 #: Windows in a run at most, so that a run's text is short even where one byte repeats.
 RUN_WINDOWS = 1_024
+#: Windows of one anchor that a task sorts at once at most.
+CROWD = 1_000_000
 
 _BYTE = np.random.Generator(np.random.PCG64(91)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0xD6E8FEB86659FD93
 
 
-def without_repeated_passages(spark: SparkSession, documents: DataFrame, length: int = 100) -> DataFrame:
+def without_repeated_passages(spark: SparkSession, documents: DataFrame, length: int = 100, crowd: int = CROWD) -> DataFrame:
     """Each document's text without the bytes that repeat an earlier passage.
 
     ``documents`` needs ``doc_id`` and ``text``, taken as UTF-8 bytes. A byte goes if a string of
@@ -44,7 +50,8 @@ def without_repeated_passages(spark: SparkSession, documents: DataFrame, length:
     ``n_removed``, ``n_spans`` (unbroken runs of removed bytes) and ``kept``, the remaining bytes,
     which may cut a character. NULL counts as empty text. Of rows that share an id, equal
     places count as one, so that an exact repeat of a row changes nothing. Rows without an id
-    stay whole. An empty table gives an empty table.
+    stay whole. An empty table gives an empty table. ``crowd`` bounds a task's memory and changes no
+    result: anchors with more windows in different runs are spread over tasks.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     runs = (
@@ -55,19 +62,36 @@ def without_repeated_passages(spark: SparkSession, documents: DataFrame, length:
         .mapInArrow(_met_runs, "anchor long, doc_id long, start int, windows int, repeated boolean")
     )
     met = stored(spark, runs, "repeated-passages")
-    open_runs = met.where("NOT repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
+    different = met.where("NOT repeated")
+    crowded = different.groupBy("anchor").agg(F.sum("windows").alias("all")).where(F.col("all") > crowd).select("anchor", F.lit(True).alias("crowded"))
+    open_runs = different.join(crowded, "anchor", "left").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("runs"))
     parts = (
         texts.join(open_runs, "doc_id")
         .select("doc_id", F.col("text").cast("binary").alias("bytes"), F.explode("runs").alias("run"))
-        .select("run.anchor", "doc_id", "run.start", F.expr(f"substring(bytes, run.start + 1, run.windows + {length - 1})").alias("part"))
+        .select("run.anchor", "doc_id", "run.start", F.expr(f"substring(bytes, run.start + 1, run.windows + {length - 1})").alias("part"), "run.crowded")
+    )
+    parts = stored(spark, parts, "repeated-passages")
+    sorted_out = (
+        parts.where("crowded IS NULL")
+        .drop("crowded")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(lambda batches: _repeated_windows(batches, length), "doc_id long, start int, windows int")
     )
+    dealt_out = (
+        parts.where("crowded")
+        .mapInArrow(lambda batches: _single_windows(batches, length), "anchor long, content long, doc_id long, start int, windows int, again boolean")
+        .repartition("anchor", "content")
+        .sortWithinPartitions("anchor", "content", "doc_id", "start")
+        .mapInArrow(_met_runs, "anchor long, doc_id long, start int, windows int, repeated boolean")
+        .where("repeated")
+        .select("doc_id", "start", "windows")
+    )
     repeats = (
         met.where("repeated")
         .select("doc_id", "start", "windows")
-        .unionByName(parts)
+        .unionByName(sorted_out)
+        .unionByName(dealt_out)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     )
@@ -214,7 +238,34 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), pa.array(at[begin].astype(np.int32)), pa.array((at[end] - at[begin] + 1).astype(np.int32))], ["doc_id", "start", "windows"])
 
 
-def text_bytes_of_binary(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the given parts as a run of its own."""
+    for batch in bounded_slices(batches, "part", 1 << 20):
+        data, offsets = text_bytes_of_binary(batch.column("part"))
+        if len(data) < length:
+            continue
+        sums = np.r_[np.uint64(0), np.cumsum(_BYTE[data] * powers(len(data), _BASE), dtype=np.uint64)]
+        content = mixed((sums[length:] - sums[:-length]) * powers(len(data), pow(_BASE, -1, 1 << 64))[: len(data) - length + 1])
+        places = np.arange(len(content))
+        part = np.searchsorted(offsets, places, "right") - 1
+        inside = places + length <= offsets[part + 1]
+        places, part = places[inside], part[inside]
+        starts = batch.column("start").to_numpy(zero_copy_only=False)[part] + places - offsets[part]
+        rows = pa.array(part)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("anchor").take(rows),
+                pa.array(content[places].view(np.int64)),
+                batch.column("doc_id").take(rows),
+                pa.array(starts.astype(np.int32)),
+                pa.array(np.ones(len(places), np.int32)),
+                pa.array(np.zeros(len(places), bool)),
+            ],
+            ["anchor", "content", "doc_id", "start", "windows", "again"],
+        )
+
+
+def text_bytes_of_binary(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All values as one byte array, and the offset at which each begins."""
     values = column.to_pylist()
     return np.frombuffer(b"".join(values), np.uint8), np.r_[0, np.cumsum([len(v) for v in values], dtype=np.int64)]

@@ -46,3 +46,20 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in without_repeated_passages(spark, frame).collect())
     assert got == [(0, 0), (1, 0), (1, 0), (2, len(text))]
     assert without_repeated_passages(spark, frame.where("false")).collect() == []
+
+
+def test_a_line_shared_by_different_texts_is_spread_over_tasks(spark):
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    # Made-up texts around one line of 90 bytes; every tenth also has the words around it.
+    line, around = letters(90), letters(40)
+    rows = [(i, letters(60) + (around if i % 10 == 0 else letters(40)) + line + letters(60)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows, 100)
+    assert sum(r[2] for r in want) >= 29 * 130  # more where the next letters are equal by chance
+    for crowd in (1_000, 0):
+        got = sorted(tuple(r)[:4] + (bytes(r.kept),) for r in without_repeated_passages(spark, frame, crowd=crowd).collect())
+        assert got == want
+    rows = made_up_rows()
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r)[:4] + (bytes(r.kept),) for r in without_repeated_passages(spark, frame, 40, crowd=0).collect()) == expected(rows, 40)
