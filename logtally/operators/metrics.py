@@ -127,14 +127,14 @@ def status_stats(df: DataFrame) -> DataFrame:
     return value_distribution(df, "status_code")
 
 
-def per_user_totals(df: DataFrame, user_col: str = "user_id") -> DataFrame:
-    """Additive per-user partial aggregates of log rows.
+def per_user_totals(df: DataFrame, user_col: str = "user_id", by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive partial aggregates of log rows per user, and per value of the columns ``by``.
 
     Collapsing logs to one row per user before the join with the user dimension makes
     the join as large as the user table instead of the log table, and removes the skew
     of a user that sends a large share of all rows.
     """
-    return df.groupBy(user_col).agg(
+    return df.groupBy(*by, user_col).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(LATENCY).alias("_latency_sum"),
         F.count(LATENCY).alias("_latency_n"),
@@ -142,22 +142,26 @@ def per_user_totals(df: DataFrame, user_col: str = "user_id") -> DataFrame:
     )
 
 
-def plan_metrics(logs: DataFrame, users: DataFrame, user_col: str = "user_id", plan_col: str = "plan") -> DataFrame:
+def plan_metrics(
+    logs: DataFrame, users: DataFrame, user_col: str = "user_id", plan_col: str = "plan", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per-plan metrics of logs left-joined to the user dimension, without cleaning.
 
+    With ``by``, columns of the logs such as ``batch_id``, there are metrics for each of their values.
+
     Equivalent to joining every log row and grouping by plan: each log row is counted
     once per account row of its user (repeated accounts multiply it); unknown users,
     NULL user ids and NULL plans form the NULL group; the mean skips NULL latencies while
     the count includes them.  The logs are first reduced to additive per-user totals,
     which are exact under that multiplication.
     """
-    totals = per_user_totals(logs, user_col)
+    totals = per_user_totals(logs, user_col, by)
     dim = users.select(user_col, plan_col)
     joined = totals.join(dim, user_col, "left")
-    agg = joined.groupBy(plan_col).agg(
+    agg = joined.groupBy(*by, plan_col).agg(
         # Every group holds at least one row; coalesce keeps the column NOT NULL like a count.
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_logs"),
         F.try_divide(F.sum("_latency_sum").cast("double"), F.sum("_latency_n")).alias("avg_response_time_ms"),
         F.sum("_errors").alias("error_count"),
     )
-    return _with_error_rate(agg).orderBy(F.desc("total_logs"), F.asc(plan_col))
+    return _with_error_rate(agg).orderBy(*by, F.desc("total_logs"), F.asc(plan_col))

@@ -1,8 +1,8 @@
 """The gated run as a stream over a landing folder of JSON-lines files.
 
 A batch is all files that landed at one time (their modification time), however many there
-are.  A micro-batch holds every file landed since the last one and works through its
-arrivals in order.
+are.  A micro-batch holds every file landed since the last one. All its arrivals are
+checked and written together, up to the first one that fails.
 Lines are parsed with the declared contract schema, rows without a valid log time are
 dropped, and the row and NULL-rate rules of the quality gate are applied to the batch.
 A passing batch writes its quality report, service metrics and plan metrics, all
@@ -18,18 +18,17 @@ tracks files, not event time, so rows arriving late are accepted.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.functions.aggregates import P95_ACCURACY
 from logtally.functions.logtime import is_valid_log_time
-from logtally.operators.metrics import plan_metrics, service_metrics
+from logtally.operators.metrics import keyed_latency_metrics, plan_metrics
 from logtally.operators.quality import PROFILE_COUNTS, quality_profile, with_gate
 from logtally.plans.incremental import JobOutputs
 from logtally.schemas import NULL_RATE_LIMIT
@@ -41,6 +40,15 @@ MAX_FILE_AGE = "100000000d"
 
 GATE_FAILURE = "QUALITY_GATE_FAILED"
 
+# Tasks that write the batches of one micro-batch.
+WRITERS = 16
+
+
+def _time_text(seconds: str) -> Column:
+    """Seconds since 1970 as a UTC log time, whatever the session's time zone is."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.replace((epoch + F.make_dt_interval(secs=F.col(seconds))).cast("string"), F.lit(" "), F.lit("T"))
+
 
 class GateFailed(RuntimeError):
     """Raised inside a micro-batch whose rows fail the quality gate."""
@@ -82,36 +90,35 @@ class GatedLogStream:
         )
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
+        """Gate and write all arrivals of a micro-batch together, up to the first that fails.
+
+        The number of Spark jobs doesn't depend on how many arrivals there are.
+        """
         timed = lines.withColumn("arrival", F.unix_timestamp("arrived_at"))
         parsed = parse_log_lines(timed, self.schema, keep=("arrival",), strict=True, corrupt_col=None)
-        # The micro-batch is parsed once and read for each arrival's gate and metrics; a lost
+        # The micro-batch is parsed once and read for the gate and the metrics; a lost
         # block is recomputed from the micro-batch's files.
-        rows = parsed.where(is_valid_log_time("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = parsed.where(is_valid_log_time("timestamp")).withColumn("batch_id", _time_text("arrival")).persist(StorageLevel.MEMORY_AND_DISK)
+        # An arrival without a usable row has a report too.
+        profile = timed.select("arrival").distinct().join(quality_profile(rows, group_by=["arrival"]), "arrival", "left")
+        profile = profile.fillna(0, ["total_rows", *PROFILE_COUNTS]).withColumn("batch_id", _time_text("arrival"))
+        report = with_gate(profile, self.limit, schema_ok=F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # One value for each time at which files landed.
-            for (arrival,) in timed.select("arrival").distinct().orderBy("arrival").collect():
-                self._process_arrival(rows.where(F.col("arrival") == arrival).drop("arrival"), arrival)
+            failed = report.where(~F.col("quality_passed")).orderBy("arrival").select("arrival", "batch_id", "failed_checks").first()
+            reached = report if failed is None else report.where(F.col("arrival") <= failed["arrival"])
+            self._write(reached.drop("arrival"), self.outputs.quality_report)
+            passed = rows if failed is None else rows.where(F.col("arrival") < failed["arrival"])
+            self._write(keyed_latency_metrics(passed, ["batch_id", "service"], self.accuracy), self.outputs.service_metrics)
+            self._write(plan_metrics(passed, self.users, by=("batch_id",)), self.outputs.plan_metrics)
         finally:
+            report.unpersist()
             rows.unpersist()
+        if failed is not None:
+            raise GateFailed(f"{GATE_FAILURE} batch {failed['batch_id']}: {list(failed['failed_checks'])}")
 
-    def _process_arrival(self, rows: DataFrame, arrival: int) -> None:
-        batch_id = dt.datetime.fromtimestamp(arrival, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-        counts = ["total_rows", *PROFILE_COUNTS]
-        profile = quality_profile(rows).select(*counts).first()
-        report = with_gate(
-            self.spark.createDataFrame([tuple(profile)], ", ".join(f"{c} bigint" for c in counts)),
-            self.limit,
-            schema_ok=F.lit(True),
-        ).withColumn("batch_id", F.lit(batch_id))
-        write_batch(report.coalesce(1), self.outputs.quality_report, fmt=self.outputs.fmt, batch_id=batch_id)
-        verdict = report.select("quality_passed", "failed_checks").first()
-        if not verdict["quality_passed"]:
-            raise GateFailed(f"{GATE_FAILURE} batch {batch_id}: {list(verdict['failed_checks'])}")
-        tag = F.lit(batch_id)
-        sm = service_metrics(rows, accuracy=self.accuracy).withColumn("batch_id", tag)
-        write_batch(sm, self.outputs.service_metrics, fmt=self.outputs.fmt, batch_id=batch_id)
-        pm = plan_metrics(rows, self.users).withColumn("batch_id", tag)
-        write_batch(pm, self.outputs.plan_metrics, fmt=self.outputs.fmt, batch_id=batch_id)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Replace the batches in ``rows``, each by one file; several tasks share the many small files."""
+        write_batch(rows.repartition(WRITERS, "batch_id"), path, fmt=self.outputs.fmt)
 
     def run_available(self) -> StreamOutcome:
         """Process every file landed so far, one micro-batch at a time, then stop.

@@ -78,3 +78,27 @@ def test_all_files_of_one_arrival_are_one_batch(spark):
     assert not stream.run_available().stopped_by_gate
     got = sorted((r["batch_id"], r["total_logs"]) for r in reader.read_service_metrics(spark).collect())
     assert got == [("1999-03-03T01:00:00", 2), ("2026-03-03T01:00:00", 9)]
+
+
+def test_jobs_do_not_grow_with_arrivals(spark):
+    def jobs(arrivals):
+        base = tempfile.mkdtemp(prefix="logtally-stream-")
+        stream, reader = make(spark, base)
+        for k in range(arrivals):
+            land(f"{base}/landing", f"{k}.jsonl", dt.datetime(2026, 3, 3, k), rows(k % 9 + 1, 2))
+        tracker = spark.sparkContext.statusTracker()
+        seen = []
+        process = stream.process
+
+        def counted(lines, epoch_id):
+            spark.sparkContext.setJobGroup(base, "one micro-batch")
+            process(lines, epoch_id)
+            seen.extend(tracker.getJobIdsForGroup(base))
+
+        stream.process = counted
+        assert not stream.run_available().stopped_by_gate
+        assert reader.read_service_metrics(spark).count() == arrivals
+        assert seen
+        return len(seen)
+
+    assert jobs(12) <= jobs(2) + 2
