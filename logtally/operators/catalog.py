@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 CATALOG_COLUMNS = ["dataset", "column_name", "data_type", "nullable", "row_count", "null_count", "description"]
 
 
-def describe_dataset(name: str, df: DataFrame, descriptions: dict[str, str] | None = None) -> DataFrame:
+def describe_dataset(
+    name: str, df: DataFrame, descriptions: dict[str, str] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     descriptions = descriptions or {}
-    counts = df.agg(
+    fields = [f for f in df.schema.fields if f.name not in by]
+    counts = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)],
+        *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}") for i, f in enumerate(fields)],
     )
     entries = F.array(
         *[
@@ -28,18 +31,20 @@ def describe_dataset(name: str, df: DataFrame, descriptions: dict[str, str] | No
                 F.col(f"_n{i}").alias("null_count"),
                 F.lit(descriptions.get(f.name)).cast("string").alias("description"),
             )
-            for i, f in enumerate(df.schema.fields)
+            for i, f in enumerate(fields)
         ]
     )
-    return counts.select(F.lit(name).alias("dataset"), F.col("_rows").alias("row_count"), F.inline(entries)).select(
-        *CATALOG_COLUMNS
+    return counts.select(*by, F.lit(name).alias("dataset"), F.col("_rows").alias("row_count"), F.inline(entries)).select(
+        *CATALOG_COLUMNS, *by
     )
 
 
-def column_catalog(datasets: dict[str, DataFrame], descriptions: dict[str, dict[str, str]] | None = None) -> DataFrame:
-    """One row per dataset and column: type, nullability, row and NULL counts, meaning."""
+def column_catalog(
+    datasets: dict[str, DataFrame], descriptions: dict[str, dict[str, str]] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per dataset and column (and value of ``by``): type, nullability, row and NULL counts, meaning."""
     descriptions = descriptions or {}
-    parts = [describe_dataset(name, df, descriptions.get(name)) for name, df in datasets.items()]
+    parts = [describe_dataset(name, df, descriptions.get(name), by) for name, df in datasets.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

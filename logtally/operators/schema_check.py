@@ -36,8 +36,8 @@ def schema_fields_literal(schema: T.StructType) -> Column:
     return F.array(*items).cast(FIELDS_TYPE)
 
 
-def schema_fields_from_table(schema_table: DataFrame) -> DataFrame:
-    """One row holding ``table_fields`` from a (field, data_type, nullable) table.
+def schema_fields_from_table(schema_table: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (for each value of ``by``) holding ``table_fields`` from a (field, data_type, nullable) table.
 
     Fields are ordered as log columns usually are: known log fields first, then the rest
     by name.  The array is as long as the schema is wide.
@@ -52,7 +52,7 @@ def schema_fields_from_table(schema_table: DataFrame) -> DataFrame:
         F.col("nullable").alias("nullable"),
     )
     ordered = F.array_sort(F.collect_list(entry))
-    return schema_table.agg(
+    return schema_table.groupBy(*by).agg(
         F.transform(ordered, lambda e: F.struct(e["name"].alias("name"), e["type"].alias("type"), e["nullable"].alias("nullable")))
         .cast(FIELDS_TYPE)
         .alias("table_fields")
@@ -70,7 +70,7 @@ def _match(fields: Column, name: Column) -> Column:
     return F.filter(fields, lambda t: t["name"] == name)
 
 
-def _compared(contracts: DataFrame, table_fields: Column | DataFrame) -> DataFrame:
+def _compared(contracts: DataFrame, table_fields: Column | DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     base = _with_table_fields(contracts, table_fields)
     cf = F.coalesce(F.col("fields"), F.array().cast(FIELDS_TYPE))
     tf = F.col("table_fields")
@@ -85,6 +85,7 @@ def _compared(contracts: DataFrame, table_fields: Column | DataFrame) -> DataFra
         return F.element_at(_match(tf, c["name"]), 1)
 
     return base.select(
+        *keep,
         "contract_id",
         F.coalesce(F.col("version"), F.lit("unknown")).alias("version"),
         F.filter(cf, lambda c: ~in_table(c)).alias("_missing"),
@@ -128,19 +129,20 @@ def schema_contract_diff(contracts: DataFrame, table_fields: Column | DataFrame)
     return cmp.select("contract_id", "version", F.inline(findings))
 
 
-def schema_summary(contracts: DataFrame, table_fields: Column | DataFrame) -> DataFrame:
+def schema_summary(contracts: DataFrame, table_fields: Column | DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per contract: version, schema_ok and the field names of each kind of finding.
 
     ``schema_ok`` fails on missing, mistyped or wrongly nullable fields; extra fields
     pass.  Missing and mismatched names are in contract order, extra names in table
-    column order.
+    column order.  The columns ``keep`` of ``contracts`` are carried through.
     """
-    cmp = _compared(contracts, table_fields)
+    cmp = _compared(contracts, table_fields, keep)
 
     def names(c: str) -> Column:
         return F.transform(c, lambda f: f["name"])
 
     return cmp.select(
+        *keep,
         "contract_id",
         F.col("version").alias("schema_version"),
         ((F.size("_missing") == 0) & (F.size("_type_mm") == 0) & (F.size("_null_mm") == 0)).alias("schema_ok"),

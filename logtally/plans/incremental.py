@@ -36,7 +36,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,6 +238,12 @@ class RunResult:
         return spark.createDataFrame([row], STATUS_SCHEMA)
 
 
+def typed_fields(implied: dict[str, T.StructField]) -> list[Column]:
+    """The gate's fields and those that lines have, read from staged text with the types that the lines imply."""
+    fields = [implied.get(f.name, f) for f in STANDARD_LOG_SCHEMA.fields if f.name in GATE_FIELDS or f.name in implied]
+    return [F.col(f.name) if f.name == "timestamp" else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields]
+
+
 class IncrementalLogJob:
     """A gated incremental job over a table of landed log lines.
 
@@ -343,27 +349,24 @@ class IncrementalLogJob:
     def stage(self, lines: DataFrame, watermark: str) -> tuple[DataFrame, DataFrame]:
         """Write the lines that may belong to the batch to the staging table, parsed; return
         the batch's rows and the schema that all ``lines`` imply, one row per key."""
-        fmt, this_batch = self.outputs.fmt, F.col("batch_id") == F.lit(watermark)
         landed = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(snapshot_of_lines(self.unread_lines(lines, landed, watermark)), self.outputs.staging, fmt=fmt, batch_id=watermark)
-            staged = read_output(self.spark, self.outputs.staging, STAGED_SCHEMA, fmt=fmt).where(this_batch)
-            write_batch(summarize_files(staged), self.outputs.file_summaries, fmt=fmt, batch_id=watermark)
+            staged = self._stage_lines(lines, landed, watermark)
             schema = schema_table_of_summaries(self._summaries().join(landed, "file_name", "left_semi"))
             # Other keys only matter to the schema check; as columns they could clash with these.
             implied = {f.name: f for f in schema_of_table(schema.where(F.col("field").isin(LOG_FIELD_ORDER))).fields}
         finally:
             landed.unpersist()
-        fields = [implied.get(f.name, f) for f in STANDARD_LOG_SCHEMA.fields if f.name in GATE_FIELDS or f.name in implied]
-        rows = logs_since(staged, watermark).select(
-            "file_name",
-            "line_no",
-            "arrived_at",
-            *[F.col(f.name) if f.name == "timestamp" else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields],
-            "batch_id",
-        )
+        rows = logs_since(staged, watermark).select("file_name", "line_no", "arrived_at", *typed_fields(implied), "batch_id")
         return rows, schema
 
+    def _stage_lines(self, lines: DataFrame, landed: DataFrame, watermark: str) -> DataFrame:
+        fmt = self.outputs.fmt
+        write_batch(snapshot_of_lines(self.unread_lines(lines, landed, watermark)), self.outputs.staging, fmt=fmt, batch_id=watermark)
+        staged = read_output(self.spark, self.outputs.staging, STAGED_SCHEMA, fmt=fmt).where(F.col("batch_id") == F.lit(watermark))
+        write_batch(summarize_files(staged), self.outputs.file_summaries, fmt=fmt, batch_id=watermark)
+        return staged
+
     def _clear_outputs(self, batch_id: str) -> None:
         """Empty what a crashed or failed run wrote for a batch that has turned out to have no rows."""
         out = self.outputs
@@ -475,14 +478,3 @@ class IncrementalLogJob:
 
     def read_state(self) -> DataFrame:
         return self.outputs.read_state(self.spark)
-
-
-def replay_arrivals(job: IncrementalLogJob, lines: DataFrame) -> list[RunResult]:
-    """Run the job once per distinct arrival time, ascending, each run seeing the lines
-    that had arrived by then, as a daily schedule would.
-
-    Each run is a full distributed job; only the list of arrival times (one value per
-    landed file group) is brought to the driver to drive the schedule.
-    """
-    arrivals = [r[0] for r in lines.select("arrived_at").distinct().orderBy("arrived_at").collect()]
-    return [job.run(lines.where(F.col("arrived_at") <= F.lit(a))) for a in arrivals]

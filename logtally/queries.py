@@ -27,7 +27,8 @@ from logtally.operators.schema_check import (
 from logtally.plans.clean_logs import CleanLogs
 from logtally.plans.full_refresh import full_refresh as run_full_refresh
 from logtally.plans.full_refresh import read_refreshed_metrics
-from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
+from logtally.plans.incremental import IncrementalLogJob, JobOutputs
+from logtally.plans.replay import replay_arrivals
 from logtally.plans.workspace import fresh_output_dir
 from logtally.schemas import (
     EPOCH_WATERMARK,

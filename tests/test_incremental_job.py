@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.plans.incremental import IncrementalLogJob, JobOutputs, replay_arrivals
+from logtally.plans.incremental import IncrementalLogJob, JobOutputs
+from logtally.plans.replay import replay_arrivals
 from logtally.schemas import RUN_STATE_SCHEMA
 from logtally.sources.jsonl import read_landed_files
 
@@ -240,6 +241,33 @@ def test_replay_recovers_after_a_diluted_failure(spark, env):
     assert got == expected
 
 
+def test_replay_leaves_what_single_runs_leave(spark, env, monkeypatch):
+    monkeypatch.setattr("logtally.plans.replay.RUNS_AT_ONCE", 2)  # so that runs also depend on earlier groups
+    hours = [T0 + dt.timedelta(hours=h) for h in range(5)]
+    files = lines_df(spark, [
+        ("a.jsonl", hours[0], ["not json"]),
+        ("b.jsonl", hours[1], day(1, 2) + [line("2024-01-01T00:00:09", service=None)]),
+        ("c.jsonl", hours[2], [line(f"2024-01-02T00:{m:02d}:{s:02d}") for m in range(5) for s in range(60)]),
+        ("d.jsonl", hours[3], day(1, 2) + [json.dumps(json.loads(t) | {"later": 1}) for t in day(3, 2, user=2)]),
+        ("e.jsonl", hours[4], day(4, 2, level="DEBUG")),
+    ])
+    contracts, users, root = env
+    single, together = (IncrementalLogJob(spark, JobOutputs(f"{root}/{name}"), contracts, users) for name in ("single", "together"))
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        spark.sparkContext.setJobGroup(f"{root}-single", "one run per arrival")
+        expected = [single.run(files.where(F.col("arrived_at") <= F.lit(h))) for h in hours]
+        spark.sparkContext.setJobGroup(f"{root}-together", "all arrivals together")
+        assert replay_arrivals(together, files) == expected
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.status for r in expected] == ["no_data", "failed_gate", "succeeded", "succeeded", "failed_gate"]
+    assert 0 < len(tracker.getJobIdsForGroup(f"{root}-together")) < len(tracker.getJobIdsForGroup(f"{root}-single"))
+    for name in ("read_quality_report", "read_service_metrics", "read_plan_metrics", "read_catalog", "read_lineage", "read_state"):
+        left, right = (sorted(map(repr, getattr(job, name)().drop("started_at", "finished_at").collect())) for job in (single, together))
+        assert left == right, name
+
+
 def test_unusual_keys_stay_extra_fields(spark, env):
     job = make_job(spark, env)
     # Keys made up for the test: some clash with columns, and many occur once.
