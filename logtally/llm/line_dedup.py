@@ -84,14 +84,32 @@ def without_repeated_lines(spark: SparkSession, documents: DataFrame, similarity
 
 
 def _similar_lines(spark: SparkSession, texts: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between different lines with a small edit distance."""
-    keyed = firsts.where(F.col("size") * (1 - similarity) >= 1 - 1e-9).select("line", "sketch").mapInArrow(_under_keys, "key long, line long, high long, low long")
-    pairs = stored(spark, keyed.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_close_lines, "a long, b long").distinct(), "close-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").select("line", "first.*")
+    """Links ``a``, ``b`` between different lines with a small edit distance, which connect all such lines that meet.
+
+    First each line is compared with its nearest neighbours under each key. Most groups of similar
+    lines are then connected. Between lines that aren't, all other pairs that meet are compared too.
+    """
+    sketched = firsts.where(F.col("size") * (1 - similarity) >= 1 - 1e-9).select("line", F.col("line").alias("part"), "sketch")
+    pairs = stored(spark, _meeting(sketched, _next_lines), "close-lines")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").select("line", "sketch", "first.*")
     # Reading the documents again costs less than moving all of them to the few lines that are wanted.
     table = key_filter(wanted.select("doc_id", "line_no").mapInArrow(_placed, "key long"))
     forms = texts.mapInArrow(_forms(table), "line long, form string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
     forms = stored(spark, forms, "line-forms")
+    links = stored(spark, _within_distance(pairs, forms, similarity), "line-links")
+    parts = connected_components(spark, links)
+    apart = wanted.join(parts, wanted.line == parts.node, "left").select("line", F.coalesce("component", "line").alias("part"), "sketch")
+    others = _meeting(apart, _all_lines).join(pairs, ["a", "b"], "left_anti")
+    return links.unionByName(_within_distance(others, forms, similarity))
+
+
+def _meeting(sketched: DataFrame, met: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The pairs that ``met`` finds among the lines under each key."""
+    keyed = sketched.mapInArrow(_under_keys, "key long, line long, part long, high long, low long")
+    return keyed.repartition("key").sortWithinPartitions("key", "part", "line").mapInArrow(met, "a long, b long").distinct()
+
+
+def _within_distance(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
     a, b = (forms.select(F.col("line").alias(x), F.col("form").alias(f"{x}_form")) for x in "ab")
     most = F.floor((1 - similarity) * F.greatest(F.length("a_form"), F.length("b_form")) + 1e-9).cast("int")
     likely = pairs.join(a, "a").join(b, "b").mapInArrow(_worth_comparing(similarity), "a long, b long, a_form string, b_form string")
@@ -225,34 +243,50 @@ def _under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = sketch[of_parts, 4 + part].astype(np.uint64) << np.uint64(8) | (part % 3).astype(np.uint64)
         at = np.r_[np.repeat(np.arange(len(sketch)), len(BLOCK_PAIRS)), of_parts]
         keys = np.r_[mixed(pairs.ravel()) & ~np.uint64(1), mixed(parts) | np.uint64(1)]
-        columns = [keys.view(np.int64), batch.column("line").to_numpy()[at], both[at, 0].view(np.int64), both[at, 1].view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "high", "low"])
+        columns = [keys.view(np.int64), *(batch.column(c).to_numpy()[at] for c in ("line", "part")), both[at, 0].view(np.int64), both[at, 1].view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "part", "high", "low"])
 
 
-def _close_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line linked with the next one under its key whose SimHash is close.
+def _next_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with the next and the last one before it, under its key, whose SimHash is close.
 
-    So a group of similar lines is a chain, however large it is, and not all its pairs.
+    So a group of similar lines is a chain, however large it is, and every line with a close one is in a pair.
     """
+    return _close_lines(batches, every=False)
+
+
+def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with every later one under its key that is of another part and whose SimHash is close."""
+    return _close_lines(batches, every=True)
+
+
+def _close_lines(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
     upper = np.uint64(48)
     for table in whole_groups(batches, "key", rows=200_000):
-        key, line, high, low = (table[c].to_numpy().view(np.uint64) for c in ("key", "line", "high", "low"))
+        key, line, part, high, low = (table[c].to_numpy().view(np.uint64) for c in ("key", "line", "part", "high", "low"))
         size, low = (low >> upper).astype(np.int64), low & np.uint64((1 << 48) - 1)
         short = np.clip(2 - size / SHORT_LINE, 0, 1) * (key & np.uint64(1))
         most = MOST_DIFFERENT + MORE_IF_SHORT * short
-        active, step, found = np.arange(len(key)), 1, []
-        while len(active):
-            active = active[active + step < len(key)]
-            active = active[key[active] == key[active + step]]
-            other = active + step
-            close = np.bitwise_count(high[active] ^ high[other]).astype(np.int64) + np.bitwise_count(low[active] ^ low[other]) <= most[active]
-            # Characters take up to four bytes, so the lengths in bytes only rule out what differs much.
-            close &= (2 * np.minimum(size[active], size[other]) >= np.maximum(size[active], size[other])) & (line[active] != line[other])
-            found.append(np.column_stack([line[active[close]], line[other[close]]]))
-            active = active[~close]
-            step += 1
-        links = np.concatenate([*found, np.zeros((0, 2), np.uint64)]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+        # Lines of one part stand together, so each line's search begins beyond its own part.
+        bounds = np.r_[0, np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1, len(key)]
+        begin, end = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+        for start, way in ((end, 1), (begin - 1, -1)) if not every else ((end, 1),):
+            active, step = np.arange(len(key)), 0
+            while len(active):
+                other = start[active] + way * step
+                inside = (other >= 0) & (other < len(key))
+                active, other = active[inside], other[inside]
+                inside = key[active] == key[other]
+                active, other = active[inside], other[inside]
+                close = np.bitwise_count(high[active] ^ high[other]).astype(np.int64) + np.bitwise_count(low[active] ^ low[other]) <= most[active]
+                # Characters take up to four bytes, so the lengths in bytes only rule out what differs much.
+                close &= 2 * np.minimum(size[active], size[other]) >= np.maximum(size[active], size[other])
+                if close.any():
+                    a, b = line[active[close]].view(np.int64), line[other[close]].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                if not every:
+                    active = active[~close]
+                step += 1
 
 
 def _place_keys(doc_ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -172,3 +172,20 @@ def test_queries_see_all_of_a_small_table(spark):
     for r in nearest_vectors(spark, frame, is_query="true", nearest=39).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == exact_neighbours(list(range(40)), vectors, range(40), 39)
+
+
+def test_a_similar_line_is_found_behind_others_that_only_look_close(spark):
+    rng = np.random.default_rng(3)
+
+    def letters(n):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), n))
+
+    rows = []
+    for _ in range(30):
+        # Lines made up for the test: one with a typo, and eight whose ends differ too much.
+        line = letters(160)
+        others = [line[:130] + letters(20) + line[150:] for _ in range(8)]
+        rows += [line, *others, line[:140] + "#9" + line[142:]]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    removed = {r.doc_id for r in without_repeated_lines(spark, table).where("n_removed > 0").collect()}
+    assert {10 * k + 9 for k in range(30)} <= removed
