@@ -36,6 +36,8 @@ BLOCK_BITS = 12
 BLOCK_PAIRS = np.array([(i, (i + 1) % 8) for i in range(8)])
 #: Hashed features of a line, and lines that are described at a time.
 FEATURES, LINES_AT_ONCE = 512, 2_000
+#: Bytes of text whose lines are described at a time; describing them takes many times as much memory.
+DESCRIBED_BYTES = 1 << 20
 #: Lines of about this many bytes are described by runs of 2 bytes, twice as long ones by 3, and four times by 4.
 SHORT_LINE = 80
 #: Lengths that a third of a line is rounded down to, so that lines of nearly one length are cut alike.
@@ -143,7 +145,7 @@ def _line_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _described_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """Each line that is long enough: its place, a hash of its normalized form, its length and its sketch."""
-    for batch in bounded_slices(batches, "text"):
+    for batch in bounded_slices(batches, "text", DESCRIBED_BYTES):
         data, bounds, text, numbers = _lines(batch.column("text"))
         whole = _line_hashes(data, bounds)
         data, bounds = _single_spaced(data, bounds)
