@@ -102,3 +102,14 @@ def test_jobs_do_not_grow_with_arrivals(spark):
         return len(seen)
 
     assert jobs(12) <= jobs(2) + 2
+
+
+def test_an_arrival_without_usable_rows_has_a_report_and_no_metrics(spark):
+    base = tempfile.mkdtemp(prefix="logtally-stream-")
+    stream, reader = make(spark, base)
+    land(f"{base}/landing", "a.jsonl", dt.datetime(2026, 3, 3, 1), ["not json"])
+    land(f"{base}/landing", "b.jsonl", dt.datetime(2026, 3, 3, 2), rows(2, 3))
+    assert not stream.run_available().stopped_by_gate
+    reports = {(r["batch_id"], r["total_rows"], r["quality_passed"]) for r in reader.read_quality_report(spark).collect()}
+    assert reports == {("2026-03-03T01:00:00", 0, True), ("2026-03-03T02:00:00", 3, True)}
+    assert [r["batch_id"] for r in reader.read_plan_metrics(spark).collect()] == ["2026-03-03T02:00:00"]
