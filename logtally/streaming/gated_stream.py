@@ -97,8 +97,10 @@ class GatedLogStream:
         timed = lines.withColumn("arrival", F.unix_timestamp("arrived_at"))
         parsed = parse_log_lines(timed, self.schema, keep=("arrival",), strict=True, corrupt_col=None)
         # The micro-batch is parsed once and read for the gate and the metrics; a lost
-        # block is recomputed from the micro-batch's files.
-        rows = parsed.where(is_valid_log_time("timestamp")).withColumn("batch_id", _time_text("arrival")).persist(StorageLevel.MEMORY_AND_DISK)
+        # block is recomputed from the micro-batch's files. Rows are filtered only after that, as
+        # Spark would move the filter below the parser and parse each line again for every use of its time.
+        parsed = parsed.withColumn("usable", is_valid_log_time("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = parsed.where("usable").drop("usable").withColumn("batch_id", _time_text("arrival"))
         # An arrival without a usable row has a report too.
         profile = timed.select("arrival").distinct().join(quality_profile(rows, group_by=["arrival"]), "arrival", "left")
         profile = profile.fillna(0, ["total_rows", *PROFILE_COUNTS]).withColumn("batch_id", _time_text("arrival"))
@@ -112,7 +114,7 @@ class GatedLogStream:
             self._write(plan_metrics(passed, self.users, by=("batch_id",)), self.outputs.plan_metrics)
         finally:
             report.unpersist()
-            rows.unpersist()
+            parsed.unpersist()
         if failed is not None:
             raise GateFailed(f"{GATE_FAILURE} batch {failed['batch_id']}: {list(failed['failed_checks'])}")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,7 +89,9 @@ class LiveServiceMetrics:
     def process(self, lines: DataFrame, epoch_id: int) -> None:
         """Bring the tables up to date with one micro-batch of ``line`` and ``arrived_at``."""
         parsed = parse_log_lines(lines, STANDARD_LOG_SCHEMA, keep=("arrived_at",), strict=True)
-        good = parsed.where(F.size(fault_reasons()) == 0).groupBy(*LOG_FIELD_ORDER).agg(F.min("arrived_at").alias("arrived_at"))
+        # Kept before the filter, which Spark would otherwise move below the parser and parse each line again for every field in it.
+        parsed = parsed.select(*LOG_FIELD_ORDER, "arrived_at", (F.size(fault_reasons()) == 0).alias("good")).persist(StorageLevel.MEMORY_AND_DISK)
+        good = parsed.where("good").groupBy(*LOG_FIELD_ORDER).agg(F.min("arrived_at").alias("arrived_at"))
         stamped = good.select(
             "*",
             F.substring("timestamp", 1, 13).alias("hour"),
@@ -98,6 +101,7 @@ class LiveServiceMetrics:
         # Parsed once; all tables are made from this copy.
         at = fresh_output_dir(self.spark, "live_metrics")
         stamped.write.parquet(at)
+        parsed.unpersist()
         stamped = self.spark.read.schema(stamped.schema).parquet(at)
         in_time = stamped.where("NOT late")
         self._remember(in_time)

@@ -1,7 +1,9 @@
 """The stream form of the gated run: one micro-batch per landed file, a failed gate stops
 the stream uncommitted, and a restart from the checkpoint neither skips nor repeats."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 import tempfile
@@ -113,3 +115,21 @@ def test_an_arrival_without_usable_rows_has_a_report_and_no_metrics(spark):
     reports = {(r["batch_id"], r["total_rows"], r["quality_passed"]) for r in reader.read_quality_report(spark).collect()}
     assert reports == {("2026-03-03T01:00:00", 0, True), ("2026-03-03T02:00:00", 3, True)}
     assert [r["batch_id"] for r in reader.read_plan_metrics(spark).collect()] == ["2026-03-03T02:00:00"]
+
+
+def test_lines_are_parsed_once_and_not_again_in_a_filter(spark):
+    base = tempfile.mkdtemp(prefix="logtally-stream-")
+    stream, _ = make(spark, base)
+    land(f"{base}/landing", "a.jsonl", dt.datetime(2026, 3, 3, 1), rows(1, 3))
+    plans = io.StringIO()
+    write = stream._write
+
+    def explained(written, path):
+        with contextlib.redirect_stdout(plans):
+            written.explain()
+        write(written, path)
+
+    stream._write = explained
+    assert not stream.run_available().stopped_by_gate
+    parsing = [line for line in plans.getvalue().splitlines() if "parseJson" in line]
+    assert parsing and all("Project [" in line and line.count("parseJson") == 1 for line in parsing)
