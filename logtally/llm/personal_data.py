@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from logtally.llm.batches import bounded_slices
 from logtally.llm.boosting import BoostedTrees
+from logtally.llm.storage import stored
 
-#: Candidates that the trees are fitted on, at most.
-TRAINING_CANDIDATES = 20_000
 #: Share of the chosen held-out candidates that must be right.
 PRECISION = 0.98
+#: Steps that probabilities are rounded down to when the threshold is chosen.
+SCORE_STEPS = 10_000
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -170,27 +172,38 @@ def labelled_candidates(text: str) -> Iterator[tuple[list[float], bool]]:
         yield from ((features(near, a, b), True) for a, b in _untouched(near, exact_spans(near)) if a <= here and there <= b)
 
 
-def fitted_selector(documents: DataFrame, sample: int = TRAINING_CANDIDATES) -> Selector | None:
-    """Trees fitted on at most ``sample`` candidates of ``documents``; None if they hold no personal data to learn from."""
+def fitted_selector(documents: DataFrame) -> Selector | None:
+    """Trees fitted on all candidates of ``documents``; None if they hold no personal data to learn from.
+
+    A quarter of the candidates is held out, and all of these calibrate the threshold.
+    """
+    spark = documents.sparkSession
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text"):
-            rows = [r for t in batch.column("text").to_pylist() if t for r in labelled_candidates(t)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows], pa.bool_())], ["features", "label"])
-
-    rows = documents.select(F.col("text").cast("string")).mapInArrow(described, "features array<double>, label boolean").limit(sample).collect()
-    labels = np.array([r.label for r in rows], float)
-    held = np.arange(len(rows)) % 4 == 3
-    if not labels[held].any() or labels[~held].all() or not labels[~held].any():
+            # The text itself decides what is held out, wherever Spark puts it.
+            rows = [(*r, (crc32(t.encode()) + i) % 4 == 3) for t in batch.column("text").to_pylist() if t for i, r in enumerate(labelled_candidates(t))]
+            columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.list_(pa.float64()), pa.bool_(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, ["features", "label", "held"])
+
+    found = documents.select(F.col("text").cast("string")).mapInArrow(described, "features array<double>, label boolean, held boolean")
+    found = stored(spark, found, "personal-data-candidates")
+    kinds = {(r.held, r.label) for r in found.select("held", "label").distinct().collect()}
+    if not {(True, True), (False, True), (False, False)} <= kinds:
         return None
-    matrix = np.array([r.features for r in rows], float)
-    trees = BoostedTrees().fit(matrix[~held], labels[~held])
-    scores = trees.probability(matrix[held])
-    order = np.argsort(-scores)
-    right = np.cumsum(labels[held][order]) / np.arange(1, len(order) + 1)
-    last = np.r_[np.diff(scores[order]) != 0, True]  # a threshold takes all candidates of equal score
-    enough = np.flatnonzero((right >= PRECISION) & last)
-    return Selector(trees, float(scores[order][enough[-1]])) if len(enough) else None
+    trees = BoostedTrees().fit(spark, found.where("NOT held"))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                steps = np.floor(trees.probability(features) * SCORE_STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column("label")], ["step", "label"])
+
+    steps = found.where("held").mapInArrow(scored, "step long, label boolean").groupBy("step").agg(F.count("*").alias("taken"), F.count_if("label").alias("right"))
+    step, taken, right = np.array(steps.orderBy(F.desc("step")).collect()).T
+    enough = np.flatnonzero(right.cumsum() >= PRECISION * taken.cumsum())
+    return Selector(trees, float(step[enough[-1]] / SCORE_STEPS)) if len(enough) else None
 
 
 def personal_data(documents: DataFrame, selector: Selector | None) -> DataFrame:
