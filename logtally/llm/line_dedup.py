@@ -92,7 +92,7 @@ def _similar_lines(spark: SparkSession, texts: DataFrame, firsts: DataFrame, sim
     lines are then connected. Between lines that aren't, all other pairs that meet are compared too.
     """
     sketched = firsts.where(F.col("size") * (1 - similarity) >= 1 - 1e-9).select("line", F.col("line").alias("part"), "sketch")
-    pairs = stored(spark, _meeting(sketched, _next_lines), "close-lines")
+    pairs = stored(spark, _meeting(sketched, _close_lines(similarity, every=False)), "close-lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").select("line", "sketch", "first.*")
     # Reading the documents again costs less than moving all of them to the few lines that are wanted.
     table = key_filter(wanted.select("doc_id", "line_no").mapInArrow(_placed, "key long"))
@@ -101,13 +101,13 @@ def _similar_lines(spark: SparkSession, texts: DataFrame, firsts: DataFrame, sim
     links = stored(spark, _within_distance(pairs, forms, similarity), "line-links")
     parts = connected_components(spark, links)
     apart = wanted.join(parts, wanted.line == parts.node, "left").select("line", F.coalesce("component", "line").alias("part"), "sketch")
-    others = _meeting(apart, _all_lines).join(pairs, ["a", "b"], "left_anti")
+    others = _meeting(apart, _close_lines(similarity, every=True)).join(pairs, ["a", "b"], "left_anti")
     return links.unionByName(_within_distance(others, forms, similarity))
 
 
 def _meeting(sketched: DataFrame, met: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """The pairs that ``met`` finds among the lines under each key."""
-    keyed = sketched.mapInArrow(_under_keys, "key long, line long, part long, high long, low long")
+    keyed = sketched.mapInArrow(_under_keys, "key long, line long, part long, high long, low long, letters long")
     return keyed.repartition("key").sortWithinPartitions("key", "part", "line").mapInArrow(met, "a long, b long").distinct()
 
 
@@ -175,8 +175,8 @@ def _single_spaced(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
 
 def line_sketches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each line, ten 32-bit numbers: four with its SimHash and length, and six with hashes of two thirds of it."""
-    out = np.zeros((len(starts), 10), np.uint32)
+    """For each line, twelve 32-bit numbers: four with its SimHash and length, six with hashes of two thirds of it, and two with its letter counts."""
+    out = np.zeros((len(starts), 12), np.uint32)
     runs = np.zeros(len(data), np.uint64)
     grams = {}
     for n in range(4):
@@ -187,10 +187,22 @@ def line_sketches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
         bits = np.zeros((len(a), 128), bool)
         bits[:, :BITS] = _features(grams, a, b) @ _DIRECTIONS > 0
         out[i : i + len(a), :4] = np.packbits(bits, axis=1, bitorder="little").view(np.uint32)
-    sizes = ends - starts
-    out[:, 3] |= np.minimum(sizes, 65535).astype(np.uint32) << np.uint32(16)
+    characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+    out[:, 3] |= np.minimum(characters[ends] - characters[starts], 65535).astype(np.uint32) << np.uint32(16)
     if len(starts):
-        out[:, 4:] = _part_hashes(data, starts, ends)
+        out[:, 4:10] = _part_hashes(data, starts, ends)
+        out[:, 10:] = _letter_counts(data, starts, ends).view(np.uint32)
+    return out
+
+
+def _letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many characters of each line are in each of eight classes, 255 at most; the last byte of a character gives its class."""
+    last = np.r_[(data[1:] & 0xC0) != 0x80, True]
+    kind = np.where(last, data & 7, 8)
+    out = np.zeros((len(starts), 8), np.uint8)
+    for k in range(8):
+        before = np.r_[0, np.cumsum(kind == k)]
+        out[:, k] = np.minimum(before[ends] - before[starts], 255)
     return out
 
 
@@ -232,63 +244,63 @@ def _part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line under its keys, with its SimHash and length; keys of its text are odd, those of its SimHash even."""
+    """Each line under its keys, with its SimHash, length and letter counts; keys of its text are odd, those of its SimHash even."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, 10)
-        both = np.ascontiguousarray(sketch[:, :4]).view(np.uint64)
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, 12)
+        both, letters = (np.ascontiguousarray(x).view(np.int64) for x in (sketch[:, :4], sketch[:, 10:]))
         bits = np.unpackbits(np.ascontiguousarray(sketch[:, :3]).view(np.uint8), axis=1, bitorder="little").reshape(len(sketch), 8, BLOCK_BITS)
         blocks = (bits * (1 << np.arange(BLOCK_BITS))).sum(axis=2).astype(np.uint64)
         pairs = blocks[:, BLOCK_PAIRS[:, 0]] << np.uint64(20) | blocks[:, BLOCK_PAIRS[:, 1]] << np.uint64(8) | np.arange(len(BLOCK_PAIRS), dtype=np.uint64)
-        of_parts, part = np.nonzero(sketch[:, 4:])
+        of_parts, part = np.nonzero(sketch[:, 4:10])
         parts = sketch[of_parts, 4 + part].astype(np.uint64) << np.uint64(8) | (part % 3).astype(np.uint64)
         at = np.r_[np.repeat(np.arange(len(sketch)), len(BLOCK_PAIRS)), of_parts]
         keys = np.r_[mixed(pairs.ravel()) & ~np.uint64(1), mixed(parts) | np.uint64(1)]
-        columns = [keys.view(np.int64), *(batch.column(c).to_numpy()[at] for c in ("line", "part")), both[at, 0].view(np.int64), both[at, 1].view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "part", "high", "low"])
+        columns = [keys.view(np.int64), *(batch.column(c).to_numpy()[at] for c in ("line", "part")), both[at, 0], both[at, 1], letters[at, 0]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "part", "high", "low", "letters"])
 
 
-def _next_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line with the next and the last one before it, under its key, whose SimHash is close.
+def _close_lines(similarity: float, every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each line with others under its key that are of another part and whose SimHash, length and letters are close.
 
-    So a group of similar lines is a chain, however large it is, and every line with a close one is in a pair.
+    These are all later ones, or else only the next and the last one before it. So a group of similar
+    lines is a chain, however large it is, and every line with a close one is in a pair.
     """
-    return _close_lines(batches, every=False)
-
-
-def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line with every later one under its key that is of another part and whose SimHash is close."""
-    return _close_lines(batches, every=True)
-
-
-def _close_lines(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
-    upper = np.uint64(48)
-    for table in whole_groups(batches, "key", rows=200_000):
-        key, line, part, high, low = (table[c].to_numpy().view(np.uint64) for c in ("key", "line", "part", "high", "low"))
-        size, low = (low >> upper).astype(np.int64), low & np.uint64((1 << 48) - 1)
-        short = np.clip(2 - size / SHORT_LINE, 0, 1) * (key & np.uint64(1))
-        most = MOST_DIFFERENT + MORE_IF_SHORT * short
-        # Lines of one part stand together, so each line's search begins beyond its own part.
-        bounds = np.r_[0, np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1, len(key)]
-        begin, end = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
-        for start, way in ((end, 1), (begin - 1, -1)) if not every else ((end, 1),):
-            active, step = np.arange(len(key)), 0
-            while len(active):
-                other = start[active] + way * step
-                inside = (other >= 0) & (other < len(key))
-                active, other = active[inside], other[inside]
-                inside = key[active] == key[other]
-                active, other = active[inside], other[inside]
-                close = np.bitwise_count(high[active] ^ high[other]).astype(np.int64) + np.bitwise_count(low[active] ^ low[other]) <= most[active]
-                # Characters take up to four bytes, so the lengths in bytes only rule out what differs much.
-                close &= 2 * np.minimum(size[active], size[other]) >= np.maximum(size[active], size[other])
-                if close.any():
-                    a, b = line[active[close]].view(np.int64), line[other[close]].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-                if not every:
-                    active = active[~close]
-                step += 1
+
+    def close_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper = np.uint64(48)
+        for table in whole_groups(batches, "key", rows=200_000):
+            key, line, part, high, low = (table[c].to_numpy().view(np.uint64) for c in ("key", "line", "part", "high", "low"))
+            letters = np.ascontiguousarray(table["letters"].to_numpy()).view(np.uint8).reshape(-1, 8).astype(np.int16)
+            size, low = (low >> upper).astype(np.int64), low & np.uint64((1 << 48) - 1)
+            short = np.clip(2 - size / SHORT_LINE, 0, 1) * (key & np.uint64(1))
+            most = MOST_DIFFERENT + MORE_IF_SHORT * short
+            # Lines of one part stand together, so each line's search begins beyond its own part.
+            bounds = np.r_[0, np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1, len(key)]
+            begin, end = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+            for start, way in ((end, 1), (begin - 1, -1)) if not every else ((end, 1),):
+                active, step = np.arange(len(key)), 0
+                while len(active):
+                    other = start[active] + way * step
+                    inside = (other >= 0) & (other < len(key))
+                    active, other = active[inside], other[inside]
+                    inside = key[active] == key[other]
+                    active, other = active[inside], other[inside]
+                    close = np.bitwise_count(high[active] ^ high[other]).astype(np.int64) + np.bitwise_count(low[active] ^ low[other]) <= most[active]
+                    # An edit changes the length by one character at most, and two of the letter counts, so no similar line is ruled out.
+                    edits = (1 - similarity) * np.maximum(size[active], size[other]) + 1e-9
+                    close &= np.abs(size[active] - size[other]) <= edits
+                    near = np.flatnonzero(close)
+                    close[near] = np.abs(letters[active[near]] - letters[other[near]]).sum(axis=1) <= 2 * edits[near]
+                    if close.any():
+                        a, b = line[active[close]].view(np.int64), line[other[close]].view(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                    if not every:
+                        active = active[~close]
+                    step += 1
+
+    return close_lines
 
 
 def _place_keys(doc_ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:

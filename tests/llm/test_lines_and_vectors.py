@@ -66,6 +66,25 @@ def test_no_similar_pair_is_ruled_out_before_its_distance_is_known():
     assert near <= kept and len(kept) < len(rows)
 
 
+def test_unlike_lines_that_meet_are_told_apart_before_they_are_paired():
+    # Lines of a few made-up syllables, all under one key and with equal SimHashes.
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice(["th", "on", "er", "in", "ea", "ti", "ñé", "文"]) for _ in range(draw.randint(1, 5)))
+    lines = [" ".join(word() for _ in range(draw.randint(6, 16))) for _ in range(200)]
+    lines += [changed_lines(draw, x)[draw.randrange(3)] for x in lines]
+    data = np.frombuffer("".join(lines).encode(), np.uint8)
+    ends = np.cumsum([len(x.encode()) for x in lines])
+    sketches = line_dedup.line_sketches(data, np.r_[0, ends[:-1]], ends)
+    numbers = pa.array(range(len(lines)), pa.int64())
+    keyed = next(line_dedup._under_keys(iter([pa.record_batch([numbers, numbers, pa.array([s.tobytes() for s in sketches])], ["line", "part", "sketch"])])))
+    rows = {r["line"]: r | {"key": 2, "high": 0, "low": r["low"] >> 48 << 48} for r in keyed.to_pylist()}
+    batch = pa.RecordBatch.from_pylist([rows[i] for i in range(len(lines))], keyed.schema)
+    met = {(r["a"], r["b"]) for part in line_dedup._close_lines(0.9, every=True)(iter([batch])) for r in part.to_pylist()}
+    near = {(i, j) for j in range(200, 400) for i in (j - 200, *range(0, 200, 20)) if plain_distance(lines[i], lines[j]) <= 0.1 * max(len(lines[i]), len(lines[j]))}
+    assert len(near) > 100 and near <= met
+    assert len(met) < 0.05 * len(lines) ** 2 / 2
+
+
 def test_lines_are_the_same_whatever_else_is_in_the_table(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 9)))
