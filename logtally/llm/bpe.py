@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from tokenizers import Tokenizer
 
 from logtally.llm.batches import bounded_slices
 
-#: Words remembered by a Python worker; beyond that it starts a new table.
+#: Words remembered by a Python worker; beyond that it forgets those that its next texts don't have.
 REMEMBERED_WORDS = 400_000
 _NO_RANK = np.iinfo(np.int64).max
-#: Latin letters, then any ASCII punctuation.
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
+#: A line with Latin letters, then any ASCII punctuation.
+_LATIN_WORD = re.compile("^(([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*))$", re.MULTILINE)
 
 
 class WordEncoder:
@@ -63,10 +64,10 @@ class WordEncoder:
     def lookup(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all of them in the table ``known`` afterwards."""
         words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        here = set().union(*words)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.runs = {"": b""}, {}
-        known = self.known
-        self._learn([w for w in set().union(*words) if w not in known])
+            self.known, self.runs = {"": b""} | {w: self.known[w] for w in here.intersection(self.known)}, {}
+        self._learn(here.difference(self.known))
         return words
 
     def decoded(self, ids: bytes) -> str:
@@ -80,25 +81,24 @@ class WordEncoder:
         whole = [p for p, _ in self._cut("".join(letters))[0]]
         return {ord(c): s for c, s in zip(letters, spelled)} if whole == ["".join(spelled)] else {}
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Add ``words`` to the table.
 
         Many differ only in capitals and in the punctuation after them, so the run of letters
         and the punctuation are looked up apart.
         """
-        latin = list(filter(None, map(_LATIN_WORD.fullmatch, words))) if self.letters else []
-        tails = {m[2] for m in latin}.difference(self.known)
-        self._learn_whole([*tails, *set(words).difference([m[0] for m in latin])])
+        latin = _LATIN_WORD.findall("\n".join(words)) if self.letters else []
+        whole, runs, tails = zip(*latin) if latin else ((), (), ())
+        self._learn_whole([*set(tails).difference(self.known), *words.difference(whole)])
         if not latin:
             return
-        runs = " ".join([m[1] for m in latin]).translate(self.letters).split(" ")
+        runs = " ".join(runs).translate(self.letters).split(" ")
         new = list(set(runs).difference(self.runs))
         for k in range(0, len(new), 20_000):
             part = new[k : k + 20_000]
             ids, piece = self._merged_pieces(part)
             self._keep(self.runs, part, ids, np.searchsorted(piece, np.arange(len(part) + 1)).tolist())
-        for m, run in zip(latin, runs):
-            self.known[m[0]] = self.runs[run] + self.known[m[2]]
+        self.known.update(zip(whole, map(add, map(self.runs.__getitem__, runs), list(map(self.known.__getitem__, tails)))))
 
     def _learn_whole(self, words: list[str]) -> None:
         plain = [w for w in words if not any(s in w for s in self.special)]
@@ -143,13 +143,16 @@ class WordEncoder:
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All symbols after the last merge, with the word that each belongs to."""
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        ranks = np.full(len(symbols), _NO_RANK)
+        new = np.arange(len(symbols))  # symbols whose pair with the next one isn't ranked yet
         while len(symbols):
-            ranks = np.full(len(symbols), _NO_RANK)
-            inside = np.flatnonzero(word[1:] == word[:-1])
-            keys = symbols[inside] * self.size + symbols[inside + 1]
+            ranks[new] = _NO_RANK
+            new = new[new < len(symbols) - 1]
+            new = new[word[new] == word[new + 1]]
+            keys = symbols[new] * self.size + symbols[new + 1]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             found = self.keys[at] == keys
-            ranks[inside[found]] = self.ranks[at[found]]
+            ranks[new[found]] = self.ranks[at[found]]
             starts = np.r_[0, np.flatnonzero(word[1:] != word[:-1]) + 1]
             lengths = np.diff(np.r_[starts, len(word)])
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
@@ -168,7 +171,9 @@ class WordEncoder:
             symbols[at] = self.merged[ranks[at]]
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, ranks = symbols[keep], word[keep], ranks[keep]
+            at -= np.arange(len(at))  # where the merged symbols are now: each merge before took one away
+            new = np.r_[at, at[at > 0] - 1]
         if not done:
             return symbols, word
         ids, words = np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
