@@ -3,8 +3,10 @@
 Lines are normalized and described by a SimHash of their short runs of bytes. Its bits are cut into
 blocks: of two lines that differ in few bits, some two blocks are equal, and under these the lines
 meet. The lines themselves are cut into three blocks too: one typo or changed word leaves two
-of them as they are. Lines that meet and have close SimHashes are compared by the edit distance
-of their normalized forms, which alone decides. One occurrence of each connected group stays.
+of them as they are. Lines of one language have close SimHashes by chance, and the more lines, the
+more such pairs. So each line also carries a sample of its longer runs: similar lines agree in most of
+it, unlike ones in little. The rest are compared by the edit distance of their normalized forms,
+which decides. One occurrence of each connected group stays.
 
 How many bits an edit moves depends on the share of the runs that it touches. So nearly all lines
 with one changed place meet, but of lines with a twentieth of their characters changed all over,
@@ -14,6 +16,7 @@ fewer than half. That doesn't depend on the size of the table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,12 @@ MORE_IF_SHORT = 16
 #: The first bits are cut into blocks of so many bits, and each of these pairs of blocks is a key.
 BLOCK_BITS = 12
 BLOCK_PAIRS = np.array([(i, (i + 1) % 8) for i in range(8)])
+#: Runs of so many bytes are dealt into samples by their hash; of each, two bits of the least hash are kept.
+RUN_BYTES, SAMPLES = 5, 28
+#: How many samples similar lines differ in at most: of unlike lines that otherwise seem close, nine in ten differ in more.
+MOST_SAMPLES_DIFFERENT = 16
+#: The last 24 bits of a key hold samples, so that a line under its keys takes no more room.
+KEY_SHIFT = 24
 #: Hashed features of a line, and lines that are described at a time.
 FEATURES, LINES_AT_ONCE = 512, 2_000
 #: Bytes of text whose lines are described at a time; describing them takes many times as much memory.
@@ -107,15 +116,19 @@ def _similar_lines(spark: SparkSession, texts: DataFrame, firsts: DataFrame, sim
 
 def _meeting(sketched: DataFrame, met: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """The pairs that ``met`` finds among the lines under each key."""
-    keyed = sketched.mapInArrow(_under_keys, "key long, line long, part long, high long, low long, letters long")
-    return keyed.repartition("key").sortWithinPartitions("key", "part", "line").mapInArrow(met, "a long, b long").distinct()
+    keyed = sketched.mapInArrow(_under_keys, "key long, line long, part long, high long, low long, letters long, runs int")
+    # The rows are many, so the two columns travel as one.
+    dealt = keyed.withColumn("key", F.shiftleft("key", KEY_SHIFT).bitwiseOR(F.col("runs").cast("long"))).drop("runs").repartition(F.shiftright("key", KEY_SHIFT))
+    apart = dealt.withColumn("runs", F.col("key").bitwiseAND((1 << KEY_SHIFT) - 1).cast("int")).withColumn("key", F.shiftright("key", KEY_SHIFT))
+    return apart.sortWithinPartitions("key", "part", "line").mapInArrow(met, "a long, b long").distinct()
 
 
 def _within_distance(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
     a, b = (forms.select(F.col("line").alias(x), F.col("form").alias(f"{x}_form")) for x in "ab")
     most = F.floor((1 - similarity) * F.greatest(F.length("a_form"), F.length("b_form")) + 1e-9).cast("int")
-    likely = pairs.join(a, "a").join(b, "b").mapInArrow(_worth_comparing(similarity), "a long, b long, a_form string, b_form string")
-    return likely.where(F.call_function("levenshtein", "a_form", "b_form", most) >= 0).select("a", "b")
+    likely = pairs.join(a, "a").join(b, "b").mapInArrow(_worth_comparing(similarity), "a long, b long, a_form string, b_form string, at_most int")
+    # The distance takes time with the square of a line's length, so it is left out where its upper bound is low enough.
+    return likely.where((F.col("at_most") <= most) | (F.call_function("levenshtein", "a_form", "b_form", most) >= 0)).select("a", "b")
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,35 +188,50 @@ def _single_spaced(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
 
 def line_sketches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each line, twelve 32-bit numbers: four with its SimHash and length, six with hashes of two thirds of it, and two with its letter counts."""
-    out = np.zeros((len(starts), 12), np.uint32)
+    """For each line, thirteen 32-bit numbers: four with its SimHash and length, six with hashes of two thirds of it, one with its letter counts and two with samples of its runs."""
+    out = np.zeros((len(starts), 13), np.uint32)
     runs = np.zeros(len(data), np.uint64)
     grams = {}
-    for n in range(4):
+    for n in range(RUN_BYTES):
         runs[: len(data) - n] |= data[n:].astype(np.uint64) << np.uint64(8 * n)
-        grams[n + 1] = mixed(runs, n)
+        if n:
+            grams[n + 1] = mixed(runs, n)
     for i in range(0, len(starts), LINES_AT_ONCE):
         a, b = starts[i : i + LINES_AT_ONCE], ends[i : i + LINES_AT_ONCE]
         bits = np.zeros((len(a), 128), bool)
         bits[:, :BITS] = _features(grams, a, b) @ _DIRECTIONS > 0
         out[i : i + len(a), :4] = np.packbits(bits, axis=1, bitorder="little").view(np.uint32)
+        out[i : i + len(a), 10] = _letter_counts(data, a, b)
+        out[i : i + len(a), 11:] = _run_samples(grams[RUN_BYTES], a, b).view(np.uint32).reshape(-1, 2)
     characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     out[:, 3] |= np.minimum(characters[ends] - characters[starts], 65535).astype(np.uint32) << np.uint32(16)
     if len(starts):
         out[:, 4:10] = _part_hashes(data, starts, ends)
-        out[:, 10:] = _letter_counts(data, starts, ends).view(np.uint32)
     return out
 
 
+def _places(starts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``times`` places from each start on, and which start each belongs to."""
+    line = np.repeat(np.arange(len(starts)), times)
+    return np.arange(len(line)) + np.repeat(starts - np.cumsum(times) + times, times), line
+
+
 def _letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """How many characters of each line are in each of eight classes, 255 at most; the last byte of a character gives its class."""
-    last = np.r_[(data[1:] & 0xC0) != 0x80, True]
-    kind = np.where(last, data & 7, 8)
-    out = np.zeros((len(starts), 8), np.uint8)
-    for k in range(8):
-        before = np.r_[0, np.cumsum(kind == k)]
-        out[:, k] = np.minimum(before[ends] - before[starts], 255)
-    return out
+    """How many characters of each line are in each of eight classes, modulo 16; the last byte of a character gives its class."""
+    at, line = _places(starts, ends - starts)
+    last = np.r_[(data[1:] & 0xC0) != 0x80, True][at]
+    counts = np.bincount((line * 8 + (data[at] & 7))[last], minlength=len(starts) * 8).reshape(-1, 8)
+    return ((counts & 15) << np.arange(0, 32, 4)).sum(axis=1).astype(np.uint32)
+
+
+def _run_samples(runs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two bits for each part of a line's runs: lines agree in them as far as they share their runs, and in a quarter by chance."""
+    at, line = _places(starts, np.maximum(ends - starts - RUN_BYTES + 1, 0))
+    least = np.full(len(starts) * SAMPLES, 1 << 32, np.int64)
+    run = runs[at]
+    np.minimum.at(least, line * SAMPLES + ((run >> np.uint64(32)) * np.uint64(SAMPLES) >> np.uint64(32)).astype(np.int64), (run & np.uint64(0xFFFFFFFF)).astype(np.int64))
+    bits = mixed(least.view(np.uint64)).reshape(-1, SAMPLES) & np.uint64(3)
+    return (bits << np.arange(0, 2 * SAMPLES, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
 def _features(grams: dict[int, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -217,10 +245,10 @@ def _features(grams: dict[int, np.ndarray], starts: np.ndarray, ends: np.ndarray
     counts = np.zeros(len(starts) * FEATURES)
     for n, weight in weights.items():
         times = np.where(weight > 0, np.maximum(sizes - n + 1, 0), 0)
-        line = np.repeat(np.arange(len(starts)), times)
-        gram = grams[n][np.arange(len(line)) + np.repeat(starts - np.cumsum(times) + times, times)]
+        at, line = _places(starts, times)
+        gram = grams[n][at]
         sign = np.where(gram >> np.uint64(63), -1.0, 1.0) * np.sqrt(weight)[line]
-        counts += np.bincount(line * FEATURES + (gram % np.uint64(FEATURES)).astype(np.int64), sign, len(counts))
+        counts += np.bincount(line * FEATURES + (gram & np.uint64(FEATURES - 1)).astype(np.int64), sign, len(counts))
     counts = counts.astype(np.float32).reshape(-1, FEATURES)
     return counts / np.sqrt(np.abs(counts) + np.float32(1))
 
@@ -234,35 +262,41 @@ def _part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     out = np.zeros((len(starts), 6), np.uint32)
     step = np.searchsorted(THIRDS, sizes // 3, "right") - 1
     lower = np.searchsorted(THIRDS, (sizes * 0.9).astype(np.int64) // 3, "right") - 1
+    cut = []
     for column, steps, fits in ((0, step, step >= 0), (3, lower, (lower >= 0) & (lower < step))):
         a, b, third = starts[fits], ends[fits], THIRDS[steps[fits]]
-        first, last = range_hashes(data, a, a + third), range_hashes(data, b - third, b)
-        parts = [range_hashes(data, a, a + 2 * third), range_hashes(data, b - 2 * third, b), first * np.uint64(3) + last]
-        for k, part in enumerate(parts):
+        cut.append((column, fits, third, [(a, a + third), (b - third, b), (a, a + 2 * third), (b - 2 * third, b)]))
+    # All ranges at once, as each call sums up the whole text.
+    ranges = [r for *_, of_step in cut for r in of_step]
+    hashes = range_hashes(data, *(np.concatenate(side) for side in zip(*ranges)))
+    hashes = iter(np.split(hashes, np.cumsum([len(a) for a, _ in ranges])[:-1]))
+    for column, fits, third, _ in cut:
+        first, last, *parts = (next(hashes) for _ in range(4))
+        for k, part in enumerate([*parts, first * np.uint64(3) + last]):
             out[fits, column + k] = (mixed(part + third.astype(np.uint64), k) >> np.uint64(32)) | np.uint64(1)
     return out
 
 
 def _under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line under its keys, with its SimHash, length and letter counts; keys of its text are odd, those of its SimHash even."""
+    """Each line under its keys, with its SimHash, length, letter counts and samples of runs; keys of its text are odd, those of its SimHash even."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, 12)
-        both, letters = (np.ascontiguousarray(x).view(np.int64) for x in (sketch[:, :4], sketch[:, 10:]))
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, 13)
+        both, letters = (np.ascontiguousarray(x).view(np.int64) for x in (sketch[:, :4], sketch[:, 10:12]))
         bits = np.unpackbits(np.ascontiguousarray(sketch[:, :3]).view(np.uint8), axis=1, bitorder="little").reshape(len(sketch), 8, BLOCK_BITS)
         blocks = (bits * (1 << np.arange(BLOCK_BITS))).sum(axis=2).astype(np.uint64)
         pairs = blocks[:, BLOCK_PAIRS[:, 0]] << np.uint64(20) | blocks[:, BLOCK_PAIRS[:, 1]] << np.uint64(8) | np.arange(len(BLOCK_PAIRS), dtype=np.uint64)
         of_parts, part = np.nonzero(sketch[:, 4:10])
         parts = sketch[of_parts, 4 + part].astype(np.uint64) << np.uint64(8) | (part % 3).astype(np.uint64)
         at = np.r_[np.repeat(np.arange(len(sketch)), len(BLOCK_PAIRS)), of_parts]
-        keys = np.r_[mixed(pairs.ravel()) & ~np.uint64(1), mixed(parts) | np.uint64(1)]
-        columns = [keys.view(np.int64), *(batch.column(c).to_numpy()[at] for c in ("line", "part")), both[at, 0], both[at, 1], letters[at, 0]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "part", "high", "low", "letters"])
+        keys = np.r_[mixed(pairs.ravel()) & ~np.uint64(1 << KEY_SHIFT), mixed(parts) | np.uint64(1 << KEY_SHIFT)].view(np.int64) >> KEY_SHIFT
+        columns = [keys, *(batch.column(c).to_numpy()[at] for c in ("line", "part")), both[at, 0], both[at, 1], letters[at, 0], sketch[at, 12].astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "line", "part", "high", "low", "letters", "runs"])
 
 
 def _close_lines(similarity: float, every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each line with others under its key that are of another part and whose SimHash, length and letters are close.
+    """Each line with others under its key that are of another part and whose SimHash, length, letters and runs are close.
 
     These are all later ones, or else only the next and the last one before it. So a group of similar
     lines is a chain, however large it is, and every line with a close one is in a pair.
@@ -272,7 +306,9 @@ def _close_lines(similarity: float, every: bool) -> Callable[[Iterator[pa.Record
         upper = np.uint64(48)
         for table in whole_groups(batches, "key", rows=200_000):
             key, line, part, high, low = (table[c].to_numpy().view(np.uint64) for c in ("key", "line", "part", "high", "low"))
-            letters = np.ascontiguousarray(table["letters"].to_numpy()).view(np.uint8).reshape(-1, 8).astype(np.int16)
+            both = table["letters"].to_numpy().view(np.uint64)
+            letters = (both[:, None] >> np.arange(0, 32, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8)
+            runs = both >> np.uint64(32) | table["runs"].to_numpy().astype(np.uint64) << np.uint64(32)
             size, low = (low >> upper).astype(np.int64), low & np.uint64((1 << 48) - 1)
             short = np.clip(2 - size / SHORT_LINE, 0, 1) * (key & np.uint64(1))
             most = MOST_DIFFERENT + MORE_IF_SHORT * short
@@ -292,7 +328,11 @@ def _close_lines(similarity: float, every: bool) -> Callable[[Iterator[pa.Record
                     edits = (1 - similarity) * np.maximum(size[active], size[other]) + 1e-9
                     close &= np.abs(size[active] - size[other]) <= edits
                     near = np.flatnonzero(close)
-                    close[near] = np.abs(letters[active[near]] - letters[other[near]]).sum(axis=1) <= 2 * edits[near]
+                    moved = np.abs(letters[active[near]] - letters[other[near]])
+                    close[near] = np.minimum(moved, 16 - moved).sum(axis=1) <= 2 * edits[near]
+                    near = np.flatnonzero(close)
+                    differ = runs[active[near]] ^ runs[other[near]]
+                    close[near] = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)) <= MOST_SAMPLES_DIFFERENT
                     if close.any():
                         a, b = line[active[close]].view(np.int64), line[other[close]].view(np.int64)
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -328,32 +368,64 @@ def _forms(table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _worth_comparing(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of forms without those that their runs of three bytes prove to be too far apart.
+    """Pairs of forms without those that their short runs of bytes prove to be too far apart.
 
-    An edit of a character of ``w`` bytes takes away ``w + 2`` runs at most, and adds as many. That
-    is much cheaper to check than the edit distance, and no similar pair is lost.
+    An edit of a character of ``w`` bytes takes away ``w + 2`` runs of three bytes at most, and adds as
+    many; of five bytes, ``w + 4``. That is much cheaper to check than the edit distance, and no similar
+    pair is lost. An upper bound of the distance is added as ``at_most``.
     """
 
+    def near(part: pa.RecordBatch, length: int, bins: int) -> np.ndarray:
+        (runs, width, size), (other_runs, other_width, other_size) = (_run_counts(part.column(c), length, bins) for c in ("a_form", "b_form"))
+        edits = np.floor((1 - similarity) * np.maximum(size, other_size) + 1e-9)
+        return np.abs(runs - other_runs).sum(axis=1) <= 2 * (np.maximum(width, other_width) + length - 1) * edits
+
     def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 1_000):
                 part = batch.slice(i, 1_000)
-                (runs, width, size), (other_runs, other_width, other_size) = (_run_counts(part.column(c)) for c in ("a_form", "b_form"))
-                edits = np.floor((1 - similarity) * np.maximum(size, other_size) + 1e-9)
-                changed = np.abs(runs - other_runs).sum(axis=1)
-                yield part.filter(pa.array(changed <= 2 * (np.maximum(width, other_width) + 2) * edits))
+                part = part.filter(pa.array(near(part, 3, 1 << 10)))
+                # Long lines of one language share most runs of three bytes, but few of five.
+                for j in range(0, part.num_rows, 100):
+                    few = part.slice(j, 100)
+                    few = few.filter(pa.array(near(few, 5, 1 << 13)))
+                    bounds = [_distance_at_most(a, b) for a, b in zip(few.column("a_form").to_pylist(), few.column("b_form").to_pylist())]
+                    yield few.append_column("at_most", pa.array(bounds, pa.int32()))
 
     return worth
 
 
-def _run_counts(forms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each form, hashed counts of its runs of three bytes, its widest character in bytes, and its characters."""
+def _distance_at_most(a: str, b: str) -> int:
+    """An upper bound of the edit distance, near it if ``a`` and ``b`` differ in some places only.
+
+    Both are cut at pairs of words that they have in the same order, and ``b`` only once. What differs in between is replaced.
+    """
+    ours, others = ([f"{word} " for word in form.split(" ")] for form in (a, b))
+    once: dict[tuple[str, str], int] = {}
+    for j, words in enumerate(zip(others, others[1:])):
+        once[words] = -1 if words in once else j
+    total = i_done = j_done = 0
+    for i, words in enumerate([*zip(ours, ours[1:]), None]):
+        i, j = (i, once.get(words, -1)) if words else (len(ours), len(others))
+        if j >= j_done:
+            if ours[i_done:i] != others[j_done:j]:
+                x, y = "".join(ours[i_done:i]), "".join(others[j_done:j])
+                start = len(commonprefix([x, y]))
+                x, y = x[start:][::-1], y[start:][::-1]
+                total += max(len(x), len(y)) - len(commonprefix([x, y]))
+            i_done, j_done = i + 1, j + 1
+    return total
+
+
+def _run_counts(forms: pa.Array, length: int, bins: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each form, hashed counts of its runs of ``length`` bytes, its widest character in bytes, and its characters."""
     data, offsets = text_bytes(forms)
     form = np.repeat(np.arange(len(forms)), np.diff(offsets))
-    wide = data.astype(np.uint32)
-    runs = mixed((wide[:-2] | wide[1:-1] << np.uint32(8) | wide[2:] << np.uint32(16)).astype(np.uint64)) >> np.uint64(54)
-    whole = form[:-2] == form[2:]
-    counts = np.bincount(form[:-2][whole] * 1024 + runs[whole].astype(np.int64), minlength=len(forms) * 1024).reshape(-1, 1024)
+    runs = np.zeros(max(0, len(data) - length + 1), np.uint64)
+    for k in range(length):
+        runs |= data[k : k + len(runs)].astype(np.uint64) << np.uint64(8 * k)
+    whole = form[: len(runs)] == form[length - 1 :]
+    counts = np.bincount((form[: len(runs)] * bins + (mixed(runs) & np.uint64(bins - 1)).astype(np.int64))[whole], minlength=len(forms) * bins).reshape(-1, bins)
     width = np.ones(len(forms), np.int64)
     for least, size in ((0xC0, 2), (0xE0, 3), (0xF0, 4)):
         width[form[data >= least]] = size

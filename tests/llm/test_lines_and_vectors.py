@@ -85,6 +85,40 @@ def test_unlike_lines_that_meet_are_told_apart_before_they_are_paired():
     assert len(met) < 0.05 * len(lines) ** 2 / 2
 
 
+def test_long_unlike_lines_of_one_language_are_told_apart_before_they_are_paired():
+    # Long lines of a few made-up syllables, which have nearly the same letters, with equal SimHashes.
+    draw = random.Random(6)
+    syllables = ["th", "on", "er", "in", "ea", "ti", "st", "an", "re", "ou", "ly", "ha", "nd", "es"]
+    word = lambda: "".join(draw.choice(syllables) for _ in range(draw.randint(1, 4)))
+    lines = [" ".join(word() for _ in range(120)) for _ in range(100)]
+    lines += [changed_lines(draw, x)[k % 3] for k, x in enumerate(lines)]
+    data, ends = np.frombuffer("".join(lines).encode(), np.uint8), np.cumsum([len(x) for x in lines])
+    sketches = line_dedup.line_sketches(data, np.r_[0, ends[:-1]], ends)
+    numbers = pa.array(range(len(lines)), pa.int64())
+    keyed = next(line_dedup._under_keys(iter([pa.record_batch([numbers, numbers, pa.array([s.tobytes() for s in sketches])], ["line", "part", "sketch"])])))
+    rows = {r["line"]: r | {"key": 2, "high": 0, "low": r["low"] >> 48 << 48} for r in keyed.to_pylist()}
+    batch = pa.RecordBatch.from_pylist([rows[i] for i in range(len(lines))], keyed.schema)
+    met = {(r["a"], r["b"]) for part in line_dedup._close_lines(0.9, every=True)(iter([batch])) for r in part.to_pylist()}
+    assert {(i, i + 100) for i in range(100)} <= met
+    assert len(met) < 0.25 * len(lines) ** 2 / 2
+
+
+def test_upper_bound_of_the_distance_is_never_below_it():
+    draw = random.Random(9)
+    words, exact = ["a", "bb", "abc", "xy", "q", "zz0", "ñé"], 0
+    for _ in range(1000):
+        a = [draw.choice(words) for _ in range(draw.randint(1, 14))]
+        b = list(a)
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randrange(len(b))
+            b[at : at + draw.randint(0, 1)] = [draw.choice(["new", "bb"])]
+        a, b = " ".join(a), " ".join(b)
+        bound = line_dedup._distance_at_most(a, b)
+        assert bound >= plain_distance(a, b)
+        exact += bound == plain_distance(a, b)
+    assert exact > 500
+
+
 def test_lines_are_the_same_whatever_else_is_in_the_table(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 9)))
